@@ -74,7 +74,7 @@ def equal_width_histogram(df: DataFrame, measures: dict[str, Column], bins: int
     else:
         counts = values.select("measure", bin_expr.alias("bin")).groupBy("measure", "bin").agg(
             F.count(F.lit(1)).alias("rows"))
-    out = (F.broadcast(spine).join(counts, ["measure", "bin"], "left")
+    out = (spine.join(counts, ["measure", "bin"], "left")
            .withColumn("rows", F.coalesce("rows", F.lit(0)).cast("long")))
     cols = ["measure", "bin", "bin_start", "bin_end", "rows"]
     if density:

@@ -86,7 +86,7 @@ def profile_tables(tables: dict[str, DataFrame], approx: bool = False, lg_k: int
             F.coalesce(F.sum(F.col("n") * value_bytes), F.lit(0)).alias("size_bytes"),
             F.count(F.lit(1)).alias("unique"))
     rows_per_table = per_col.groupBy("table_name").agg(F.max("rows").alias("table_rows"))
-    out = (F.broadcast(spine).join(per_col, ["table_name", "column_name"], "left")
+    out = (spine.join(per_col, ["table_name", "column_name"], "left")
            .join(F.broadcast(rows_per_table), "table_name", "left"))
     unique_name = "approx_unique_count" if approx else "unique_count"
     rows = F.coalesce("table_rows", F.lit(0)).cast("long")

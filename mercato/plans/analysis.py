@@ -147,7 +147,7 @@ def region_counts(customers: DataFrame, sellers: DataFrame) -> DataFrame:
                         per(sellers, "seller_state", "sellers"), "region", "customers", "sellers")
     order = spark.createDataFrame([(r, i) for i, r in enumerate(REGION_REPORT_ORDER)],
                                   "region string, position int")
-    return (F.broadcast(order).join(both, "region", "left").orderBy("position")
+    return (order.join(both, "region", "left").orderBy("position")
             .select("region", F.col("customers").cast("long"), F.col("sellers").cast("long")))
 
 

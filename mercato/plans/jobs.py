@@ -356,3 +356,82 @@ def append_if_absent(spark: SparkSession, path: str, batch: DataFrame, unique_ke
     (rows_to_insert(stored, batch, unique_keys, order).observe(obs, F.count(F.lit(1)).alias("rows"))
      .write.mode("append").parquet(path))
     return int(obs.get.get("rows", 0))
+
+
+# ------------------------------------------------------------ whole reports
+
+
+def _write_reports(spark: SparkSession, reports: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write each report as a Parquet table; return report_name, rows, path."""
+    index = []
+    for name, df in reports.items():
+        path = f"{out_dir}/{name}"
+        obs = Observation(f"report_{name}_{uuid.uuid4().hex[:6]}")
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        index.append((name, int(obs.get.get("rows", 0)), path))
+    return spark.createDataFrame(index, "report_name string, rows long, path string")
+
+
+def sales_logistics_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every sales and logistics report in one run.
+
+    The two enrichments (orders and order lines) are computed once and
+    written; all reports then read those copies. Returns one row per
+    report with its row count and location.
+    """
+    base = work_dir(spark, "sales-report")
+    s = _src(spark, source_dir, *MODEL_SOURCES)
+    A.orders_analysis(s["shop_orders"], s["customers"]).write.parquet(f"{base}/stage/orders_analysis")
+    A.enrich_items(s["order_items"], s["shop_orders"], s["customers"], s["sellers"], s["products"],
+                   s["category_translation"]).write.parquet(f"{base}/stage/items_analysis")
+    oa = spark.read.parquet(f"{base}/stage/orders_analysis")
+    items = spark.read.parquet(f"{base}/stage/items_analysis")
+    metrics = A.category_metrics(items)
+    reports = {
+        "items_per_order": A.items_per_order(s["order_items"]),
+        "items_per_order_preview": A.items_per_order_preview(s["order_items"]),
+        "value_histogram": A.value_histogram(s["order_items"]),
+        "log_histogram": A.log_histogram(s["order_items"]),
+        "payment_distribution": A.payment_distribution(s["order_payments"]),
+        "state_counts": A.state_counts(s["customers"], s["sellers"]),
+        "region_counts": A.region_counts(s["customers"], s["sellers"]),
+        "freight_pivot": A.freight_pivot(items),
+        "review_by_basket_size": A.review_by_basket_size(s["order_items"], s["order_reviews"]),
+        "delivery_kpis": A.delivery_kpis(oa),
+        "delivery_medians": A.delivery_medians(oa),
+        "delivery_density": A.delivery_density(oa),
+        "category_metrics": metrics,
+        "top_categories_volume": A.top_categories(metrics, "sales_volume"),
+        "top_categories_ticket": A.top_categories(metrics, "average_ticket"),
+        "payment_sales_reconciliation": A.payment_sales_reconciliation(s["order_items"], s["order_payments"]),
+    }
+    return _write_reports(spark, reports, f"{base}/reports")
+
+
+def quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The full data-quality audit of the nine sources in one run.
+
+    The profile is written once and the NULL report reads it; the fan-out
+    summary reads the written detail. Returns one row per report with its
+    row count and location.
+    """
+    base = work_dir(spark, "quality-audit")
+    t = read_sources(spark, source_dir, ALL_SOURCES)
+    Q.profile_table(t).write.parquet(f"{base}/reports/profile_table")
+    Q.fanout_risk_detail(t["order_items"], t["order_payments"]).write.parquet(f"{base}/reports/fanout_risk_detail")
+    profile = spark.read.parquet(f"{base}/reports/profile_table")
+    detail = spark.read.parquet(f"{base}/reports/fanout_risk_detail")
+    index = spark.createDataFrame(
+        [("profile_table", profile.count(), f"{base}/reports/profile_table"),
+         ("fanout_risk_detail", detail.count(), f"{base}/reports/fanout_risk_detail")],
+        "report_name string, rows long, path string")
+    reports = {
+        "key_check": Q.key_check(t),
+        "relationship_cardinality": Q.relationship_cardinality(t),
+        "fanout_risk_summary": Q.fanout_risk_summary(detail),
+        "null_report": Q.null_report(profile),
+        "exact_duplicates": Q.exact_duplicates(t),
+        "date_order_checks": Q.date_order_checks(t["shop_orders"]),
+        "iqr_outliers": Q.iqr_outliers(t["order_items"]),
+    }
+    return index.unionByName(_write_reports(spark, reports, f"{base}/reports"))

@@ -71,7 +71,8 @@ def profile_tables(tables: dict[str, DataFrame], approx: bool = False, lg_k: int
     spine, width_map = _spine(tables)
     pairs = _union([_pairs(df, name) for name, df in tables.items()])
     width = width_map[F.concat_ws(".", "table_name", "column_name")]
-    value_bytes = F.when(width < 0, F.octet_length("v")).otherwise(width).cast("long")
+    value_bytes = F.when(F.col("v").isNotNull(),
+                         F.when(width < 0, F.octet_length("v")).otherwise(width)).cast("long")
     if approx:
         per_col = pairs.groupBy("table_name", "column_name").agg(
             F.count(F.lit(1)).alias("rows"), F.count_if(F.col("v").isNull()).alias("null_count"),

@@ -100,7 +100,7 @@ def create_warehouse_model(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """
     objects = [(t, "table") for t in STAR_TABLES] + [(v, "view") for v in VIEW_NAMES]
     ns_exists = spark.catalog.databaseExists(wh.namespace)
-    existed = {name: ns_exists and spark.catalog.tableExists(name, wh.namespace) for name, _ in objects}
+    existed = {name: ns_exists and spark.catalog.tableExists(f"{wh.namespace}.{name}") for name, _ in objects}
     if not all(existed.values()):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{wh.namespace}` LOCATION '{wh.location}'")
         for name, table in STAR_TABLES.items():

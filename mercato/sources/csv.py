@@ -77,7 +77,8 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as one headered CSV folder at ``path``, replacing it.
 
     Fields holding the delimiter, quotes or line breaks are quoted with quotes
-    doubled; NULL is an empty unquoted field and an empty text is ``""``.
+    doubled; NULL is an empty unquoted field and an empty text is ``""``;
+    leading and trailing blanks are kept.
     Timestamps are written as ``yyyy-MM-dd HH:mm:ss`` plus a fraction only
     when there is one; there is no index column.
     """
@@ -90,6 +91,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     (df.select(*cols).write.mode("overwrite")
        .option("header", "true").option("quote", '"').option("escape", '"')
        .option("nullValue", "").option("emptyValue", '""')
+       .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
        .csv(path))
 
 

@@ -111,3 +111,33 @@ def foreign_key_orphans(fact: DataFrame, table: WarehouseTable,
                      .select(F.lit(col).alias("fk_column"), F.lit(ref_table).alias("ref_table"),
                              "orphan_rows"))
     return _union(parts)
+
+
+def row_violations(wide: DataFrame, table: WarehouseTable) -> DataFrame:
+    """All row-level constraint counts of one table in a single pass.
+
+    (kind, table_name, columns, violating_rows) for NOT NULL and type limits
+    on the computed values and rules on the values as stored (each rule
+    evaluated on the conformed value; one that does not fit passes here and
+    is reported as a type violation).
+    """
+    stored = {c.name: F.col(c.name).try_cast(c.type) for c in table.columns}
+    checks = []
+    for c in table.columns:
+        col = F.col(c.name)
+        if c.required:
+            miss = col.isNull()
+            if isinstance(wide.schema[c.name].dataType, (T.DoubleType, T.FloatType)):
+                miss = miss | F.isnan(col)
+            checks.append(("not_null", c.name, miss))
+        if c.rule:
+            rule = F.expr(c.rule.replace(c.name, f"__stored_{c.name}", 1))
+            checks.append(("rule", c.name, ~F.coalesce(rule, F.lit(True))))
+        bad = _type_violation(wide, c.name, c.type, c.max_chars)
+        if bad is not None:
+            checks.append(("type", c.name, F.coalesce(bad, F.lit(False))))
+    prepared = wide.select("*", *[stored[c.name].alias(f"__stored_{c.name}") for c in table.columns if c.rule])
+    wide_row = prepared.agg(*[F.count_if(cond).cast("long").alias(f"v_{i}") for i, (_, _, cond) in enumerate(checks)])
+    args = ", ".join(f"'{k}', '{n}', `v_{i}`" for i, (k, n, _) in enumerate(checks))
+    return wide_row.select(F.lit(table.name).alias("table_name"),
+                           F.expr(f"stack({len(checks)}, {args}) as (kind, columns, violating_rows)"))

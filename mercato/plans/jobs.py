@@ -21,7 +21,7 @@ from mercato.plans import model as M
 from mercato.plans import quality as Q
 from mercato.plans import warehouse as W
 from mercato.operators.insert import rows_to_insert
-from mercato.session import work_dir
+from mercato.session import run_concurrently, work_dir
 from mercato.sources import read_source, read_sources, source_shapes
 
 
@@ -362,13 +362,13 @@ def append_if_absent(spark: SparkSession, path: str, batch: DataFrame, unique_ke
 
 
 def _write_reports(spark: SparkSession, reports: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Write each report as a Parquet table; return report_name, rows, path."""
-    index = []
-    for name, df in reports.items():
-        path = f"{out_dir}/{name}"
-        obs = Observation(f"report_{name}_{uuid.uuid4().hex[:6]}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
-        index.append((name, int(obs.get.get("rows", 0)), path))
+    """Write each report as a Parquet table (concurrent jobs); return
+    report_name, rows and path."""
+    rows = run_concurrently({
+        name: (lambda name=name, df=df: W.write_observed(
+            df, lambda d: d.write.mode("overwrite").parquet(f"{out_dir}/{name}")))
+        for name, df in reports.items()})
+    index = [(name, int(rows[name]), f"{out_dir}/{name}") for name in reports]
     return spark.createDataFrame(index, "report_name string, rows long, path string")
 
 
@@ -381,9 +381,13 @@ def sales_logistics_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     base = work_dir(spark, "sales-report")
     s = _src(spark, source_dir, *MODEL_SOURCES)
-    A.orders_analysis(s["shop_orders"], s["customers"]).write.parquet(f"{base}/stage/orders_analysis")
-    A.enrich_items(s["order_items"], s["shop_orders"], s["customers"], s["sellers"], s["products"],
-                   s["category_translation"]).write.parquet(f"{base}/stage/items_analysis")
+    run_concurrently({
+        "orders": lambda: A.orders_analysis(s["shop_orders"], s["customers"]).write.parquet(
+            f"{base}/stage/orders_analysis"),
+        "items": lambda: A.enrich_items(s["order_items"], s["shop_orders"], s["customers"], s["sellers"],
+                                        s["products"], s["category_translation"]).write.parquet(
+            f"{base}/stage/items_analysis"),
+    })
     oa = spark.read.parquet(f"{base}/stage/orders_analysis")
     items = spark.read.parquet(f"{base}/stage/items_analysis")
     metrics = A.category_metrics(items)
@@ -417,14 +421,11 @@ def quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     base = work_dir(spark, "quality-audit")
     t = read_sources(spark, source_dir, ALL_SOURCES)
-    Q.profile_table(t).write.parquet(f"{base}/reports/profile_table")
-    Q.fanout_risk_detail(t["order_items"], t["order_payments"]).write.parquet(f"{base}/reports/fanout_risk_detail")
+    index = _write_reports(spark, {"profile_table": Q.profile_table(t),
+                                   "fanout_risk_detail": Q.fanout_risk_detail(t["order_items"], t["order_payments"])},
+                           f"{base}/reports")
     profile = spark.read.parquet(f"{base}/reports/profile_table")
     detail = spark.read.parquet(f"{base}/reports/fanout_risk_detail")
-    index = spark.createDataFrame(
-        [("profile_table", profile.count(), f"{base}/reports/profile_table"),
-         ("fanout_risk_detail", detail.count(), f"{base}/reports/fanout_risk_detail")],
-        "report_name string, rows long, path string")
     reports = {
         "key_check": Q.key_check(t),
         "relationship_cardinality": Q.relationship_cardinality(t),

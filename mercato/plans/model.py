@@ -24,6 +24,7 @@ from mercato.contracts import (
 from mercato.functions import calendar_columns, date_key, late_flag, parse_timestamp, span_days, state_region
 from mercato.operators.joins import guard_unique
 from mercato.operators.keys import with_dense_key
+from mercato.session import run_concurrently
 
 
 def conform(df: DataFrame, table: WarehouseTable) -> DataFrame:
@@ -219,22 +220,27 @@ def sales_by_date_category(fact: DataFrame, dim_date: DataFrame, dim_product: Da
 
 @dataclass
 class StarSchema:
-    """The five star tables, as computed (``wide``) and as stored (``tables``)."""
+    """The five star tables, as computed (``wide``) and as stored (``tables``);
+    ``counts`` holds row counts when they are already known."""
 
     wide: dict[str, DataFrame]
     tables: dict[str, DataFrame]
+    counts: dict[str, int] | None = None
 
 
 def build_star_schema(src: dict[str, DataFrame]) -> StarSchema:
-    """Build the four dimensions and the fact from the raw sources."""
-    wide = {
-        "dim_customer": build_dim_customer(src["customers"]),
-        "dim_product": build_dim_product(src["products"], src["category_translation"]),
-        "dim_seller": build_dim_seller(src["sellers"]),
-        "dim_date": build_dim_date(src["shop_orders"]),
-        "fact_sales": build_fact_sales(src["shop_orders"], src["order_items"],
-                                       src["order_payments"], src["order_reviews"]),
-    }
+    """Build the four dimensions and the fact from the raw sources.
+
+    The builders' small planning jobs (key-range sizing) run concurrently.
+    """
+    wide = run_concurrently({
+        "dim_customer": lambda: build_dim_customer(src["customers"]),
+        "dim_product": lambda: build_dim_product(src["products"], src["category_translation"]),
+        "dim_seller": lambda: build_dim_seller(src["sellers"]),
+        "dim_date": lambda: build_dim_date(src["shop_orders"]),
+        "fact_sales": lambda: build_fact_sales(src["shop_orders"], src["order_items"],
+                                               src["order_payments"], src["order_reviews"]),
+    })
     tables = {name: conform(df, STAR_TABLES[name]) for name, df in wide.items()}
     return StarSchema(wide, tables)
 

@@ -10,6 +10,7 @@ completed by running it again: rows already stored are skipped.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -24,6 +25,7 @@ from mercato.operators.insert import rows_to_insert
 from mercato.operators.keys import extend_dense_keys
 from mercato.plans.checks import assert_grain
 from mercato.plans.model import StarSchema, build_star_schema, conform
+from mercato.session import run_concurrently
 from mercato.sources.csv import cast_by_name, read_csv, write_csv
 
 # Reporting views over the stored tables; ``{ns}`` is the warehouse namespace.
@@ -115,19 +117,31 @@ def create_warehouse_model(spark: SparkSession, wh: Warehouse) -> DataFrame:
 # ------------------------------------------------------ staging and publish
 
 
-def stage_star(star: StarSchema, stage_dir: str) -> StarSchema:
+def write_observed(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Run ``write`` on ``df`` and return the number of rows it wrote,
+    counted while writing (no second pass)."""
+    obs = Observation(f"rows_{uuid.uuid4().hex[:10]}")
+    write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
+    return int(obs.get.get("rows", 0))
+
+
+def stage_star(star: StarSchema, stage_dir: str, counts: dict[str, int] | None = None) -> StarSchema:
     """Write the computed tables once and continue from the written copy.
 
     Cutting the lineage here means the checks, the load and the counts read
     Parquet instead of recomputing joins, and a lost executor costs only
-    its own tasks.
+    its own tasks. The five writes run as concurrent jobs; ``counts``, if
+    given, receives each table's row count, observed while writing.
     """
     spark = next(iter(star.wide.values())).sparkSession
-    wide = {}
-    for name, df in star.wide.items():
-        df.write.mode("overwrite").parquet(f"{stage_dir}/{name}")
-        wide[name] = spark.read.parquet(f"{stage_dir}/{name}")
-    return StarSchema(wide, {n: conform(df, STAR_TABLES[n]) for n, df in wide.items()})
+    written = run_concurrently({
+        name: (lambda name=name, df=df: write_observed(
+            df, lambda d: d.write.mode("overwrite").parquet(f"{stage_dir}/{name}")))
+        for name, df in star.wide.items()})
+    if counts is not None:
+        counts.update(written)
+    wide = {name: spark.read.parquet(f"{stage_dir}/{name}") for name in star.wide}
+    return StarSchema(wide, {n: conform(df, STAR_TABLES[n]) for n, df in wide.items()}, dict(written))
 
 
 def publish_star(src: dict[str, DataFrame], stage_dir: str, out_dir: str) -> tuple[StarSchema, DataFrame]:
@@ -139,12 +153,18 @@ def publish_star(src: dict[str, DataFrame], stage_dir: str, out_dir: str) -> tup
     schema and a report of table_name and rows as written.
     """
     spark = src["order_items"].sparkSession
-    staged = stage_star(build_star_schema(src), stage_dir)
-    assert_grain(src["order_items"].count(), staged.wide["fact_sales"].count())
-    rows = []
-    for name, df in staged.tables.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-        rows.append((name, int(spark.read.parquet(f"{out_dir}/{name}").count())))
+    counts: dict[str, int] = {}
+    item_rows = run_concurrently({
+        "items": lambda: src["order_items"].count(),
+        "stage": lambda: stage_star(build_star_schema(src), stage_dir, counts),
+    })
+    staged = item_rows["stage"]
+    assert_grain(item_rows["items"], counts["fact_sales"])
+    written = run_concurrently({
+        name: (lambda name=name, df=df: write_observed(
+            df, lambda d: d.write.mode("overwrite").parquet(f"{out_dir}/{name}")))
+        for name, df in staged.tables.items()})
+    rows = [(name, int(written[name])) for name in staged.tables]
     return staged, spark.createDataFrame(rows, "table_name string, rows long")
 
 
@@ -161,6 +181,8 @@ def validate_load(wh: Warehouse, star: StarSchema) -> dict[str, DataFrame]:
     NOT NULL, rules and type limits apply to every row, even one that will
     be skipped; references apply to fact rows to be inserted, against
     stored plus new dimension rows. Raises ``LoadRejected`` on a violation.
+    The six checks (one pass per table, one for the references) run as
+    concurrent jobs.
     """
     spark = next(iter(star.wide.values())).sparkSession
     stored = {t: spark.table(wh.table(t)) for t in STAR_TABLES}
@@ -168,26 +190,16 @@ def validate_load(wh: Warehouse, star: StarSchema) -> dict[str, DataFrame]:
               for t, df in star.tables.items()}
     refs = {t: stored[t].select(*STAR_TABLES[t].column_names).unionByName(deltas[t])
             for t in STAR_TABLES if t != "fact_sales"}
-    lit = F.lit
-    parts = []
-    for t in STAR_TABLES:
-        table = STAR_TABLES[t]
-        parts.append(C.null_counts(star.wide[t], table).select(
-            lit("not_null").alias("kind"), "table_name", F.col("column_name").alias("columns"),
-            F.col("null_rows").alias("n")))
-        rules = C.rule_violations(star.tables[t], table)
-        if rules is not None:
-            parts.append(rules.select(lit("rule").alias("kind"), "table_name",
-                                      F.col("column_name").alias("columns"), F.col("violations").alias("n")))
-        parts.append(C.type_violations(star.wide[t], table).select(
-            lit("type").alias("kind"), "table_name", F.col("column_name").alias("columns"),
-            F.col("violations").alias("n")))
-    parts.append(C.foreign_key_orphans(deltas["fact_sales"], FACT_SALES, refs).select(
-        lit("foreign_key").alias("kind"), lit("fact_sales").alias("table_name"),
-        F.col("fk_column").alias("columns"), F.col("orphan_rows").alias("n")))
-    bad = _union(parts).where(F.col("n") > 0).collect()
+    checks = {t: (lambda t=t: C.row_violations(star.wide[t], STAR_TABLES[t])
+                  .where("violating_rows > 0").collect()) for t in STAR_TABLES}
+    checks["references"] = lambda: (
+        C.foreign_key_orphans(deltas["fact_sales"], FACT_SALES, refs)
+        .select(F.lit("fact_sales").alias("table_name"), F.lit("foreign_key").alias("kind"),
+                F.col("fk_column").alias("columns"), F.col("orphan_rows").alias("violating_rows"))
+        .where("violating_rows > 0").collect())
+    bad = [r for rows in run_concurrently(checks).values() for r in rows]
     if bad:
-        detail = "; ".join(f"{r['kind']} {r['table_name']}.{r['columns']}: {r['n']}" for r in bad)
+        detail = "; ".join(f"{r['kind']} {r['table_name']}.{r['columns']}: {r['violating_rows']}" for r in bad)
         raise LoadRejected(f"load rejected, nothing written: {detail}")
     return deltas
 
@@ -196,19 +208,22 @@ def warehouse_load(spark: SparkSession, wh: Warehouse, star: StarSchema) -> Data
     """Load the five tables all or nothing, inserting only absent keys.
 
     ``star`` should be staged (``stage_star``) so that it is read, not
-    recomputed, by the checks and the writes. Returns table_name,
-    input_rows, inserted_rows and skipped_rows.
+    recomputed, by the checks and the writes. The four dimensions are
+    appended concurrently, then the fact. Returns table_name, input_rows,
+    inserted_rows and skipped_rows.
     """
     create_warehouse_model(spark, wh)
     deltas = validate_load(wh, star)
-    report = []
-    for t in STAR_TABLES:  # dimensions first, then the fact
-        obs = Observation(f"insert_{t}_{uuid.uuid4().hex[:6]}")
+
+    def insert(t: str) -> int:
         delta = deltas[t].select(*STAR_TABLES[t].column_names)
-        delta.observe(obs, F.count(F.lit(1)).alias("rows")).write.insertInto(wh.table(t))
-        inserted = int(obs.get.get("rows", 0))
-        given = star.tables[t].count()
-        report.append((t, given, inserted, given - inserted))
+        return write_observed(delta, lambda d: d.write.insertInto(wh.table(t)))
+
+    dims = [t for t in STAR_TABLES if t != "fact_sales"]
+    inserted = run_concurrently({t: (lambda t=t: insert(t)) for t in dims})
+    inserted["fact_sales"] = insert("fact_sales")
+    given = star.counts or run_concurrently({t: (lambda t=t: star.tables[t].count()) for t in STAR_TABLES})
+    report = [(t, int(given[t]), inserted[t], int(given[t]) - inserted[t]) for t in STAR_TABLES]
     return spark.createDataFrame(report, "table_name string, input_rows long, inserted_rows long, skipped_rows long")
 
 
@@ -244,16 +259,19 @@ def warehouse_object_counts(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 def export_csv(tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write each table as a headered CSV folder (replacing it) and read it
-    back by header name and declared type: table_name, rows, columns."""
+    back by header name and declared type: table_name, rows, columns.
+    Tables are written and read back as concurrent jobs."""
     spark = next(iter(tables.values())).sparkSession
-    out = []
-    for name, df in tables.items():
+
+    def one(name: str, df: DataFrame) -> tuple[str, int, int]:
         path = f"{out_dir}/{name}"
         write_csv(df, path)
         header = spark.read.option("header", "true").csv(path).columns
         back = read_back_csv(spark, path, STAR_TABLES[name].schema, name)
-        out.append((name, back.count(), len(header)))
-    return spark.createDataFrame(out, "table_name string, rows long, columns int")
+        return name, back.count(), len(header)
+
+    done = run_concurrently({n: (lambda n=n, df=df: one(n, df)) for n, df in tables.items()})
+    return spark.createDataFrame([done[n] for n in tables], "table_name string, rows long, columns int")
 
 
 def read_back_csv(spark: SparkSession, path: str, schema: T.StructType, name: str) -> DataFrame:

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts at run time and splits skewed join partitions.
 RECOMMENDED_CONF = {
@@ -55,3 +60,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{checkpoint_root(spark)}/mercato/rdd-checkpoints")
+
+
+def run_concurrently(tasks: dict[str, Callable[[], T]], max_workers: int = 8) -> dict[str, T]:
+    """Run independent actions as concurrent Spark jobs; results by name.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    small independent jobs (reading schemas, writing several tables,
+    counting) share the cluster instead of queueing one after another.
+    The first failure is raised after all tasks have finished.
+    """
+    if len(tasks) <= 1:
+        return {k: f() for k, f in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = {k: pool.submit(f) for k, f in tasks.items()}
+        wait(list(futures.values()))
+    return {k: fut.result() for k, fut in futures.items()}

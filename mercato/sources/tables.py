@@ -69,8 +69,10 @@ def read_source(spark: SparkSession, source_dir: str, name: str, fmt: str = "par
 
 def read_sources(spark: SparkSession, source_dir: str,
                  names: Iterable[str] = ALL_SOURCES, fmt: str = "parquet") -> dict[str, DataFrame]:
-    """Read several sources; fails on the first missing source or column."""
-    return {n: read_source(spark, source_dir, n, fmt) for n in names}
+    """Read several sources (their schemas are read concurrently); fails on
+    a missing source or column."""
+    from mercato.session import run_concurrently
+    return run_concurrently({n: (lambda n=n: read_source(spark, source_dir, n, fmt)) for n in names})
 
 
 def source_shapes(tables: dict[str, DataFrame]) -> DataFrame:

@@ -46,6 +46,17 @@ def join_many_to_one(left: DataFrame, right: DataFrame, on: Sequence[str], how:
     return left.join(guard_unique(right, on, right_name), on=list(on), how=how)
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join on ``key`` with NULL matching NULL, keeping one key column.
+
+    Unlike ``=``, a null-safe condition lets no ``key IS NOT NULL`` filter be
+    inferred into ``right``, so a uniqueness guard on ``right`` still sees
+    repeated NULL keys.
+    """
+    r = right.withColumnRenamed(key, "__right_key")
+    return left.join(r, left[key].eqNullSafe(r["__right_key"]), how).drop("__right_key")
+
+
 def join_one_to_one(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "left",
                     left_name: str = "left", right_name: str = "right") -> DataFrame:
     """As ``join_many_to_one``, also requiring a unique key on the left."""

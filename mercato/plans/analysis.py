@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from mercato.contracts import REGION_REPORT_ORDER, UNKNOWN
 from mercato.functions import late_flag, span_days, state_region
 from mercato.operators.histogram import equal_width_histogram
-from mercato.operators.joins import align_counts, guard_unique
+from mercato.operators.joins import align_counts, guard_unique, join_null_safe
 from mercato.operators.quantiles import approx_quantiles, exact_quantiles
 from mercato.plans.model import parse_order_dates
 
@@ -35,7 +35,7 @@ def orders_analysis(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """
     o = parse_order_dates(orders)
     cust = guard_unique(customers.select("customer_id", "customer_state"), ["customer_id"], "customers")
-    j = o.join(cust, "customer_id", "left")
+    j = join_null_safe(o, cust, "customer_id")
     return j.select(
         "order_id", "customer_id", "order_status", "order_purchase_timestamp",
         "order_delivered_customer_date", "order_estimated_delivery_date",
@@ -51,7 +51,8 @@ def enrich_items(items: DataFrame, orders: DataFrame, customers: DataFrame, sell
     """One row per order line, widened with order, customer region, seller,
     seller region, product and category; unmatched lines keep NULLs.
 
-    Each lookup side must be unique on its key (the job fails otherwise).
+    Each lookup side must be unique on its key, two NULLs counting as a
+    repeat (the job fails otherwise); keys match exactly, NULL matching NULL.
     The category is the English name, else the original, else ``unknown``.
     Joins on seller and product are left to adaptive execution, which
     broadcasts small sides and splits a hot seller's partition.
@@ -61,11 +62,9 @@ def enrich_items(items: DataFrame, orders: DataFrame, customers: DataFrame, sell
     sel = guard_unique(sellers.select("seller_id", "seller_state"), ["seller_id"], "sellers")
     prod = guard_unique(products.select("product_id", "product_category_name"), ["product_id"], "products")
     names = F.broadcast(guard_unique(translation, ["product_category_name"], "category_translation"))
-    j = (items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
-         .join(oa, "order_id", "left")
-         .join(sel, "seller_id", "left")
-         .join(prod, "product_id", "left")
-         .join(names, "product_category_name", "left"))
+    j = items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
+    for side, key in ((oa, "order_id"), (sel, "seller_id"), (prod, "product_id"), (names, "product_category_name")):
+        j = join_null_safe(j, side, key)
     return j.select(
         "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value",
         "customer_id", "customer_region", "order_purchase_timestamp", "seller_state",

@@ -65,19 +65,19 @@ def load_violation_summary(wide: dict[str, DataFrame], tables: dict[str, DataFra
     """Every constraint the star tables break, with a nonzero count.
 
     A load is rejected exactly when a row of a kind other than ``unique``
-    is present; ``unique`` rows only cause skipped rows.
+    is present; ``unique`` rows only cause skipped rows. NOT NULL, rule and
+    type counts come from one pass per table.
     """
-    def kind(df: DataFrame, name: str, table: F.Column, cols: str, count: str) -> DataFrame:
-        return df.select(F.lit(name).alias("check_kind"), table.alias("table_name"),
-                         F.col(cols).alias("columns"), F.col(count).cast("long").alias("violating_rows"))
-    parts = [
-        kind(check_not_null(wide), "not_null", F.col("table_name"), "column_name", "null_rows"),
-        kind(check_rules(tables), "rule", F.col("table_name"), "column_name", "violations"),
-        kind(check_types(wide), "type", F.col("table_name"), "column_name", "violations"),
-        kind(check_unique(tables), "unique", F.col("table_name"), "key_columns", "duplicate_rows"),
-        kind(check_foreign_keys(tables), "foreign_key", F.lit("fact_sales"), "fk_column", "orphan_rows"),
-    ]
-    return _union(parts).where(F.col("violating_rows") > 0)
+    rows = _union([C.row_violations(wide[t], STAR_TABLES[t]) for t in STAR_TABLES]).select(
+        F.col("kind").alias("check_kind"), "table_name", "columns", "violating_rows")
+    unique = check_unique(tables).select(F.lit("unique").alias("check_kind"), "table_name",
+                                         F.col("key_columns").alias("columns"),
+                                         F.col("duplicate_rows").alias("violating_rows"))
+    refs = check_foreign_keys(tables).select(F.lit("foreign_key").alias("check_kind"),
+                                             F.lit("fact_sales").alias("table_name"),
+                                             F.col("fk_column").alias("columns"),
+                                             F.col("orphan_rows").alias("violating_rows"))
+    return rows.unionByName(unique).unionByName(refs).where(F.col("violating_rows") > 0)
 
 
 def grain_check(items: DataFrame, fact: DataFrame) -> DataFrame:

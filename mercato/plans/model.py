@@ -22,7 +22,7 @@ from mercato.contracts import (
     WarehouseTable,
 )
 from mercato.functions import calendar_columns, date_key, late_flag, parse_timestamp, span_days, state_region
-from mercato.operators.joins import guard_unique
+from mercato.operators.joins import guard_unique, join_null_safe
 from mercato.operators.keys import with_dense_key
 from mercato.session import run_concurrently
 
@@ -111,12 +111,12 @@ def build_dim_product(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Products with their English category name and the dense ``product_key``.
 
     The translation must be unique on the category name (two NULLs repeat),
-    even where no product uses it. Each category column is filled with
+    even where no product uses it; names match exactly, NULL matching NULL. Each category column is filled with
     ``unknown`` separately, so an untranslated name keeps itself.
     The translation is a fixed small list, so it is broadcast.
     """
     names = F.broadcast(guard_unique(translation, ["product_category_name"], "category_translation"))
-    joined = products.join(names, on="product_category_name", how="left")
+    joined = join_null_safe(products, names, "product_category_name")
     keyed = with_dense_key(joined, "product_id", "product_key")
     return keyed.withColumns({
         "product_category_name": F.coalesce("product_category_name", F.lit(UNKNOWN)),

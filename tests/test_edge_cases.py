@@ -116,6 +116,10 @@ def test_duplicate_translation_fails_even_when_unused(spark):
                                "product_category_name_english string")
     with pytest.raises(Exception, match="category_translation"):
         M.build_dim_product(products, tr).collect()
+    two_nulls = spark.createDataFrame([("a", "A"), (None, "N1"), (None, "N2")],
+                                      "product_category_name string, product_category_name_english string")
+    with pytest.raises(Exception, match="category_translation"):
+        M.build_dim_product(products, two_nulls).collect()
 
 
 def test_region_counts_zero_on_one_side_null_on_both(spark):

@@ -1,0 +1,56 @@
+"""Joins that stay balanced when a few keys hold a large share of the rows.
+
+A sort-merge join sends every row of a key to one task; if one seller or
+one order holds a third of all lines, that task does a third of the work.
+Adaptive execution can split such a partition only when both join inputs
+are plain shuffles, which checked or pre-joined lookup sides are not. Here
+hot keys are found explicitly instead: keys with more than ``hot_rows``
+rows on the big side (counted with map-side combining) are joined by
+broadcasting their few lookup rows, and all other keys by the usual
+shuffle join. At most rows / ``hot_rows`` keys can be hot, which bounds
+what is broadcast; when no key is hot the broadcast side is empty and
+adaptive execution drops that branch at run time.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key with more rows than this on the big side is joined by broadcast.
+HOT_KEY_ROWS = 1_000_000
+
+
+def hot_keys(big: DataFrame, key: str, hot_rows: int | None = None,
+             key_rows: DataFrame | None = None, rows_col: str = "rows") -> DataFrame:
+    """Keys of ``big`` with more than ``hot_rows`` rows (default
+    ``HOT_KEY_ROWS``; NULL is a key). ``key_rows`` may supply precomputed
+    (key, rows) counts.
+    """
+    hot_rows = HOT_KEY_ROWS if hot_rows is None else hot_rows
+    counts = key_rows if key_rows is not None else big.groupBy(key).agg(F.count(F.lit(1)).alias(rows_col))
+    return counts.where(F.col(rows_col) > hot_rows).select(F.col(key).alias("__hot_key"))
+
+
+def join_splitting_hot_keys(big: DataFrame, lookup: DataFrame, key: str, how: str = "left",
+                            hot_rows: int | None = None, key_rows: DataFrame | None = None,
+                            rows_col: str = "rows", null_safe: bool = False) -> DataFrame:
+    """``big`` joined to ``lookup`` (unique on ``key``), balanced for hot keys.
+
+    Returns the same rows as ``big.join(lookup, key, how)`` (``how`` is
+    ``left`` or ``inner``); with ``null_safe`` a NULL key matches NULL.
+    """
+    hot = F.broadcast(hot_keys(big, key, hot_rows, key_rows, rows_col))
+
+    def matches(left: DataFrame, right_key) -> F.Column:
+        return left[key].eqNullSafe(right_key) if null_safe else left[key] == right_key
+
+    cold_big = big.join(hot, matches(big, hot["__hot_key"]), "left_anti")
+    hot_big = big.join(hot, matches(big, hot["__hot_key"]), "left_semi")
+    hot_lookup = lookup.join(hot, matches(lookup, hot["__hot_key"]), "left_semi")
+
+    def joined(left: DataFrame, right: DataFrame) -> DataFrame:
+        r = right.withColumnRenamed(key, "__lookup_key")
+        return left.join(r, matches(left, r["__lookup_key"]), how).drop("__lookup_key")
+
+    return joined(cold_big, lookup).unionByName(joined(hot_big, F.broadcast(hot_lookup)))

@@ -24,6 +24,7 @@ from mercato.contracts import (
 from mercato.functions import calendar_columns, date_key, late_flag, parse_timestamp, span_days, state_region
 from mercato.operators.joins import guard_unique, join_null_safe
 from mercato.operators.keys import with_dense_key
+from mercato.operators.skew import join_splitting_hot_keys
 from mercato.session import run_concurrently
 
 
@@ -160,8 +161,9 @@ def build_fact_sales(orders: DataFrame, items: DataFrame, payments: DataFrame,
                        "order_id", "left")
                  .join(aggregate_payments(payments), "order_id", "left")
                  .join(aggregate_reviews(reviews), "order_id", "left"))
-    fact = items.withColumn("shipping_limit_date", parse_timestamp("shipping_limit_date")).join(
-        per_order, "order_id", "left")
+    lines = items.withColumn("shipping_limit_date", parse_timestamp("shipping_limit_date"))
+    fact = join_splitting_hot_keys(lines, per_order, "order_id", "left", key_rows=line_counts,
+                                   rows_col="item_count")
     return fact.withColumns({"sales_value": F.col("price"), "freight_total": F.col("freight_value")}).select(
         *FACT_SALES.column_names)
 
@@ -203,7 +205,7 @@ def sales_by_date_category(fact: DataFrame, dim_date: DataFrame, dim_product: Da
                     "freight_total", "review_score_average")
     d = dim_date.select(F.col("date_key").alias("purchase_date_key"), "date", "year", "month", "month_name")
     p = dim_product.select("product_id", F.col("product_category_name_english").alias("product_category"))
-    joined = f.join(d, "purchase_date_key", "inner").join(p, "product_id", "inner")
+    joined = join_splitting_hot_keys(f.join(d, "purchase_date_key", "inner"), p, "product_id", "inner")
     return joined.groupBy("purchase_date_key", "date", "year", "month", "month_name",
                           "product_category").agg(
         F.count_distinct("order_id").alias("orders"),

@@ -13,6 +13,7 @@ from mercato.operators.insert import rows_to_insert
 from mercato.operators.joins import CardinalityError, assert_unique, guard_unique, join_many_to_one
 from mercato.operators.keys import dense_keys, extend_dense_keys, with_dense_key
 from mercato.operators.quantiles import approx_quantiles, exact_quantiles
+from mercato.operators.skew import join_splitting_hot_keys
 
 
 def test_dense_key_orders_as_binary_text_and_null_gets_zero(spark):
@@ -132,3 +133,16 @@ def test_approx_quantiles_rank_error_is_bounded(spark):
     df = spark.createDataFrame([(float(v),) for v in vals], "v double")
     got, n = approx_quantiles(df, "v", [0.5])
     assert abs(got[0] - 4999.5) <= 0.01 * n
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_hot_key_split_join_equals_plain_join(spark, null_safe, how):
+    keys = ["hot"] * 60 + ["warm"] * 4 + [None] * 25 + ["cold", "missing"]
+    big = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k string, v int")
+    lookup = spark.createDataFrame([("hot", 1), ("warm", 2), (None, 3), ("cold", 4)], "k string, w int")
+    r = lookup.withColumnRenamed("k", "k2")
+    cond = big.k.eqNullSafe(r.k2) if null_safe else big.k == r.k2
+    want = sorted((tuple(x) for x in big.join(r, cond, how).drop("k2").collect()), key=str)
+    got = join_splitting_hot_keys(big, lookup, "k", how, hot_rows=10, null_safe=null_safe)
+    assert sorted((tuple(x) for x in got.collect()), key=str) == want

@@ -54,3 +54,35 @@ def join_splitting_hot_keys(big: DataFrame, lookup: DataFrame, key: str, how: st
         return left.join(r, matches(left, r["__lookup_key"]), how).drop("__lookup_key")
 
     return joined(cold_big, lookup).unionByName(joined(hot_big, F.broadcast(hot_lookup)))
+
+
+def join_salting_hot_keys(big: DataFrame, lookup: DataFrame, key: str, how: str = "left",
+                          hot_rows: int | None = None, key_rows: DataFrame | None = None,
+                          rows_col: str = "rows", null_safe: bool = False) -> DataFrame:
+    """``big`` joined to ``lookup`` (unique on ``key``) in one shuffle join,
+    with each hot key spread over several tasks.
+
+    A hot key with r rows gets ceil(r / hot_rows) salts: its big-side rows
+    take a salt from a hash of their content (deterministic, so a retried
+    task reproduces it) and its lookup row is repeated once per salt; other
+    keys keep salt 0. Unlike ``join_splitting_hot_keys`` this references
+    ``big`` once, so chains of lookups stay one pass. ``key_rows`` may give
+    (key, rows) counts computed elsewhere, e.g. from the base table.
+    """
+    hot_rows = HOT_KEY_ROWS if hot_rows is None else hot_rows
+    counts = key_rows if key_rows is not None else big.groupBy(key).agg(F.count(F.lit(1)).alias(rows_col))
+    hot = F.broadcast(counts.where(F.col(rows_col) > hot_rows).select(
+        F.col(key).alias("__hot_key"), F.ceil(F.col(rows_col) / F.lit(hot_rows)).cast("int").alias("__salts")))
+
+    def matches(a, b) -> F.Column:
+        return a.eqNullSafe(b) if null_safe else a == b
+
+    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in big.columns])
+    b = big.join(hot, matches(big[key], hot["__hot_key"]), "left")
+    b = b.withColumn("__salt", F.when(F.col("__salts").isNotNull(), F.pmod(row_hash, F.col("__salts")))
+                     .otherwise(F.lit(0)).cast("int")).drop("__hot_key", "__salts")
+    r = lookup.join(hot, matches(lookup[key], hot["__hot_key"]), "left")
+    r = (r.withColumn("__lookup_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("__salts"), F.lit(1)) - 1)))
+          .drop("__hot_key", "__salts").withColumnRenamed(key, "__lookup_key"))
+    cond = matches(b[key], r["__lookup_key"]) & (b["__salt"] == r["__lookup_salt"])
+    return b.join(r, cond, how).drop("__lookup_key", "__lookup_salt", "__salt")

@@ -17,7 +17,7 @@ from mercato.functions import late_flag, span_days, state_region
 from mercato.operators.histogram import equal_width_histogram
 from mercato.operators.joins import align_counts, guard_unique, join_null_safe
 from mercato.operators.quantiles import approx_quantiles, exact_quantiles
-from mercato.operators.skew import join_splitting_hot_keys
+from mercato.operators.skew import join_salting_hot_keys
 from mercato.plans.model import parse_order_dates
 
 # Column names of the five region columns of the freight pivot.
@@ -55,9 +55,9 @@ def enrich_items(items: DataFrame, orders: DataFrame, customers: DataFrame, sell
     Each lookup side must be unique on its key, two NULLs counting as a
     repeat (the job fails otherwise); keys match exactly, NULL matching NULL.
     The category is the English name, else the original, else ``unknown``.
-    Order, seller and product lookups split hot keys (one seller may hold a
-    large share of all lines) into a broadcast join; the fixed category
-    list is broadcast.
+    Order, seller and product lookups spread hot keys (one seller may hold
+    a large share of all lines) over several tasks by salting; the fixed
+    category list is broadcast.
     """
     oa = guard_unique(orders_analysis(orders, customers).select(
         "order_id", "customer_id", "customer_region", "order_purchase_timestamp"), ["order_id"], "shop_orders")
@@ -66,7 +66,8 @@ def enrich_items(items: DataFrame, orders: DataFrame, customers: DataFrame, sell
     names = F.broadcast(guard_unique(translation, ["product_category_name"], "category_translation"))
     j = items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
     for side, key in ((oa, "order_id"), (sel, "seller_id"), (prod, "product_id")):
-        j = join_splitting_hot_keys(j, side, key, "left", null_safe=True)
+        lines_per_key = items.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+        j = join_salting_hot_keys(j, side, key, "left", key_rows=lines_per_key, null_safe=True)
     j = join_null_safe(j, names, "product_category_name")
     return j.select(
         "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value",

@@ -24,7 +24,7 @@ from mercato.contracts import (
 from mercato.functions import calendar_columns, date_key, late_flag, parse_timestamp, span_days, state_region
 from mercato.operators.joins import guard_unique, join_null_safe
 from mercato.operators.keys import with_dense_key
-from mercato.operators.skew import join_splitting_hot_keys
+from mercato.operators.skew import join_salting_hot_keys
 from mercato.session import run_concurrently
 
 
@@ -162,8 +162,8 @@ def build_fact_sales(orders: DataFrame, items: DataFrame, payments: DataFrame,
                  .join(aggregate_payments(payments), "order_id", "left")
                  .join(aggregate_reviews(reviews), "order_id", "left"))
     lines = items.withColumn("shipping_limit_date", parse_timestamp("shipping_limit_date"))
-    fact = join_splitting_hot_keys(lines, per_order, "order_id", "left", key_rows=line_counts,
-                                   rows_col="item_count")
+    fact = join_salting_hot_keys(lines, per_order, "order_id", "left", key_rows=line_counts,
+                                 rows_col="item_count")
     return fact.withColumns({"sales_value": F.col("price"), "freight_total": F.col("freight_value")}).select(
         *FACT_SALES.column_names)
 
@@ -194,18 +194,23 @@ def order_metrics(fact: DataFrame) -> DataFrame:
     )
 
 
-def sales_by_date_category(fact: DataFrame, dim_date: DataFrame, dim_product: DataFrame) -> DataFrame:
+def sales_by_date_category(fact: DataFrame, dim_date: DataFrame, dim_product: DataFrame,
+                           lines_per_product: DataFrame | None = None) -> DataFrame:
     """Daily sales per English category over the stored star tables.
 
     Lines without a calendar day or product drop out (inner joins).
     ``orders`` is a distinct count and cannot be added across categories; the
     review score is a line-weighted mean of the stored (2-place) order means.
+    The product lookup spreads hot products over several tasks; it sizes
+    them from ``lines_per_product`` (product_id, rows) when given, else by
+    counting the fact.
     """
     f = fact.select("order_id", "product_id", "purchase_date_key", "sales_value",
                     "freight_total", "review_score_average")
     d = dim_date.select(F.col("date_key").alias("purchase_date_key"), "date", "year", "month", "month_name")
     p = dim_product.select("product_id", F.col("product_category_name_english").alias("product_category"))
-    joined = join_splitting_hot_keys(f.join(d, "purchase_date_key", "inner"), p, "product_id", "inner")
+    joined = join_salting_hot_keys(f.join(d, "purchase_date_key", "inner"), p, "product_id", "inner",
+                                   key_rows=lines_per_product)
     return joined.groupBy("purchase_date_key", "date", "year", "month", "month_name",
                           "product_category").agg(
         F.count_distinct("order_id").alias("orders"),

@@ -13,7 +13,7 @@ from mercato.operators.insert import rows_to_insert
 from mercato.operators.joins import CardinalityError, assert_unique, guard_unique, join_many_to_one
 from mercato.operators.keys import dense_keys, extend_dense_keys, with_dense_key
 from mercato.operators.quantiles import approx_quantiles, exact_quantiles
-from mercato.operators.skew import join_splitting_hot_keys
+from mercato.operators.skew import join_salting_hot_keys, join_splitting_hot_keys
 
 
 def test_dense_key_orders_as_binary_text_and_null_gets_zero(spark):
@@ -144,5 +144,6 @@ def test_hot_key_split_join_equals_plain_join(spark, null_safe, how):
     r = lookup.withColumnRenamed("k", "k2")
     cond = big.k.eqNullSafe(r.k2) if null_safe else big.k == r.k2
     want = sorted((tuple(x) for x in big.join(r, cond, how).drop("k2").collect()), key=str)
-    got = join_splitting_hot_keys(big, lookup, "k", how, hot_rows=10, null_safe=null_safe)
-    assert sorted((tuple(x) for x in got.collect()), key=str) == want
+    for join in (join_splitting_hot_keys, join_salting_hot_keys):
+        got = join(big, lookup, "k", how, hot_rows=10, null_safe=null_safe)
+        assert sorted((tuple(x) for x in got.collect()), key=str) == want, join.__name__

@@ -8,6 +8,8 @@ every lookup side is checked to be unique on its key.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,8 +67,13 @@ def enrich_items(items: DataFrame, orders: DataFrame, customers: DataFrame, sell
     prod = guard_unique(products.select("product_id", "product_category_name"), ["product_id"], "products")
     names = F.broadcast(guard_unique(translation, ["product_category_name"], "category_translation"))
     j = items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
+    keys = ["order_id", "seller_id", "product_id"]
+    # Lines per order, per seller and per product in one pass (grouping sets).
+    per_key = items.groupingSets([[k] for k in keys], *keys).agg(
+        F.count(F.lit(1)).alias("rows"), *[F.grouping(k).alias(f"__all_{k}") for k in keys])
     for side, key in ((oa, "order_id"), (sel, "seller_id"), (prod, "product_id")):
-        lines_per_key = items.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+        alone = reduce(lambda a, b: a & b, [F.col(f"__all_{k}") == (0 if k == key else 1) for k in keys])
+        lines_per_key = per_key.where(alone).select(key, "rows")
         j = join_salting_hot_keys(j, side, key, "left", key_rows=lines_per_key, null_safe=True)
     j = join_null_safe(j, names, "product_category_name")
     return j.select(

@@ -175,33 +175,39 @@ def _total_order(df: DataFrame) -> list:
     return [F.col(f"`{c}`").asc_nulls_first() for c in df.columns]
 
 
-def validate_load(wh: Warehouse, star: StarSchema) -> dict[str, DataFrame]:
-    """Check every row, then compute the rows each table would insert.
+def validate_load(wh: Warehouse, star: StarSchema) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """Check every row, then compute and stage the rows each table would insert.
 
     NOT NULL, rules and type limits apply to every row, even one that will
     be skipped; references apply to fact rows to be inserted, against
     stored plus new dimension rows. Raises ``LoadRejected`` on a violation.
-    The six checks (one pass per table, one for the references) run as
-    concurrent jobs.
+    The rows to insert are computed once and written below the warehouse
+    location (counted while writing); the reference check and the append
+    both read that copy. Returns the staged rows and their counts.
     """
     spark = next(iter(star.wide.values())).sparkSession
     stored = {t: spark.table(wh.table(t)) for t in STAR_TABLES}
-    deltas = {t: rows_to_insert(stored[t], df, STAR_TABLES[t].unique_keys, _total_order(df))
-              for t, df in star.tables.items()}
+    pending = f"{wh.location}/_pending/{uuid.uuid4().hex[:12]}"
+    row_checks = {t: (lambda t=t: C.row_violations(star.wide[t], STAR_TABLES[t])
+                      .where("violating_rows > 0").collect()) for t in STAR_TABLES}
+    staging = {t: (lambda t=t, df=df: write_observed(
+        rows_to_insert(stored[t], df, STAR_TABLES[t].unique_keys, _total_order(df)),
+        lambda d, t=t: d.write.parquet(f"{pending}/{t}"))) for t, df in star.tables.items()}
+    done = run_concurrently({**{f"check:{t}": f for t, f in row_checks.items()},
+                             **{f"stage:{t}": f for t, f in staging.items()}})
+    counts = {t: done[f"stage:{t}"] for t in STAR_TABLES}
+    deltas = {t: spark.read.schema(star.tables[t].schema).parquet(f"{pending}/{t}") for t in STAR_TABLES}
     refs = {t: stored[t].select(*STAR_TABLES[t].column_names).unionByName(deltas[t])
             for t in STAR_TABLES if t != "fact_sales"}
-    checks = {t: (lambda t=t: C.row_violations(star.wide[t], STAR_TABLES[t])
-                  .where("violating_rows > 0").collect()) for t in STAR_TABLES}
-    checks["references"] = lambda: (
-        C.foreign_key_orphans(deltas["fact_sales"], FACT_SALES, refs)
-        .select(F.lit("fact_sales").alias("table_name"), F.lit("foreign_key").alias("kind"),
-                F.col("fk_column").alias("columns"), F.col("orphan_rows").alias("violating_rows"))
-        .where("violating_rows > 0").collect())
-    bad = [r for rows in run_concurrently(checks).values() for r in rows]
+    references = (C.foreign_key_orphans(deltas["fact_sales"], FACT_SALES, refs)
+                  .select(F.lit("fact_sales").alias("table_name"), F.lit("foreign_key").alias("kind"),
+                          F.col("fk_column").alias("columns"), F.col("orphan_rows").alias("violating_rows"))
+                  .where("violating_rows > 0").collect())
+    bad = [r for t in STAR_TABLES for r in done[f"check:{t}"]] + references
     if bad:
         detail = "; ".join(f"{r['kind']} {r['table_name']}.{r['columns']}: {r['violating_rows']}" for r in bad)
         raise LoadRejected(f"load rejected, nothing written: {detail}")
-    return deltas
+    return deltas, counts
 
 
 def warehouse_load(spark: SparkSession, wh: Warehouse, star: StarSchema) -> DataFrame:
@@ -213,17 +219,15 @@ def warehouse_load(spark: SparkSession, wh: Warehouse, star: StarSchema) -> Data
     inserted_rows and skipped_rows.
     """
     create_warehouse_model(spark, wh)
-    deltas = validate_load(wh, star)
+    deltas, inserted = validate_load(wh, star)
 
-    def insert(t: str) -> int:
-        delta = deltas[t].select(*STAR_TABLES[t].column_names)
-        return write_observed(delta, lambda d: d.write.insertInto(wh.table(t)))
+    def insert(t: str) -> None:
+        deltas[t].select(*STAR_TABLES[t].column_names).write.insertInto(wh.table(t))
 
-    dims = [t for t in STAR_TABLES if t != "fact_sales"]
-    inserted = run_concurrently({t: (lambda t=t: insert(t)) for t in dims})
-    inserted["fact_sales"] = insert("fact_sales")
+    run_concurrently({t: (lambda t=t: insert(t)) for t in STAR_TABLES if t != "fact_sales"})
+    insert("fact_sales")
     given = star.counts or run_concurrently({t: (lambda t=t: star.tables[t].count()) for t in STAR_TABLES})
-    report = [(t, int(given[t]), inserted[t], int(given[t]) - inserted[t]) for t in STAR_TABLES]
+    report = [(t, int(given[t]), int(inserted[t]), int(given[t]) - int(inserted[t])) for t in STAR_TABLES]
     return spark.createDataFrame(report, "table_name string, input_rows long, inserted_rows long, skipped_rows long")
 
 

@@ -80,6 +80,32 @@ def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float],
     return out, n
 
 
+def exact_quantiles_by_column(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
+                              exact_in_one_task: int = EXACT_IN_ONE_TASK,
+                              bracket_rows: int = BRACKET_ROWS) -> dict[str, tuple[list[float | None], int]]:
+    """``exact_quantiles`` for several columns, sharing jobs where it can.
+
+    One pass counts the values of every column; the columns small enough
+    for one task then get all their quantiles from a second, shared pass.
+    Larger columns fall back to the bracketed search one by one.
+    """
+    def vals(c: str) -> F.Column:
+        v = F.col(c).cast("double")
+        return F.when(~F.isnan(v), v)
+
+    counts = df.agg(*[F.count(vals(c)).alias(f"n_{i}") for i, c in enumerate(columns)]).first()
+    n = {c: int(counts[f"n_{i}"]) for i, c in enumerate(columns)}
+    small = [c for c in columns if 0 < n[c] <= exact_in_one_task]
+    out: dict[str, tuple[list[float | None], int]] = {c: ([None] * len(probs), 0) for c in columns if n[c] == 0}
+    if small:
+        row = df.agg(*[F.percentile(vals(c), list(probs)).alias(f"q_{i}") for i, c in enumerate(small)]).first()
+        out.update({c: ([float(x) for x in row[f"q_{i}"]], n[c]) for i, c in enumerate(small)})
+    for c in columns:
+        if c not in out:
+            out[c] = exact_quantiles(df, c, probs, exact_in_one_task, bracket_rows)
+    return out
+
+
 def approx_quantiles(df: DataFrame, column: str, probs: Sequence[float],
                      accuracy: int = APPROX_ACCURACY) -> tuple[list[float | None], int]:
     """Quantiles whose rank is within n / ``accuracy`` of the exact position."""

@@ -18,7 +18,7 @@ from mercato.contracts import REGION_REPORT_ORDER, UNKNOWN
 from mercato.functions import late_flag, span_days, state_region
 from mercato.operators.histogram import equal_width_histogram
 from mercato.operators.joins import align_counts, guard_unique, join_null_safe
-from mercato.operators.quantiles import approx_quantiles, exact_quantiles
+from mercato.operators.quantiles import approx_quantiles, exact_quantiles_by_column
 from mercato.operators.skew import join_salting_hot_keys
 from mercato.plans.model import parse_order_dates
 
@@ -243,9 +243,11 @@ def delivery_medians(oa: DataFrame, approx: bool = False) -> DataFrame:
     values whose rank is within 1/10,000 of the count from the middle.
     """
     d = delivered_orders(oa)
-    fn = approx_quantiles if approx else exact_quantiles
-    a = fn(d, "delivery_days", [0.5])[0][0]
-    e = fn(d, "estimated_days", [0.5])[0][0]
+    if approx:
+        a, e = approx_quantiles(d, "delivery_days", [0.5])[0][0], approx_quantiles(d, "estimated_days", [0.5])[0][0]
+    else:
+        q = exact_quantiles_by_column(d, ["delivery_days", "estimated_days"], [0.5])
+        a, e = q["delivery_days"][0][0], q["estimated_days"][0][0]
     return _one_row(oa.sparkSession, (a, e), ("median_delivery_days", "median_estimated_days"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mercato.contracts import SOURCE_KEYS, SOURCE_RELATIONSHIPS
 from mercato.operators import profile as P
 from mercato.operators.joins import align_counts
-from mercato.operators.quantiles import approx_quantiles, exact_quantiles
+from mercato.operators.quantiles import approx_quantiles, exact_quantiles_by_column
 from mercato.plans.model import parse_order_dates
 
 
@@ -128,10 +128,13 @@ def iqr_outliers(items: DataFrame, columns: tuple[str, ...] = ("price", "freight
     Quartiles interpolate linearly (exact), or are rank-approximate within
     1/10,000 of the count with ``approx``; counts are exact for the fences.
     """
-    fn = approx_quantiles if approx else exact_quantiles
+    if approx:
+        quartiles = {c: approx_quantiles(items, c, [0.25, 0.75]) for c in columns}
+    else:
+        quartiles = exact_quantiles_by_column(items, columns, [0.25, 0.75])
     parts = []
     for c in columns:
-        (q1, q3), _ = fn(items, c, [0.25, 0.75])
+        (q1, q3), _ = quartiles[c]
         if q1 is None:
             lo = hi = None
             out = F.lit(0)

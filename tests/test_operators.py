@@ -12,7 +12,7 @@ from mercato.operators.histogram import equal_width_histogram
 from mercato.operators.insert import rows_to_insert
 from mercato.operators.joins import CardinalityError, assert_unique, guard_unique, join_many_to_one
 from mercato.operators.keys import dense_keys, extend_dense_keys, with_dense_key
-from mercato.operators.quantiles import approx_quantiles, exact_quantiles
+from mercato.operators.quantiles import approx_quantiles, exact_quantiles, exact_quantiles_by_column
 from mercato.operators.skew import join_salting_hot_keys, join_splitting_hot_keys
 
 
@@ -147,3 +147,16 @@ def test_hot_key_split_join_equals_plain_join(spark, null_safe, how):
     for join in (join_splitting_hot_keys, join_salting_hot_keys):
         got = join(big, lookup, "k", how, hot_rows=10, null_safe=null_safe)
         assert sorted((tuple(x) for x in got.collect()), key=str) == want, join.__name__
+
+
+def test_quantiles_by_column_match_numpy_on_both_paths(spark):
+    rnd = np.random.default_rng(7)
+    a, b = rnd.normal(0, 1, 800), rnd.exponential(2, 800)
+    rows = [(float(x), float(y) if i % 7 else None) for i, (x, y) in enumerate(zip(a, b))]
+    df = spark.createDataFrame(rows, "a double, b double")
+    b_vals = [r[1] for r in rows if r[1] is not None]
+    for limit in (10_000, 10):
+        got = exact_quantiles_by_column(df, ["a", "b"], [0.25, 0.5, 0.75], exact_in_one_task=limit, bracket_rows=40)
+        assert np.allclose(got["a"][0], np.quantile(a, [0.25, 0.5, 0.75]), atol=1e-12)
+        assert np.allclose(got["b"][0], np.quantile(b_vals, [0.25, 0.5, 0.75]), atol=1e-12)
+        assert got["b"][1] == len(b_vals)

@@ -45,7 +45,7 @@ def equal_width_histogram(df: DataFrame, measures: dict[str, Column], bins: int
     [v - 0.5, v + 0.5]; a measure without values has no rows.
 
     Two jobs: a one-row-per-measure min/max/count, then one aggregation of
-    (measure, bin) counts; only the few range numbers reach the driver.
+    (measure, bin) counts; only the few range numbers reach the Spark driver.
     """
     spark = df.sparkSession
     values = _long_form(df, measures)

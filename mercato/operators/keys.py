@@ -4,7 +4,7 @@ A global ``dense_rank`` window runs in a single task. Instead the distinct
 ids are cut into ranges at sampled cut points (fixed as literals, so every
 job sees the same ranges), numbered within each range by a window
 partitioned by range, and shifted by the number of ids in earlier ranges.
-Only the per-range counts and a bounded sample reach the driver.
+Only the per-range counts and a bounded sample reach the Spark driver.
 """
 
 from __future__ import annotations

@@ -256,3 +256,50 @@ def delivery_density(oa: DataFrame, bins: int = 60) -> DataFrame:
     d = delivered_orders(oa)
     return equal_width_histogram(d, {"delivery_days": F.col("delivery_days"),
                                      "estimated_days": F.col("estimated_days")}, bins, density=True)
+
+
+# ------------------------------------------------------------ added reports
+
+
+def seller_delivery_performance(items: DataFrame, oa: DataFrame) -> DataFrame:
+    """Per seller: lines, orders, share of delivered lines that arrived late,
+    mean delivery days over delivered lines and mean line freight.
+
+    Measures are line-weighted: an order with three lines of the seller
+    counts three times. A line is delivered when its order has both spans.
+    The line-to-order join spreads hot orders over several tasks; the
+    per-seller aggregation combines a hot seller's lines map-side.
+    """
+    lines = items.where(F.col("seller_id").isNotNull()).select("seller_id", "order_id", "freight_value")
+    orders = oa.select("order_id", "delivery_days", "estimated_days", "is_late")
+    per_order = items.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.count(F.lit(1)).alias("rows"))
+    j = join_salting_hot_keys(lines, guard_unique(orders, ["order_id"], "shop_orders"), "order_id", "left",
+                              key_rows=per_order)
+    delivered = F.col("delivery_days").isNotNull() & F.col("estimated_days").isNotNull()
+    return j.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("item_lines"),
+        F.count_distinct("order_id").alias("orders"),
+        F.count_if(delivered).alias("delivered_lines"),
+        F.try_divide(F.count_if(delivered & F.col("is_late")).cast("double") * 100.0,
+                     F.count_if(delivered).cast("double")).alias("late_pct"),
+        F.avg(F.when(delivered, F.col("delivery_days"))).alias("average_delivery_days"),
+        F.avg("freight_value").alias("average_freight"))
+
+
+def repeat_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per person (customer_unique_id): customer ids held, orders placed and
+    first and last parsed purchase time; people without orders have 0.
+
+    Orders reach people through their customer id; a person with several
+    ids is a repeat buyer when orders > 1.
+    """
+    people = customers.where(F.col("customer_unique_id").isNotNull()).select("customer_unique_id", "customer_id")
+    placed = parse_order_dates(orders).select("order_id", "customer_id", "order_purchase_timestamp")
+    ids = people.groupBy("customer_unique_id").agg(F.count_distinct("customer_id").alias("customer_ids"))
+    bought = people.join(placed, "customer_id", "inner").groupBy("customer_unique_id").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.min("order_purchase_timestamp").alias("first_purchase"),
+        F.max("order_purchase_timestamp").alias("last_purchase"))
+    return ids.join(bought, "customer_unique_id", "left").select(
+        "customer_unique_id", "customer_ids", F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
+        "first_purchase", "last_purchase")

@@ -437,3 +437,15 @@ def quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         "iqr_outliers": Q.iqr_outliers(t["order_items"]),
     }
     return index.unionByName(_write_reports(spark, reports, f"{base}/reports"))
+
+
+def seller_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-seller lines, orders, late share, delivery days and freight."""
+    s = _src(spark, source_dir, "order_items", "shop_orders", "customers")
+    return A.seller_delivery_performance(s["order_items"], A.orders_analysis(s["shop_orders"], s["customers"]))
+
+
+def repeat_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-person customer ids, orders and first and last purchase."""
+    s = _src(spark, source_dir, "customers", "shop_orders")
+    return A.repeat_customers(s["customers"], s["shop_orders"])

@@ -2,7 +2,7 @@
 
 Profiles, declared keys, relationship cardinality, join fan-out, NULLs,
 exact duplicates, lifecycle date order and IQR outliers. Every report is a
-DataFrame; only quantile and range scalars pass through the driver.
+DataFrame; only quantile and range scalars pass through the Spark driver.
 """
 
 from __future__ import annotations

@@ -101,13 +101,19 @@ def key_duplicates(df: DataFrame, table: WarehouseTable) -> DataFrame:
 def foreign_key_orphans(fact: DataFrame, table: WarehouseTable,
                         refs: dict[str, DataFrame]) -> DataFrame:
     """(fk_column, ref_table, orphan_rows): non-NULL references with no equal
-    value in the referenced column; NULLs are left to the NOT NULL check."""
+    value in the referenced column; NULLs are left to the NOT NULL check.
+
+    Fact rows are first counted per referenced value (combined map-side, so
+    a hot product or seller becomes one row) and only those value counts
+    meet the dimension keys.
+    """
     parts = []
     for col, ref_table, ref_col in table.foreign_keys:
         keys = refs[ref_table].select(F.col(ref_col).alias("__ref")).where("__ref IS NOT NULL").distinct()
-        orphans = (fact.select(col).where(F.col(col).isNotNull())
-                   .join(keys, F.col(col) == F.col("__ref"), "left_anti"))
-        parts.append(orphans.agg(F.count(F.lit(1)).cast("long").alias("orphan_rows"))
+        per_value = (fact.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("__value"))
+                     .agg(F.count(F.lit(1)).alias("__rows")))
+        orphans = per_value.join(keys, F.col("__value") == F.col("__ref"), "left_anti")
+        parts.append(orphans.agg(F.coalesce(F.sum("__rows"), F.lit(0)).cast("long").alias("orphan_rows"))
                      .select(F.lit(col).alias("fk_column"), F.lit(ref_table).alias("ref_table"),
                              "orphan_rows"))
     return _union(parts)

@@ -9,22 +9,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.operators.joins import guard_unique
 
 
 def rows_to_insert(stored: DataFrame | None, batch: DataFrame,
-                   unique_keys: Sequence[Sequence[str]], order: Sequence[Column]) -> DataFrame:
+                   unique_keys: Sequence[Sequence[str]], order: Sequence[str | Column]) -> DataFrame:
     """The batch rows that an insert-if-absent would append, in any order.
 
-    ``order`` ranks batch rows (earlier first); include enough columns to make
-    it total. Rows colliding with a stored row on any key are dropped by
-    anti-joins; then the first row per primary key (``unique_keys[0]``) wins.
-    With several keys the result is exact as long as the surviving rows are
-    unique on the other keys too, which holds whenever the keys pair one to
-    one within the batch; otherwise the job fails instead of guessing.
+    ``order`` lists the values that rank batch rows, ascending with NULL
+    first (earlier rows win); include enough columns to make it total.
+    Rows colliding with a stored row on any key are dropped by anti-joins;
+    then the first row per primary key (``unique_keys[0]``) wins, picked by
+    an aggregation (``min_by``), so many copies of one key are combined on
+    the map side instead of being sorted in one task. With several keys the
+    result is exact as long as the surviving rows are unique on the other
+    keys too, which holds whenever the keys pair one to one within the
+    batch; otherwise the job fails instead of guessing.
     """
     keys = [list(k) for k in unique_keys]
     todo = batch
@@ -32,8 +35,9 @@ def rows_to_insert(stored: DataFrame | None, batch: DataFrame,
         for k in keys:
             todo = todo.join(stored.select(*k).where(
                 " AND ".join(f"`{c}` IS NOT NULL" for c in k)).distinct(), on=k, how="left_anti")
-    first = F.row_number().over(Window.partitionBy(*keys[0]).orderBy(*order))
-    todo = todo.withColumn("__first", first).where("__first = 1").drop("__first")
+    rank = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
+    row = F.struct(*[F.col(f"`{c}`") for c in batch.columns])
+    first = todo.groupBy(*keys[0]).agg(F.min_by(row, rank).alias("__row")).select("__row.*")
     for k in keys[1:]:
-        todo = guard_unique(todo, k, "insert batch")
-    return todo.select(*[F.col(f"`{c}`") for c in batch.columns])
+        first = guard_unique(first, k, "insert batch")
+    return first.select(*[F.col(f"`{c}`") for c in batch.columns])

@@ -352,7 +352,7 @@ def append_if_absent(spark: SparkSession, path: str, batch: DataFrame, unique_ke
     """Append to the Parquet table at ``path`` the batch rows whose keys are
     absent; returns the number of rows inserted."""
     stored = spark.read.parquet(path)
-    order = [F.col(f"`{c}`").asc_nulls_first() for c in batch.columns]
+    order = [F.col(f"`{c}`") for c in batch.columns]
     obs = Observation(f"append_{uuid.uuid4().hex[:6]}")
     (rows_to_insert(stored, batch, unique_keys, order).observe(obs, F.count(F.lit(1)).alias("rows"))
      .write.mode("append").parquet(path))

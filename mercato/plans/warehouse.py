@@ -172,7 +172,7 @@ def publish_star(src: dict[str, DataFrame], stage_dir: str, out_dir: str) -> tup
 
 
 def _total_order(df: DataFrame) -> list:
-    return [F.col(f"`{c}`").asc_nulls_first() for c in df.columns]
+    return [F.col(f"`{c}`") for c in df.columns]
 
 
 def validate_load(wh: Warehouse, star: StarSchema) -> tuple[dict[str, DataFrame], dict[str, int]]:
@@ -239,8 +239,9 @@ def post_load_controls(spark: SparkSession, wh: Warehouse) -> DataFrame:
     rows = fact.agg(F.count(F.lit(1)).alias("fact_rows"))
     dups = (fact.groupBy("order_id", "order_item_id").count().where("count > 1")
             .agg(F.count(F.lit(1)).alias("duplicate_line_keys")))
-    orphans = (fact.join(products, "product_id", "left_anti")
-               .agg(F.count(F.lit(1)).alias("orphan_products")))
+    per_product = fact.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    orphans = (per_product.join(products, "product_id", "left_anti")
+               .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("orphan_products")))
     parts = [rows.select(F.col("fact_rows").cast("long").alias("fact_rows"), F.lit(0).cast("long").alias("d"),
                          F.lit(0).cast("long").alias("o")),
              dups.select(F.lit(0).cast("long").alias("fact_rows"), F.col("duplicate_line_keys").cast("long")

@@ -153,7 +153,7 @@ def fact_load(spark: SparkSession, source: str, orders: DataFrame, payments: Dat
     """
     line_schema = T.StructType(SOURCE_SCHEMAS["order_items"].fields + [T.StructField("batch_id", T.LongType())])
     fact_schema = T.StructType(FACT_SALES.schema.fields + [T.StructField("batch_id", T.LongType())])
-    order = [F.col(c).asc_nulls_first() for c in SOURCE_SCHEMAS["order_items"].names]
+    order = list(SOURCE_SCHEMAS["order_items"].names)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         batch = batch.where(F.col("order_id").isNotNull() & F.col("order_item_id").isNotNull())

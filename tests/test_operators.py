@@ -74,7 +74,7 @@ def test_rows_to_insert_matches_sequential_semantics(spark):
              for n, x in enumerate(rnd.randrange(30) for _ in range(80))]
     sdf = spark.createDataFrame(stored, "a int, b string, v int")
     bdf = spark.createDataFrame(batch, "seq int, a int, b string, v int")
-    got = rows_to_insert(sdf, bdf, [["a"], ["b"]], [F.col("seq")]).collect()
+    got = rows_to_insert(sdf, bdf, [["a"], ["b"]], ["seq"]).collect()
     want = _sequential_insert(stored, sorted(batch, key=lambda r: r["seq"]), [["a"], ["b"]])
     assert sorted(r["seq"] for r in got) == sorted(r["seq"] for r in want)
 
@@ -82,7 +82,7 @@ def test_rows_to_insert_matches_sequential_semantics(spark):
 def test_rows_to_insert_refuses_unpaired_keys(spark):
     batch = spark.createDataFrame([(1, 1, "x"), (2, 2, "x"), (3, 2, "y")], "seq int, a int, b string")
     with pytest.raises(Exception, match="repeats"):
-        rows_to_insert(None, batch, [["a"], ["b"]], [F.col("seq")]).collect()
+        rows_to_insert(None, batch, [["a"], ["b"]], ["seq"]).collect()
 
 
 def _numpy_hist(values, bins=60):

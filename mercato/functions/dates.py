@@ -28,11 +28,26 @@ def date_key(col: str | Column) -> Column:
     return (F.year(c) * 10000 + F.month(c) * 100 + F.dayofmonth(c)).cast("int")
 
 
-def span_days(start: str | Column, end: str | Column) -> Column:
-    """Fractional days from ``start`` to ``end`` (may be negative); NULL if a side is."""
+def _micros_of_day(ts: Column) -> Column:
+    return (F.hour(ts).cast("long") * 3_600_000_000 + F.minute(ts).cast("long") * 60_000_000
+            + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long"))
+
+
+def span_micros(start: str | Column, end: str | Column) -> Column:
+    """Microseconds from ``start`` to ``end`` on the wall clock.
+
+    Computed from calendar days and time of day, so no session time zone
+    (and no daylight-saving shift) enters the difference.
+    """
     s = F.col(start) if isinstance(start, str) else start
     e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("MICROSECOND", s, e) / F.lit(_MICROS_PER_DAY)
+    days = F.datediff(F.to_date(e), F.to_date(s)).cast("long")
+    return days * 86_400_000_000 + _micros_of_day(e) - _micros_of_day(s)
+
+
+def span_days(start: str | Column, end: str | Column) -> Column:
+    """Fractional days from ``start`` to ``end`` (may be negative); NULL if a side is."""
+    return span_micros(start, end).cast("double") / F.lit(_MICROS_PER_DAY)
 
 
 def late_flag(delivered: str | Column, estimated: str | Column) -> Column:

@@ -22,7 +22,7 @@ from mercato.plans import quality as Q
 from mercato.plans import warehouse as W
 from mercato.operators.insert import rows_to_insert
 from mercato.session import run_concurrently, work_dir
-from mercato.sources import read_source, read_sources, source_shapes
+from mercato.sources import read_source, read_sources, reload_staged, source_shapes, write_csv
 
 
 def _src(spark: SparkSession, source_dir: str, *names: str) -> dict[str, DataFrame]:
@@ -328,7 +328,6 @@ def staged_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def staged_table_reload(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage dim_date as CSV, then re-read it by the warehouse column list."""
-    from mercato.sources.csv import reload_staged, write_csv
     path = work_dir(spark, "reload") + "/dim_date"
     write_csv(dim_date(spark, source_dir), path)
     return reload_staged(spark, path, DIM_DATE.schema, "dim_date")

@@ -176,3 +176,16 @@ def test_staged_reload_binds_by_name_and_names_missing_columns(spark, scratch):
     write_csv(dd.drop("week", "day"), os.path.join(scratch, "broken"))
     with pytest.raises(SourceError, match="day, week"):
         reload_staged(spark, os.path.join(scratch, "broken"), DIM_DATE.schema, "dim_date")
+
+
+def test_spans_ignore_the_session_time_zone(spark):
+    orders = spark.createDataFrame(
+        [("o", "c", "x", "2023-03-11 12:00:00", None, None, "2023-03-13 12:00:30", "2023-03-12 00:00:00")],
+        ", ".join(f"{f.name} string" for f in SOURCE_SCHEMAS["shop_orders"].fields))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # clocks move on 2023-03-12
+        row = M.order_attributes(orders).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row["delivery_days"] == (2 * 86400 + 30) / 86400 and row["estimated_days"] == 0.5

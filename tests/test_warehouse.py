@@ -102,3 +102,15 @@ def test_fact_layout_keeps_content(spark, src, scratch):
     back = spark.read.parquet(f"{scratch}/layout").drop("purchase_month")
     assert diff(_rows(back.select(*fact.columns)), _rows(fact), fact.columns) is None
     assert os.path.isdir(f"{scratch}/layout")
+
+
+def test_etl_rerun_changes_no_count(spark, data_dir, scratch):
+    from mercato.plans.jobs import run_etl
+    source = f"{data_dir}/sf0.001"
+    wh = W.Warehouse.fresh(scratch)
+    first = {r["object_name"]: r["rows"] for r in run_etl(spark, source, wh, f"{scratch}/run1").collect()}
+    again = {r["object_name"]: r["rows"] for r in run_etl(spark, source, wh, f"{scratch}/run2").collect()}
+    assert first == again
+    items = spark.read.parquet(f"{source}/order_items.parquet")
+    assert first["fact_sales"] == items.select("order_id", "order_item_id").distinct().count()
+    assert first["v_order_metrics"] == items.select("order_id").distinct().count()

@@ -56,8 +56,8 @@ def read_source(spark: SparkSession, source_dir: str, name: str, fmt: str = "par
         if fmt == "parquet":
             raw = spark.read.parquet(location)
         elif fmt == "csv":
-            from mercato.sources.csv import read_csv
-            raw = read_csv(spark, location)
+            from mercato.sources.csv import cast_by_name, read_csv
+            raw = cast_by_name(read_csv(spark, location), schema, name)
         else:
             raise ValueError(f"unsupported format {fmt!r}")
     except AnalysisException as exc:

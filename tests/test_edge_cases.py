@@ -189,3 +189,15 @@ def test_spans_ignore_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert row["delivery_days"] == (2 * 86400 + 30) / 86400 and row["estimated_days"] == 0.5
+
+
+def test_read_source_from_csv_folder(spark, scratch):
+    os.makedirs(os.path.join(scratch, "sellers.csv"))
+    with open(os.path.join(scratch, "sellers.csv", "part-0.csv"), "w") as f:
+        f.write("seller_city,seller_id,seller_state,seller_zip_code_prefix\n"
+                '"rio, centro",s1,RJ,10.0\n'
+                "NA,s2,NULL,01234\n")
+    rows = {r["seller_id"]: r for r in read_source(spark, scratch, "sellers", fmt="csv").collect()}
+    assert rows["s1"]["seller_zip_code_prefix"] == 10 and rows["s1"]["seller_city"] == "rio, centro"
+    assert rows["s2"]["seller_city"] is None and rows["s2"]["seller_state"] is None
+    assert rows["s2"]["seller_zip_code_prefix"] == 1234

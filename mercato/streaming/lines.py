@@ -9,6 +9,7 @@ running result, the same for any batching and across restarts.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,17 +52,14 @@ def _run(writer) -> None:
     q.awaitTermination()
 
 
-def _ensure_dir(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        fs.mkdirs(p)
-
-
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    _ensure_dir(spark, path)
-    return spark.read.schema(schema).parquet(path)
+    """A Parquet folder with a known schema; empty if nothing was written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def _write_update_log(path: str):
@@ -167,8 +165,6 @@ def fact_load(spark: SparkSession, source: str, orders: DataFrame, payments: Dat
         fresh = fact.join(new.select(*LINE_KEY), LINE_KEY, "left_semi").select(*FACT_SALES.column_names)
         fresh.write.mode("overwrite").parquet(f"{fact_table}/batch_id={batch_id}")
 
-    _ensure_dir(spark, lines_table)
-    _ensure_dir(spark, fact_table)
     _run(read_stream(spark, "order_items", source, files_per_batch).writeStream
          .option("checkpointLocation", checkpoint).foreachBatch(load))
     return _read(spark, fact_table, fact_schema).drop("batch_id")

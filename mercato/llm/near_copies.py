@@ -19,6 +19,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,10 +29,12 @@ from mercato.llm.storage import stage
 
 # Similarity is at least SHARE / OF_ALL.
 SHARE, OF_ALL = 75, 100
-# A pair at the least similarity misses all bands once in four million times.
-BANDS, ROWS = 40, 4
-GROUPS = 64
-LEAF = 32
+# A pair at the least similarity misses all bands five times in a million.
+BANDS, ROWS = 32, 4
+GROUPS = 256
+# A coordinate this large may stand for any larger count.
+FULL = 255
+LEAF = 256
 _random = np.random.default_rng(20_240_229)
 FLIPS = _random.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
 FACTORS = _random.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -51,7 +54,15 @@ def band_keys(hashes: np.ndarray) -> np.ndarray:
 
 def count_vector(hashes: np.ndarray) -> bytes:
     """How many of the set's members fall into each group."""
-    return np.bincount((hashes >> np.uint64(58)).astype(np.int64), minlength=GROUPS).astype("<u4").tobytes()
+    counts = np.bincount((hashes >> np.uint64(56)).astype(np.int64), minlength=GROUPS)
+    return np.minimum(counts, FULL).astype(np.uint8).tobytes()
+
+
+def room(a: np.ndarray, size_a: np.ndarray, b: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+    """Whether the sums of the smaller coordinates leave room for a link."""
+    least = np.minimum(a, b)
+    shared = np.where((least == FULL).any(axis=-1), np.minimum(size_a, size_b), least.sum(axis=-1, dtype=np.int64))
+    return OF_ALL * shared >= SHARE * (size_a + size_b - shared)
 
 
 def describe(documents: DataFrame, key: str, text: str) -> DataFrame:
@@ -71,14 +82,11 @@ def describe(documents: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def may_link(size_a: Column, point_a: Column, size_b: Column, point_b: Column) -> Column:
-    """Whether the sums of smaller coordinates leave room for a link."""
+    """``room`` for columns."""
     @F.pandas_udf("boolean")
     def bound(na: pd.Series, a: pd.Series, nb: pd.Series, b: pd.Series) -> pd.Series:
-        if not len(na):
-            return pd.Series([], dtype=bool)
-        x, y = (np.frombuffer(b"".join(s), "<u4").reshape(-1, GROUPS) for s in (a, b))
-        shared = np.minimum(x, y).sum(axis=1, dtype=np.int64)
-        return pd.Series(OF_ALL * shared >= SHARE * (na.to_numpy() + nb.to_numpy() - shared))
+        x, y = (np.frombuffer(b"".join(s), np.uint8).reshape(-1, GROUPS) for s in (a, b))
+        return pd.Series(room(x, na.to_numpy(), y, nb.to_numpy()), dtype=bool)
     return bound(size_a, point_a, size_b, point_b)
 
 
@@ -102,44 +110,49 @@ def verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         "a", "b", "text_a", "text_b").mapInPandas(similar, "a long, b long")
 
 
+def search_leaves(seekers: pd.DataFrame, held: pd.DataFrame) -> np.ndarray:
+    """Pairs of nodes from two leaves, in different components, that may link."""
+    points = np.frombuffer(b"".join(held["point"]), np.uint8).reshape(-1, GROUPS)
+    sizes, parts, nodes = (held[c].to_numpy() for c in ("size", "component", "node"))
+    corner, smallest, found = points.max(axis=0), sizes.min(), []
+    for node, part, size, point in zip(*(seekers[c] for c in ("node", "component", "size", "point"))):
+        own = np.frombuffer(point, np.uint8)
+        most = np.minimum(own, corner)
+        if (most == FULL).any() or OF_ALL * (total := int(most.sum())) >= SHARE * (size + smallest - total):
+            found.append([(node, other) for other in nodes[room(own, size, points, sizes) & (parts != part)]])
+    return np.asarray([(min(p), max(p)) for some in found for p in some], dtype=np.int64).reshape(-1, 2)
+
+
 def across_components(members: DataFrame, points: DataFrame, components: DataFrame) -> DataFrame:
     """Pairs that share a band, lie in different components and may link.
 
-    Each band's members are packed into leaves of about ``LEAF`` points.
-    Members outside the band's largest component look for partners: first
-    among the leaves' bounds, then among the points of the leaves that remain.
+    A band's members are packed into leaves of about ``LEAF`` points. Members
+    outside the band's largest component look for partners in every leaf: first
+    at its largest coordinates, then, if these leave room, at its points.
     """
     placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     parts = placed.groupBy("band", "component").count()
     bands = (parts.groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
                                        F.count("*").alias("n_parts"), F.sum("count").alias("n")).where("n_parts > 1"))
-    open_members = stage(placed.join(bands.select("band", "largest", "n"), "band").join(points, "node"), "open-bands")
     leaf = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / LEAF))
-    leaves = (open_members.groupBy("band", leaf.alias("leaf"))
+    leaves = (placed.join(bands, "band").join(points, "node")
+              .groupBy("band", "largest", "n", leaf.alias("leaf"))
               .agg(F.collect_list(F.struct("node", "component", "size", "point")).alias("held")))
-    seekers = (open_members.where("component != largest")
-               .select("band", F.col("node").alias("a"), F.col("component").alias("of_a"), "largest",
-                       F.col("size").alias("size_a"), F.col("point").alias("point_a")))
+    other = leaves.where(F.col("n") > LEAF).select("band", F.col("leaf").alias("other_leaf"), F.col("held").alias("other"))
+    pairs = (leaves.withColumn("other", F.lit(None).cast(leaves.schema["held"].dataType))
+             .select("largest", "held", "other")
+             .unionByName(leaves.where(F.col("n") > LEAF).join(other, "band").where("leaf != other_leaf")
+                          .select("largest", "held", "other")))
 
-    def search(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for a, of_a, largest, size, point, held in zip(*(batch[c] for c in (
-                    "a", "of_a", "largest", "size_a", "point_a", "held"))):
-                own = np.frombuffer(point, "<u4")
-                points = np.frombuffer(b"".join(h["point"] for h in held), "<u4").reshape(-1, GROUPS)
-                sizes = np.asarray([h["size"] for h in held])
-                most = int(np.minimum(own, points.max(axis=0)).sum())
-                if OF_ALL * most < SHARE * (size + sizes.min() - most):
-                    continue
-                shared = np.minimum(own, points).sum(axis=1, dtype=np.int64)
-                fits = OF_ALL * shared >= SHARE * (size + sizes - shared)
-                # Two seekers meet twice; the smaller node reports the pair.
-                found += [(min(a, h["node"]), max(a, h["node"])) for h, ok in zip(held, fits)
-                          if ok and h["component"] != of_a and (h["component"] == largest or a < h["node"])]
-            yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
-    return seekers.join(leaves, "band").drop("band").mapInPandas(search, "a long, b long").distinct()
+            for row in range(batch.num_rows):
+                largest, held, other = (batch.column(i)[row].as_py() for i in range(3))
+                held = pd.DataFrame(held)
+                found = search_leaves(held[held["component"] != largest], pd.DataFrame(other) if other else held)
+                yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+
+    return pairs.mapInArrow(search, "a long, b long").distinct()
 
 
 def near_copy_groups(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -151,16 +164,15 @@ def near_copy_groups(documents: DataFrame, key: str = "doc_id", text: str = "tex
     any equal texts; other columns are left out.
     """
     described = stage(describe(documents, key, text), "shingle-sets")
-    banded = (described.where("node is not null").select("node", F.explode("bands").alias("band")).distinct())
-    shared = banded.groupBy("band").agg(F.min("node").alias("lead"), F.count("*").alias("n")).where("n > 1")
-    members = stage(banded.join(shared.select("band", "lead"), "band"), "shared-bands")
+    banded = described.where("node is not null").select("node", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.min("node").alias("lead"), F.max("node").alias("last"))
+    members = stage(banded.join(shared.where("lead != last").drop("last"), "band").distinct(), "shared-bands")
 
     involved = members.select("node").distinct()
-    points = stage(described.where("node is not null").groupBy("node")
-                   .agg(F.min(F.struct("words", "size", "point")).alias("x")).select("node", "x.*")
-                   .join(involved, "node", "left_semi"), "points")
+    points = stage(described.select("node", "words", "size", "point").join(involved, "node", "left_semi")
+                   .dropDuplicates(["node"]), "points")
     texts = stage(documents.select(F.xxhash64(text).alias("words"), F.col(text).alias("text"))
-                  .join(points.select("words", "node"), "words").drop("words").dropDuplicates(["node"]),
+                  .join(points.select("words", "node"), "words").dropDuplicates(["words", "node"]).drop("words"),
                   "candidate-texts")
     points = points.drop("words")
 

@@ -10,8 +10,9 @@ counts per length.
 from __future__ import annotations
 
 import os
+from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import pandas as pd
 from pyspark import TaskContext
@@ -23,16 +24,18 @@ from mercato.llm.tokens import ID, encode_texts
 BLOCK_TOKENS = 8_000_000
 
 
-def best_fill(counts: dict[int, int], capacity: int) -> dict[int, int]:
+def best_fill(counts: Mapping[int, int], lengths: Sequence[int], capacity: int) -> dict[int, int]:
     """How many pieces of each length to take to come closest to ``capacity``.
 
-    ``counts`` says how many there are of each length. Fill levels are bits of
-    an integer; each length is offered in powers of two of its count.
+    ``counts`` says how many there are of each of the ascending ``lengths``.
+    Fill levels are bits of an integer; each length is offered in powers of two
+    of its count, the longest first, until the capacity itself is reached.
     """
     reached, steps = 1, []
     mask = (1 << (capacity + 1)) - 1
-    for length in sorted(counts, reverse=True):
-        left, take = min(counts[length], capacity // length), 1
+    for at in range(bisect_right(lengths, capacity) - 1, -1, -1):
+        length, take = lengths[at], 1
+        left = min(counts[length], capacity // length)
         while left > 0:
             take = min(take, left)
             steps.append((length, take, reached))
@@ -53,7 +56,9 @@ class Packer:
 
     def __init__(self, window: int, first: int, block_tokens: int = BLOCK_TOKENS):
         self.window, self.next, self.block = window, first, block_tokens
-        self.pieces: dict[int, list] = defaultdict(list)
+        self.pieces: dict[int, list] = {}
+        self.counts: dict[int, int] = {}
+        self.lengths: list[int] = []  # ascending
         self.held = 0
 
     def add(self, piece, length: int) -> Iterator[tuple]:
@@ -61,7 +66,11 @@ class Packer:
             yield piece, self.next, 0
             self.next += 1
             return
+        if length not in self.pieces:
+            insort(self.lengths, length)
+            self.pieces[length], self.counts[length] = [], 0
         self.pieces[length].append(piece)
+        self.counts[length] += 1
         self.held += length
         if self.held >= self.block:
             yield from self._pack(self.block // 2)
@@ -71,19 +80,22 @@ class Packer:
 
     def _pack(self, leave: int) -> Iterator[tuple]:
         while self.held > leave:
-            longest, offset = max(self.pieces), 0
-            counts = {k: len(v) - (k == longest) for k, v in self.pieces.items() if len(v) > (k == longest)}
-            chosen = best_fill(counts, self.window - longest)
-            chosen[longest] = chosen.get(longest, 0) + 1
-            for length, n in sorted(chosen.items(), reverse=True):
-                for _ in range(n):
-                    yield self.pieces[length].pop(), self.next, offset
-                    offset += length
-                if not self.pieces[length]:
-                    del self.pieces[length]
-            self.held -= offset
+            longest, offset = self._take(self.lengths[-1])
+            yield longest, self.next, 0
+            chosen = best_fill(self.counts, self.lengths, self.window - offset)
+            for length in (k for k, n in sorted(chosen.items(), reverse=True) for _ in range(n)):
+                yield self._take(length)[0], self.next, offset
+                offset += length
             self.next += 1
 
+    def _take(self, length: int) -> tuple:
+        piece = self.pieces[length].pop()
+        self.counts[length] -= 1
+        self.held -= length
+        if not self.counts[length]:
+            del self.pieces[length], self.counts[length], self.lengths[bisect_left(self.lengths, length)]
+        return piece, length
+
 
 def pack_documents(documents: DataFrame, tokenizer: str, end: int, window: int = 4096, key: str = "doc_id",
                    text: str = "text") -> DataFrame:

@@ -8,14 +8,16 @@ again; natural text repeats most of its words.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 
 ID = np.dtype("<u4")
 # Pieces remembered per Python worker; the memory starts afresh beyond it.
-REMEMBERED = 1_000_000
+REMEMBERED = 2_000_000
 
 
 class Encoder:
@@ -27,24 +29,38 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.known: dict[str, bytes] = {}
+        upper, lower = self._encode([" Ab", "ab"])
+        self.folds = upper == lower  # case and outer spaces make no difference
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.asarray(e.ids, dtype=ID).tobytes()
-                for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def encode(self, text: str) -> bytes:
-        """The ids of one text, equal to encoding it in one go."""
-        if "  " in text:  # runs of spaces are split by rules of their own
-            return self._encode([text])[0]
-        first, *rest = text.split(" ")
-        pieces = [first, *[" " + p for p in rest]]
-        new = list(set(pieces).difference(self.known))
-        if new:
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known.clear()
-                new = list(set(pieces))
-            self.known.update(zip(new, self._encode(new)))
-        return b"".join(map(self.known.__getitem__, pieces))
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _parts(self, piece: str) -> tuple[str, ...]:
+        """A piece cut before a line break and before closing marks, where tokens end anyway."""
+        line = piece.find("\n")
+        if line > 0 and not piece[line - 1].isspace():
+            return *self._parts(piece[:line]), *self._parts(piece[line:])
+        word = piece.rstrip(".,")
+        parts = (word, piece[len(word):]) if word != piece and word[-1:].isalpha() else (piece,)
+        return tuple(p.strip(" ").lower() if p.isascii() else p for p in parts) if self.folds else parts
+
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        """The ids of each text, equal to encoding it in one go."""
+        known, cut = self.known, []
+        for text in texts:
+            if "  " in text:  # runs of spaces are split by rules of their own
+                cut.append(None)
+            else:
+                first, *rest = text.split(" ")
+                cut.append([first, *[" " + p for p in rest]])
+        if len(known) > REMEMBERED:
+            known.clear()
+        new = {p: self._parts(p) for p in set().union(*filter(None, cut)).difference(known)}
+        parts = list({p for some in new.values() for p in some}.difference(known))
+        known.update(zip(parts, self._encode(parts)))
+        known.update({p: b"".join([known[x] for x in some]) for p, some in new.items()})
+        return [b"".join([known[p] for p in pieces]) if pieces else self._encode([text])[0]
+                for text, pieces in zip(texts, cut)]
 
 
 @lru_cache(maxsize=2)
@@ -53,8 +69,9 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def encode_texts(texts: Iterable[str | None], path: str, end: int) -> Iterable[bytes]:
+def encode_texts(texts: Iterable[str | None], path: str, end: int, at_once: int = 200) -> Iterator[bytes]:
     """Ids of each text followed by the id ``end``; NULL counts as empty."""
-    encode, last = encoder(path).encode, np.asarray([end], dtype=ID).tobytes()
-    for text in texts:
-        yield encode(text or "") + last
+    encode, last, texts = encoder(path).encode, array("I", [end]).tobytes(), iter(texts)
+    while some := [t or "" for t in islice(texts, at_once)]:
+        for ids in encode(some):
+            yield ids + last

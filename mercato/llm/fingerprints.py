@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from mercato.llm.shingles import mix, shingle_set
 
 LG_BINS = 9
 CHANCE = 1 / 16
+REMEMBERED = 50_000
 DIGITS = np.frombuffer(b"0123456789abcdef", dtype=np.uint8)
 
 
@@ -51,6 +53,19 @@ def fingerprint(text: str | None) -> str:
     return DIGITS[(values & np.uint64(15)).astype(np.int64)].tobytes().decode()
 
 
+_known: dict[int, str] = {}
+
+
+def fingerprint_once(text: str) -> str:
+    """``fingerprint``, remembering recent texts by a 128-bit hash, since texts often come in copies."""
+    key = xxhash.xxh3_128_intdigest(text.encode("utf-8", "surrogatepass"))
+    if key not in _known:
+        if len(_known) >= REMEMBERED:
+            _known.clear()
+        _known[key] = fingerprint(text)
+    return _known[key]
+
+
 def likeness(a: str | None, b: str | None) -> float:
     """Estimated Jaccard similarity of the shingle sets behind two fingerprints.
 
@@ -66,7 +81,7 @@ def fingerprint_of(text: Column) -> Column:
     """The fingerprint of a text column; NULL counts as empty."""
     @F.pandas_udf("string")
     def prints(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t) for t in texts], dtype=object)
+        return pd.Series([fingerprint_once(t or "") for t in texts], dtype=object)
     return prints(text)
 
 

@@ -110,11 +110,11 @@ def proximity_matches(index: PositionalIndex, within: int) -> DataFrame:
                .withColumn("held", F.count("*").over(Window.partitionBy("item"))).where("held = n_terms"))
     rarest = counted.groupBy("item").agg(F.min_by("term", F.struct("frequency", "term")).alias("term"))
     places = index.postings.distinct()
-    block = F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1)))
-    around = (places.join(rarest, "term").select("doc", "item", F.floor(F.col("pos") / within).alias("block"))
-              .withColumn("block", F.col("block") + block).distinct())
+    block = F.floor(F.col("pos") / within)
+    around = (places.join(rarest, "term")
+              .select("doc", "item", F.explode(F.sequence(block - 1, block + 1)).alias("block")).distinct())
     near = (places.join(counted.select("item", "term", "n_terms"), "term")
-            .withColumn("block", F.floor(F.col("pos") / within)).join(around, ["doc", "item", "block"]))
+            .withColumn("block", block).join(around, ["doc", "item", "block"]))
     ahead = Window.partitionBy("doc", "item").orderBy("pos").rangeBetween(0, within - 1)
     return (near.withColumn("ahead", F.size(F.collect_set("term").over(ahead))).where("ahead = n_terms")
             .select("doc", "item", F.col("pos").alias("at")))

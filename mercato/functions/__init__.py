@@ -8,15 +8,14 @@ from mercato.functions.dates import (
     span_days,
 )
 from mercato.functions.regions import state_region
-from mercato.functions.numeric import nan_to_null, percent
+from mercato.functions.numeric import cast_or_fail
 
 __all__ = [
     "calendar_columns",
+    "cast_or_fail",
     "date_key",
     "late_flag",
-    "nan_to_null",
     "parse_timestamp",
-    "percent",
     "span_days",
     "state_region",
 ]

@@ -1,17 +1,18 @@
-"""Small numeric helpers."""
+"""Casts that lose nothing unseen."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-def nan_to_null(col: str | Column) -> Column:
-    """NaN becomes NULL; other values pass."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.nanvl(c, F.lit(None).cast("double"))
+def cast_or_fail(col: Column, kind: str | T.DataType, label: str) -> Column:
+    """``col`` as ``kind``; the job fails, naming ``label``, at a value that does not fit.
 
-
-def percent(part: Column, whole: Column) -> Column:
-    """100 * part / whole as double; NULL when whole is 0 or NULL."""
-    return F.try_divide(part.cast("double") * F.lit(100.0), whole.cast("double"))
+    NULL and NaN become NULL.
+    """
+    cast = col.try_cast(kind)
+    message = F.concat(F.lit(f"{label}: value does not fit its type: "), col.cast("string"))
+    lost = cast.isNull() & col.isNotNull() & (col.cast("string") != "NaN")
+    return F.when(lost, F.raise_error(message).cast(kind)).otherwise(cast)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,9 +17,8 @@ def guard_unique(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Pass ``df`` through unchanged, failing the job if a key value repeats.
 
     The check is part of the plan, not a separate job: a window count over
-    the key shares the hash partitioning and sort that a sort-merge join on
-    the same key needs anyway, and a filter that raises on a repeat keeps it
-    from being pruned. Two NULL keys count as a repeat.
+    the key, and a filter that raises on a repeat and keeps the count from
+    being pruned. Two NULL keys count as a repeat.
     """
     keys = list(keys)
     label = F.concat_ws(", ", *[F.coalesce(F.col(k).cast("string"), F.lit("NULL")) for k in keys])
@@ -41,9 +41,12 @@ def join_many_to_one(left: DataFrame, right: DataFrame, on: Sequence[str], how:
     """Join ``left`` to a ``right`` side whose key must be unique.
 
     Keeps one output row per left row (for ``left``/``inner`` joins); the job
-    fails if the key repeats anywhere in ``right``, matched or not.
+    fails if the key repeats anywhere in ``right``, matched or not. NULL keys
+    match each other and repeat like any value.
     """
-    return left.join(guard_unique(right, on, right_name), on=list(on), how=how)
+    renamed = guard_unique(right, on, right_name).withColumnsRenamed({k: f"__right_{k}" for k in on})
+    same = reduce(lambda a, b: a & b, [left[k].eqNullSafe(renamed[f"__right_{k}"]) for k in on])
+    return left.join(renamed, same, how).drop(*[f"__right_{k}" for k in on])
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, key: str, how: str = "left") -> DataFrame:

@@ -8,18 +8,15 @@ every lookup side is checked to be unique on its key.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.contracts import REGION_REPORT_ORDER, UNKNOWN
-from mercato.functions import late_flag, span_days, state_region
+from mercato.functions import cast_or_fail, late_flag, span_days, state_region
 from mercato.operators.histogram import equal_width_histogram
 from mercato.operators.joins import align_counts, guard_unique, join_null_safe
 from mercato.operators.quantiles import approx_quantiles, exact_quantiles_by_column
-from mercato.operators.skew import join_salting_hot_keys
 from mercato.plans.model import parse_order_dates
 
 # Column names of the five region columns of the freight pivot.
@@ -57,24 +54,17 @@ def enrich_items(items: DataFrame, orders: DataFrame, customers: DataFrame, sell
     Each lookup side must be unique on its key, two NULLs counting as a
     repeat (the job fails otherwise); keys match exactly, NULL matching NULL.
     The category is the English name, else the original, else ``unknown``.
-    Order, seller and product lookups spread hot keys (one seller may hold
-    a large share of all lines) over several tasks by salting; the fixed
-    category list is broadcast.
+    The lines are read once. One seller may hold a large share of them; the
+    null-safe joins leave it to adaptive execution to split such a key.
     """
     oa = guard_unique(orders_analysis(orders, customers).select(
         "order_id", "customer_id", "customer_region", "order_purchase_timestamp"), ["order_id"], "shop_orders")
     sel = guard_unique(sellers.select("seller_id", "seller_state"), ["seller_id"], "sellers")
     prod = guard_unique(products.select("product_id", "product_category_name"), ["product_id"], "products")
-    names = F.broadcast(guard_unique(translation, ["product_category_name"], "category_translation"))
+    names = guard_unique(translation, ["product_category_name"], "category_translation")
     j = items.select("order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value")
-    keys = ["order_id", "seller_id", "product_id"]
-    # Lines per order, per seller and per product in one pass (grouping sets).
-    per_key = items.groupingSets([[k] for k in keys], *keys).agg(
-        F.count(F.lit(1)).alias("rows"), *[F.grouping(k).alias(f"__all_{k}") for k in keys])
     for side, key in ((oa, "order_id"), (sel, "seller_id"), (prod, "product_id")):
-        alone = reduce(lambda a, b: a & b, [F.col(f"__all_{k}") == (0 if k == key else 1) for k in keys])
-        lines_per_key = per_key.where(alone).select(key, "rows")
-        j = join_salting_hot_keys(j, side, key, "left", key_rows=lines_per_key, null_safe=True)
+        j = join_null_safe(j, side, key)
     j = join_null_safe(j, names, "product_category_name")
     return j.select(
         "order_id", "order_item_id", "product_id", "seller_id", "price", "freight_value",
@@ -103,10 +93,10 @@ def payment_sales_reconciliation(items: DataFrame, payments: DataFrame) -> DataF
     """Per order: paid versus sold (line prices plus freight), in exact decimals."""
     money = "decimal(14,2)"
     sold = items.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
-        F.sum(F.col("price").try_cast(money)).alias("sales_value"),
-        F.sum(F.col("freight_value").try_cast(money)).alias("freight_value"))
+        F.sum(cast_or_fail(F.col("price"), money, "order_items.price")).alias("sales_value"),
+        F.sum(cast_or_fail(F.col("freight_value"), money, "order_items.freight_value")).alias("freight_value"))
     paid = payments.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
-        F.sum(F.col("payment_value").try_cast(money)).alias("payment_value_total"))
+        F.sum(cast_or_fail(F.col("payment_value"), money, "order_payments.payment_value")).alias("payment_value_total"))
     zero = F.lit(0).cast("decimal(24,2)")
     j = sold.join(paid, "order_id", "full")
     out = j.select("order_id", *[F.coalesce(c, zero).cast("decimal(24,2)").alias(c)

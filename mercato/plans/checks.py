@@ -81,12 +81,14 @@ def load_violation_summary(wide: dict[str, DataFrame], tables: dict[str, DataFra
 
 
 def grain_check(items: DataFrame, fact: DataFrame) -> DataFrame:
-    """item_rows, fact_rows and ok (equal), as one row."""
+    """item_rows, fact_rows and ok, as one row; the job fails when the counts differ."""
     a = items.select(F.lit(1).alias("i"), F.lit(0).alias("f"))
     b = fact.select(F.lit(0).alias("i"), F.lit(1).alias("f"))
     counts = a.unionByName(b).agg(F.coalesce(F.sum("i"), F.lit(0)).cast("long").alias("item_rows"),
                                   F.coalesce(F.sum("f"), F.lit(0)).cast("long").alias("fact_rows"))
-    return counts.withColumn("ok", F.col("item_rows") == F.col("fact_rows"))
+    message = F.concat(F.lit("fact_sales has "), "fact_rows", F.lit(" rows for "), "item_rows", F.lit(" order lines"))
+    return counts.withColumn("ok", F.when(F.col("item_rows") == F.col("fact_rows"), True)
+                             .otherwise(F.raise_error(message).cast("boolean")))
 
 
 def assert_grain(item_rows: int, fact_rows: int) -> None:

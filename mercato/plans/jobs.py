@@ -77,6 +77,11 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
                                                 "order_payments", "order_reviews"))
 
 
+def payment_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir, "order_payments", "shop_orders")
+    return M.payment_fact(s["order_payments"], s["shop_orders"])
+
+
 def aggregate_payments(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.aggregate_payments(read_source(spark, source_dir, "order_payments"))
 
@@ -92,9 +97,8 @@ def order_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_by_date_category(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _src(spark, source_dir, "shop_orders", "order_items", "order_payments", "order_reviews",
              "products", "category_translation")
-    lines_per_product = s["order_items"].groupBy("product_id").agg(F.count(F.lit(1)).alias("rows"))
     return M.sales_by_date_category(M.build_conformed("fact_sales", s), M.build_conformed("dim_date", s),
-                                    M.build_conformed("dim_product", s), lines_per_product)
+                                    M.build_conformed("dim_product", s))
 
 
 def grain_check(spark: SparkSession, source_dir: str) -> DataFrame:

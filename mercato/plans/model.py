@@ -21,21 +21,21 @@ from mercato.contracts import (
     DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, FACT_SALES, ORDER_DATE_COLUMNS, STAR_TABLES, UNKNOWN,
     WarehouseTable,
 )
-from mercato.functions import calendar_columns, date_key, late_flag, parse_timestamp, span_days, state_region
+from mercato.functions import calendar_columns, cast_or_fail, date_key, late_flag, parse_timestamp, span_days, state_region
 from mercato.operators.joins import guard_unique, join_null_safe
 from mercato.operators.keys import with_dense_key
-from mercato.operators.skew import join_salting_hot_keys
 from mercato.session import run_concurrently
 
 
 def conform(df: DataFrame, table: WarehouseTable) -> DataFrame:
     """Select the table's columns in warehouse order, cast to stored types.
 
-    Decimal casts round half away from zero; a value that does not fit
-    becomes NULL here and is reported by ``type_violations`` on the wide
-    table.
+    Decimal casts round half away from zero. The job fails at a value that
+    does not fit, naming table and column; ``type_violations`` counts such
+    values on the wide table.
     """
-    return df.select(*[F.col(c.name).try_cast(c.type).alias(c.name) for c in table.columns])
+    return df.select(*[cast_or_fail(F.col(c.name), c.type, f"{table.name}.{c.name}").alias(c.name)
+                       for c in table.columns])
 
 
 def parse_order_dates(orders: DataFrame) -> DataFrame:
@@ -114,9 +114,8 @@ def build_dim_product(products: DataFrame, translation: DataFrame) -> DataFrame:
     The translation must be unique on the category name (two NULLs repeat),
     even where no product uses it; names match exactly, NULL matching NULL. Each category column is filled with
     ``unknown`` separately, so an untranslated name keeps itself.
-    The translation is a fixed small list, so it is broadcast.
     """
-    names = F.broadcast(guard_unique(translation, ["product_category_name"], "category_translation"))
+    names = guard_unique(translation, ["product_category_name"], "category_translation")
     joined = join_null_safe(products, names, "product_category_name")
     keyed = with_dense_key(joined, "product_id", "product_key")
     return keyed.withColumns({
@@ -162,8 +161,7 @@ def build_fact_sales(orders: DataFrame, items: DataFrame, payments: DataFrame,
                  .join(aggregate_payments(payments), "order_id", "left")
                  .join(aggregate_reviews(reviews), "order_id", "left"))
     lines = items.withColumn("shipping_limit_date", parse_timestamp("shipping_limit_date"))
-    fact = join_salting_hot_keys(lines, per_order, "order_id", "left", key_rows=line_counts,
-                                 rows_col="item_count")
+    fact = join_null_safe(lines, per_order, "order_id")
     return fact.withColumns({"sales_value": F.col("price"), "freight_total": F.col("freight_value")}).select(
         *FACT_SALES.column_names)
 
@@ -171,55 +169,64 @@ def build_fact_sales(orders: DataFrame, items: DataFrame, payments: DataFrame,
 # ------------------------------------------------------------------ reports
 
 
+# What the two reports compute from the stored fact. The reports below and the
+# warehouse's views are both made from these expressions.
+ORDER_MEASURES = {
+    **{c: f"min({c})" for c in ("customer_id", "order_status", "order_purchase_timestamp")},
+    "purchase_date_key": "max(purchase_date_key)",
+    **{name: f"sum({c})" for name, c in (("sales_value", "price"), ("freight_value", "freight_value"))},
+    **{c: f"max({c})" for c in ("item_count", "payment_value_total", "payment_count", "review_score_average",
+                                "delivery_days", "estimated_days")},
+    "is_late": "bool_or(is_late)",
+}
+CATEGORY_KEYS = ("purchase_date_key", "date", "year", "month", "month_name", "product_category")
+CATEGORY_MEASURES = {
+    "orders": "count(distinct order_id)",
+    "item_lines": "count(*)",
+    "sales_value": "sum(sales_value)",
+    "freight_value": "sum(freight_total)",
+    "average_review_score": "cast(sum(review_score_average) as double) / count(review_score_average)",
+}
+
+
 def order_metrics(fact: DataFrame) -> DataFrame:
     """One row per order_id of the stored fact (NULL forms one group).
 
     Line measures are summed; order-level measures, repeated on every line,
     are taken once with MAX; ``is_late`` is true if any line is late.
     """
-    return fact.groupBy("order_id").agg(
-        F.min("customer_id").alias("customer_id"),
-        F.min("order_status").alias("order_status"),
-        F.min("order_purchase_timestamp").alias("order_purchase_timestamp"),
-        F.max("purchase_date_key").alias("purchase_date_key"),
-        F.sum("price").alias("sales_value"),
-        F.sum("freight_value").alias("freight_value"),
-        F.max("item_count").alias("item_count"),
-        F.max("payment_value_total").alias("payment_value_total"),
-        F.max("payment_count").alias("payment_count"),
-        F.max("review_score_average").alias("review_score_average"),
-        F.max("delivery_days").alias("delivery_days"),
-        F.max("estimated_days").alias("estimated_days"),
-        F.bool_or("is_late").alias("is_late"),
-    )
+    return fact.groupBy("order_id").agg(*[F.expr(e).alias(name) for name, e in ORDER_MEASURES.items()])
 
 
-def sales_by_date_category(fact: DataFrame, dim_date: DataFrame, dim_product: DataFrame,
-                           lines_per_product: DataFrame | None = None) -> DataFrame:
+def sales_by_date_category(fact: DataFrame, dim_date: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Daily sales per English category over the stored star tables.
 
     Lines without a calendar day or product drop out (inner joins).
     ``orders`` is a distinct count and cannot be added across categories; the
     review score is a line-weighted mean of the stored (2-place) order means.
-    The product lookup spreads hot products over several tasks; it sizes
-    them from ``lines_per_product`` (product_id, rows) when given, else by
-    counting the fact.
     """
     f = fact.select("order_id", "product_id", "purchase_date_key", "sales_value",
                     "freight_total", "review_score_average")
     d = dim_date.select(F.col("date_key").alias("purchase_date_key"), "date", "year", "month", "month_name")
     p = dim_product.select("product_id", F.col("product_category_name_english").alias("product_category"))
-    joined = join_salting_hot_keys(f.join(d, "purchase_date_key", "inner"), p, "product_id", "inner",
-                                   key_rows=lines_per_product)
-    return joined.groupBy("purchase_date_key", "date", "year", "month", "month_name",
-                          "product_category").agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.count(F.lit(1)).alias("item_lines"),
-        F.sum("sales_value").alias("sales_value"),
-        F.sum("freight_total").alias("freight_value"),
-        (F.sum("review_score_average").cast("double") / F.count("review_score_average"))
-        .alias("average_review_score"),
-    )
+    joined = f.join(d, "purchase_date_key").join(p, "product_id")
+    return joined.groupBy(*CATEGORY_KEYS).agg(*[F.expr(e).alias(name) for name, e in CATEGORY_MEASURES.items()])
+
+
+def payment_fact(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per payment with its order's customer and purchase day.
+
+    Repeated payments stay; a payment without order has neither. The job
+    fails if order_id repeats in shop_orders.
+    """
+    days = orders.select("order_id", "customer_id",
+                         date_key(parse_timestamp("order_purchase_timestamp")).alias("purchase_date_key"))
+    paid = join_null_safe(payments, guard_unique(days, ["order_id"], "shop_orders"), "order_id")
+    known = F.col("order_id").isNotNull()  # a missing id names no order
+    return paid.select(
+        "order_id", "payment_sequential", F.when(known, F.col("customer_id")).alias("customer_id"),
+        F.when(known, F.col("purchase_date_key")).alias("purchase_date_key"), "payment_type", "payment_installments",
+        cast_or_fail(F.col("payment_value"), "decimal(14,2)", "order_payments.payment_value").alias("payment_value"))
 
 
 # ------------------------------------------------------------- whole schema
@@ -268,6 +275,6 @@ def build_conformed(name: str, src: dict[str, DataFrame]) -> DataFrame:
 __all__ = [
     "StarSchema", "aggregate_payments", "aggregate_reviews", "build_conformed", "build_dim_customer",
     "build_dim_date", "build_dim_product", "build_dim_seller", "build_fact_sales", "build_star_schema",
-    "conform", "order_attributes", "order_metrics", "parse_order_dates",
+    "conform", "order_attributes", "order_metrics", "parse_order_dates", "payment_fact",
     "sales_by_date_category",
 ]

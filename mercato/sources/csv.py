@@ -33,9 +33,10 @@ def read_csv(spark: SparkSession, path: str,
     equal to one of ``null_tokens`` become NULL. Typing is left to
     ``bind_to_schema`` or ``cast_by_name``, which bind by header name.
     """
-    df = spark.read.options(**_READ_OPTIONS).csv(path)
     if not null_tokens:
-        return df
+        # An unquoted empty field is NULL; a quoted one stays an empty text.
+        return spark.read.options(**_READ_OPTIONS, nullValue="\u0000", emptyValue="").csv(path)
+    df = spark.read.options(**_READ_OPTIONS).csv(path)
     tokens = [F.lit(t) for t in null_tokens]
     return df.select(*[
         F.when(~F.col(f"`{c}`").isin(*tokens), F.col(f"`{c}`")).alias(c) for c in df.columns

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.contracts import ALL_SOURCES, SOURCE_SCHEMAS
+from mercato.functions import cast_or_fail
 
 
 class SourceError(ValueError):
@@ -20,8 +21,9 @@ def bind_to_schema(df: DataFrame, schema: T.StructType, table: str) -> DataFrame
     """Select the declared columns by name, in declared order, with declared types.
 
     Column order in the input is free and extra columns are dropped. Missing
-    declared columns fail the job, all of them named and sorted. NaN in a
-    double column becomes NULL; nothing else is altered.
+    declared columns fail the job, all of them named and sorted, and so does a
+    value that cannot take its declared type. NaN in a double column becomes
+    NULL; nothing else is altered.
     """
     present = set(df.columns)
     missing = sorted(f.name for f in schema.fields if f.name not in present)
@@ -31,7 +33,7 @@ def bind_to_schema(df: DataFrame, schema: T.StructType, table: str) -> DataFrame
     for f in schema.fields:
         c = F.col(f"`{f.name}`")
         if df.schema[f.name].dataType != f.dataType:
-            c = c.try_cast(f.dataType)
+            c = cast_or_fail(c, f.dataType, f"{table}.{f.name}")
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             c = F.nanvl(c, F.lit(None).cast(f.dataType))
         cols.append(c.alias(f.name))

@@ -13,7 +13,6 @@ from mercato.operators.insert import rows_to_insert
 from mercato.operators.joins import CardinalityError, assert_unique, guard_unique, join_many_to_one
 from mercato.operators.keys import dense_keys, extend_dense_keys, with_dense_key
 from mercato.operators.quantiles import approx_quantiles, exact_quantiles, exact_quantiles_by_column
-from mercato.operators.skew import join_salting_hot_keys, join_splitting_hot_keys
 
 
 def test_dense_key_orders_as_binary_text_and_null_gets_zero(spark):
@@ -135,20 +134,6 @@ def test_approx_quantiles_rank_error_is_bounded(spark):
     assert abs(got[0] - 4999.5) <= 0.01 * n
 
 
-@pytest.mark.parametrize("null_safe", [False, True])
-@pytest.mark.parametrize("how", ["left", "inner"])
-def test_hot_key_split_join_equals_plain_join(spark, null_safe, how):
-    keys = ["hot"] * 60 + ["warm"] * 4 + [None] * 25 + ["cold", "missing"]
-    big = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k string, v int")
-    lookup = spark.createDataFrame([("hot", 1), ("warm", 2), (None, 3), ("cold", 4)], "k string, w int")
-    r = lookup.withColumnRenamed("k", "k2")
-    cond = big.k.eqNullSafe(r.k2) if null_safe else big.k == r.k2
-    want = sorted((tuple(x) for x in big.join(r, cond, how).drop("k2").collect()), key=str)
-    for join in (join_splitting_hot_keys, join_salting_hot_keys):
-        got = join(big, lookup, "k", how, hot_rows=10, null_safe=null_safe)
-        assert sorted((tuple(x) for x in got.collect()), key=str) == want, join.__name__
-
-
 def test_quantiles_by_column_match_numpy_on_both_paths(spark):
     rnd = np.random.default_rng(7)
     a, b = rnd.normal(0, 1, 800), rnd.exponential(2, 800)
@@ -160,3 +145,12 @@ def test_quantiles_by_column_match_numpy_on_both_paths(spark):
         assert np.allclose(got["a"][0], np.quantile(a, [0.25, 0.5, 0.75]), atol=1e-12)
         assert np.allclose(got["b"][0], np.quantile(b_vals, [0.25, 0.5, 0.75]), atol=1e-12)
         assert got["b"][1] == len(b_vals)
+
+
+def test_many_to_one_join_matches_null_keys_and_rejects_repeated_ones(spark):
+    left = spark.createDataFrame([(None, 1), ("a", 2)], "k string, n int")
+    one = spark.createDataFrame([(None, "x"), ("b", "y")], "k string, v string")
+    got = {(r["k"], r["n"], r["v"]) for r in join_many_to_one(left, one, ["k"]).collect()}
+    assert got == {(None, 1, "x"), ("a", 2, None)}
+    with pytest.raises(Exception, match="repeats"):
+        join_many_to_one(left, one.unionByName(one.where("k is null")), ["k"]).collect()

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -40,3 +41,9 @@ def test_no_python_in_plan(spark, data_dir, name):
 def test_items_per_order_reads_two_columns(spark, data_dir):
     plan = _plan(jobs.items_per_order(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<order_id:string,order_item_id:int>" in plan
+
+
+@pytest.mark.parametrize(("name", "scans"), [("enrich_items", 1), ("fact_sales", 2)])
+def test_order_lines_are_read_no_more_often_than_needed(spark, data_dir, name, scans):
+    plan = _plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
+    assert len(re.findall(r"(?m)^Location: .*order_items", plan)) == scans

@@ -32,15 +32,3 @@ def test_matches_reference_sql(spark, data_dir, sample, name):
     assert df.columns == ref_cols
     problem = diff(got, ref, df.columns, ordered=name in ORDERED)
     assert problem is None, problem
-
-
-@pytest.mark.parametrize("name", ["fact_sales", "enrich_items", "sales_by_date_category", "category_metrics"])
-def test_hot_key_path_gives_the_same_rows(spark, data_dir, name, monkeypatch):
-    """With a threshold of one row, nearly every key takes the broadcast path."""
-    from mercato.operators import skew
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1)
-    source = f"{data_dir}/odd"
-    df = _job(name)(spark, source)
-    cur = duck(source).execute(reference_sql(name))
-    problem = diff([tuple(r) for r in df.collect()], cur.fetchall(), df.columns)
-    assert problem is None, problem

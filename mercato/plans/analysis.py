@@ -8,7 +8,7 @@ every lookup side is checked to be unique on its key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +22,7 @@ from mercato.plans.model import parse_order_dates
 # Column names of the five region columns of the freight pivot.
 REGION_COLUMNS = {"Centro-Oeste": "centro_oeste", "Nordeste": "nordeste", "Norte": "norte",
                   "Sudeste": "sudeste", "Sul": "sul"}
+EARTH_RADIUS_KM = 6371.0
 
 
 # ------------------------------------------------------------- enrichments
@@ -293,3 +294,61 @@ def repeat_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return ids.join(bought, "customer_unique_id", "left").select(
         "customer_unique_id", "customer_ids", F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
         "first_purchase", "last_purchase")
+
+
+def customer_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per month of first purchase, how many people buy again in each later month.
+
+    A person is a customer_unique_id with all its customer ids. Orders without
+    a readable purchase date or a known customer are left out. Returns
+    cohort_month, months_after, cohort_customers and buyers.
+    """
+    people = customers.select("customer_id", "customer_unique_id").dropna().distinct()
+    bought = parse_order_dates(orders).select(
+        "customer_id", F.trunc("order_purchase_timestamp", "month").alias("month")).dropna().distinct()
+    months = bought.join(people, "customer_id").select("customer_unique_id", "month").distinct()
+    cohorts = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_unique_id")))
+    after = ((F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month"))
+    buyers = cohorts.groupBy("cohort_month", after.alias("months_after")).agg(F.count("*").alias("buyers"))
+    size = F.max(F.when(F.col("months_after") == 0, F.col("buyers"))).over(Window.partitionBy("cohort_month"))
+    return buyers.select("cohort_month", "months_after", size.alias("cohort_customers"), "buyers")
+
+
+def zip_locations(geolocation: DataFrame) -> DataFrame:
+    """zip_prefix with the median latitude and longitude (``lat``, ``lng``) of its distinct points."""
+    lat, lng, prefix = "geolocation_lat", "geolocation_lng", "geolocation_zip_code_prefix"
+    return (geolocation.select(prefix, lat, lng).dropna().distinct().groupBy(F.col(prefix).alias("zip_prefix"))
+            .agg(F.median(lat).alias("lat"), F.median(lng).alias("lng")))
+
+
+def great_circle_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:
+    """Distance of two points given in degrees, on a sphere of the Earth's mean radius."""
+    a, b = F.radians(lat_a), F.radians(lat_b)
+    half_chord = (F.pow(F.sin((b - a) / 2), 2)
+                  + F.cos(a) * F.cos(b) * F.pow(F.sin((F.radians(lng_b) - F.radians(lng_a)) / 2), 2))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(half_chord > 1, 1.0).otherwise(half_chord)))
+
+
+def shipping_distances(items: DataFrame, orders: DataFrame, customers: DataFrame, sellers: DataFrame,
+                       locations: DataFrame) -> DataFrame:
+    """Each order line with the distance from its seller to its customer.
+
+    ``locations`` is ``zip_locations``. The distance is NULL where the order,
+    the customer, the seller or the location of either is missing.
+    """
+    def located(people: DataFrame, who: str) -> DataFrame:
+        known = people.select(f"{who}_id", F.col(f"{who}_zip_code_prefix").alias("zip_prefix"))
+        unique = guard_unique(known.where(F.col(f"{who}_id").isNotNull()), [f"{who}_id"], f"{who}s")
+        return unique.join(locations, "zip_prefix").select(
+            f"{who}_id", F.col("lat").alias(f"{who}_lat"), F.col("lng").alias(f"{who}_lng"))
+
+    placed = parse_order_dates(orders).where("order_id is not null").select(
+        "order_id", "customer_id",
+        span_days("order_purchase_timestamp", "order_delivered_customer_date").alias("delivery_days"))
+    per_order = guard_unique(placed, ["order_id"], "shop_orders").join(located(customers, "customer"),
+                                                                        "customer_id", "left")
+    lines = items.select("order_id", "order_item_id", "seller_id", "freight_value")
+    return lines.join(per_order, "order_id", "left").join(located(sellers, "seller"), "seller_id", "left").select(
+        "order_id", "order_item_id", "customer_id", "seller_id",
+        great_circle_km("customer_lat", "customer_lng", "seller_lat", "seller_lng").alias("distance_km"),
+        "freight_value", "delivery_days")

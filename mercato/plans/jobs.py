@@ -14,19 +14,20 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.contracts import ALL_SOURCES, DIM_DATE, MODEL_SOURCES
+from mercato.contracts import ALL_SOURCES, DIM_DATE, MODEL_SOURCES, STAR_TABLES
 from mercato.plans import analysis as A
 from mercato.plans import checks as K
 from mercato.plans import model as M
 from mercato.plans import quality as Q
 from mercato.plans import warehouse as W
 from mercato.operators.insert import rows_to_insert
+from mercato.operators.profile import profile_tables
 from mercato.session import run_concurrently, work_dir
 from mercato.sources import read_source, read_sources, reload_staged, source_shapes, write_csv
 
 
-def _src(spark: SparkSession, source_dir: str, *names: str) -> dict[str, DataFrame]:
-    return read_sources(spark, source_dir, names)
+def _src(spark: SparkSession, source_dir: str, *names: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    return read_sources(spark, source_dir, names, fmt)
 
 
 def _enriched(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -313,19 +314,29 @@ def etl_end_to_end(spark: SparkSession, source_dir: str) -> DataFrame:
     return run_etl(spark, source_dir, wh, base)
 
 
-def run_etl(spark: SparkSession, source_dir: str, wh: W.Warehouse, base: str) -> DataFrame:
+def run_etl(spark: SparkSession, source_dir: str, wh: W.Warehouse, base: str, fmt: str = "parquet") -> DataFrame:
     """Transform, create the model if missing, load; safe to rerun on ``wh``.
 
+    ``fmt`` is the sources' format, ``parquet`` or ``csv``.
+
     Each stage runs only if the previous one succeeded. The transform is
     deterministic and the load inserts only absent keys, so a rerun after a
     stop at any point completes the load without duplicates.
     """
-    staged, _ = W.publish_star(_src(spark, source_dir, *MODEL_SOURCES), f"{base}/stage", f"{base}/processed")
+    staged, _ = W.publish_star(_src(spark, source_dir, *MODEL_SOURCES, fmt=fmt), f"{base}/stage", f"{base}/processed")
     W.create_warehouse_model(spark, wh)
     W.warehouse_load(spark, wh, staged)
     return W.warehouse_object_counts(spark, wh)
 
 
+def profiled_etl(spark: SparkSession, source_dir: str, wh: W.Warehouse, base: str, fmt: str = "parquet") -> DataFrame:
+    """``run_etl``, then rows, NULLs and distinct values per column of all
+    sources as read and of the stored tables."""
+    run_etl(spark, source_dir, wh, base, fmt)
+    tables = _src(spark, source_dir, *ALL_SOURCES, fmt=fmt) | {t: spark.table(wh.table(t)) for t in STAR_TABLES}
+    return profile_tables(tables).select("table_name", "column_name", "rows", "null_count", "unique_count")
+
+
 def staged_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
     return W.export_csv(_star(spark, source_dir).tables, work_dir(spark, "csv") + "/processed")
 
@@ -452,3 +463,18 @@ def repeat_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-person customer ids, orders and first and last purchase."""
     s = _src(spark, source_dir, "customers", "shop_orders")
     return A.repeat_customers(s["customers"], s["shop_orders"])
+
+
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyers per month of first purchase and months since then."""
+    s = _src(spark, source_dir, "shop_orders", "customers")
+    return A.customer_retention(s["shop_orders"], s["customers"])
+
+
+def shipping_distances(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines with their shipping distance; the zip prefixes' locations are written as a table."""
+    s = _src(spark, source_dir, "order_items", "shop_orders", "customers", "sellers", "geolocation")
+    path = work_dir(spark, "zip-locations")
+    A.zip_locations(s["geolocation"]).write.parquet(path)
+    return A.shipping_distances(s["order_items"], s["shop_orders"], s["customers"], s["sellers"],
+                                spark.read.parquet(path))

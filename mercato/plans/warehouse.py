@@ -27,7 +27,7 @@ from mercato.plans.checks import assert_grain
 from mercato.plans.model import (
     CATEGORY_KEYS, CATEGORY_MEASURES, ORDER_MEASURES, StarSchema, build_star_schema, conform,
 )
-from mercato.session import run_concurrently
+from mercato.session import run_concurrently, work_dir
 from mercato.sources.csv import cast_by_name, read_csv, write_csv
 
 
@@ -161,13 +161,13 @@ def validate_load(wh: Warehouse, star: StarSchema) -> tuple[dict[str, DataFrame]
     NOT NULL, rules and type limits apply to every row, even one that will
     be skipped; references apply to fact rows to be inserted, against
     stored plus new dimension rows. Raises ``LoadRejected`` on a violation.
-    The rows to insert are computed once and written below the warehouse
-    location (counted while writing); the reference check and the append
+    The rows to insert are computed once and written outside the warehouse
+    (counted while writing); the reference check and the append
     both read that copy. Returns the staged rows and their counts.
     """
     spark = next(iter(star.wide.values())).sparkSession
     stored = {t: spark.table(wh.table(t)) for t in STAR_TABLES}
-    pending = f"{wh.location}/_pending/{uuid.uuid4().hex[:12]}"
+    pending = work_dir(spark, "pending-rows")
     row_checks = {t: (lambda t=t: C.row_violations(star.wide[t], STAR_TABLES[t])
                       .where("violating_rows > 0").collect()) for t in STAR_TABLES}
     staging = {t: (lambda t=t, df=df: write_observed(

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mercato.functions import cast_or_fail
 from mercato.sources.tables import SourceError
 
 # Text that pandas-style CSV readers take as a missing value by default.
@@ -43,13 +44,13 @@ def read_csv(spark: SparkSession, path: str,
     ])
 
 
-def _cast_text(col: F.Column, dtype: T.DataType) -> F.Column:
+def _cast_text(col: Column, dtype: T.DataType, label: str) -> Column:
     if isinstance(dtype, T.StringType):
         return col
     if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
         # Integers staged by float-typed writers look like "10.0".
-        return col.try_cast("decimal(38,6)").try_cast(dtype)
-    return col.try_cast(dtype)
+        return cast_or_fail(col, dtype, label, through="decimal(38,6)")
+    return cast_or_fail(col, dtype, label)
 
 
 def cast_by_name(df: DataFrame, schema: T.StructType, table: str,
@@ -57,7 +58,8 @@ def cast_by_name(df: DataFrame, schema: T.StructType, table: str,
     """Select ``schema``'s columns from text columns by name and type them.
 
     Fails naming every missing column, sorted; extra columns are dropped.
-    ``NaN`` text and empty fields become NULL; with ``blanks_to_null``
+    ``NaN`` text and empty fields become NULL; a value that does not fit its
+    type fails the job; with ``blanks_to_null``
     false, text columns are kept exactly as read.
     """
     missing = sorted(f.name for f in schema.fields if f.name not in set(df.columns))
@@ -70,7 +72,7 @@ def cast_by_name(df: DataFrame, schema: T.StructType, table: str,
             text = raw
         else:
             text = F.when(~raw.isin("", "NaN", "nan", "-NaN"), raw)
-        out.append(_cast_text(text, f.dataType).alias(f.name))
+        out.append(_cast_text(text, f.dataType, f"{table}.{f.name}").alias(f.name))
     return df.select(*out)
 
 

@@ -135,6 +135,18 @@ def test_quality_keeps_trusted_and_rejects_junk(spark, data_dir):
     assert [r.accepted for r in empty.collect()] == [True] * 3
 
 
+def test_quality_depends_on_words_and_their_order(spark):
+    # Made-up words that all begin and end alike, so only whole words tell the texts apart.
+    line = [f"a{c}a" for c in "bcdefghijklmnop"]
+    texts = [" ".join([*line * 3, str(i)]) for i in range(40)]
+    texts += [" ".join(line[::-1] * 3), " ".join(f"a{c}{c}a" for c in "bcdefghijklmnop" * 3)]
+    documents = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(39)], "doc_id long, quality int")
+    known, turned, unknown = (r.perplexity for r in rate_quality(documents, labels, smoothing=0).where("doc_id >= 39")
+                              .orderBy("doc_id").collect())
+    assert 2 * known < min(turned, unknown)
+
+
 def test_toxicity_ranks_held_out_documents(spark, data_dir):
     documents, labels = labelled(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2

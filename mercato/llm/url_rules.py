@@ -19,14 +19,27 @@ from mercato.llm.text import ascii_lower
 TOKEN_GAP = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 RULE_SCHEMA = "rule string, pattern string, literals array<string>, action string, listed boolean, weight int"
 
-# Hosts whose name says that they carry advertising, adult content, pills or
-# gambling; each pattern with the tokens that any match contains.
-UNWANTED_HOSTS = (
-    (r"^[^/]*\bads?-track\b", ("track",)),
-    (r"^[^/]*\badult-", ("adult",)),
-    (r"^[^/]*-pills\b", ("pills",)),
-    (r"^[^/]*\bcasino\b", ("casino",)),
-)
+# Words that say what a host carries; with a hyphen, words that say so together.
+UNWANTED_WORDS = {
+    "gambling": "baccarat bets betting bingo blackjack bookie bookmaker bookmakers casino casinos craps free-bet "
+                "freebets gamble gambling jackpot jackpots onlinecasino poker roulette slots sports-bet sportsbook "
+                "sportsbet sweepstakes",
+    "spam": "backlinks buy-followers buy-likes clickbait cheap-seo get-rich link-farm linkfarm make-money phishing "
+            "scam scams spam spammer spammers spammy warez",
+    "adult": "adult adults-only camgirl camgirls cams erotic erotica escort escorts fetish hentai hookup hookups milf "
+             "naked nude nudes porn porno pornography porntube sex sexcam sexcams sexy striptease webcams-live xxx",
+    "pharmacy": "buy-meds cheap-drugs cheap-meds cialis kamagra levitra no-prescription online-meds "
+                "online-pharmacy onlinepharmacy discount-pharmacy cheap-pharmacy phentermine pills sildenafil "
+                "steroids-online tadalafil tramadol valium viagra xanax",
+    "advertising": "ad-click ad-network ad-server ad-servers ad-track ad-tracker adclick adclicks adnetwork ads "
+                   "adserver adservers adserving adtrack adtracker adverts banner-ads clicktrack clicktracker popads "
+                   "popunder popunders popups",
+}
+# Hosts that warn of these things or help people out of them carry none.
+AGAINST = (r"(?![^/]*\b(?:abuse|addiction|anti|awareness|blocker|education|filter|help|learning|prevention|recovery|"
+           r"research|stop)\b)")
+UNWANTED_HOSTS = tuple((rf"^{AGAINST}[^/]*\b{words}\b", tuple(words.split("-")))
+                       for category in UNWANTED_WORDS.values() for words in category.split())
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:

@@ -129,6 +129,16 @@ def test_longest_url_rule_wins_and_patterns_decide_the_rest(spark):
         (9, "planet", "/", None, "allow"), (9, "planet", "/", None, "allow"), (10, "", "", None, "allow")]
 
 
+def test_unwanted_hosts_of_every_category_are_blocked(spark):
+    # Made-up hosts.
+    blocked = ["free-bets.a.com", "poker.b.org", "www.spam-farm.c.com", "my-link-farm.d.net", "xxx.e.com", "viagra-now.f.org",
+               "ads.g.com", "ad-server.h.com:80", "m.ads-track.i.com", "adult-x.j.net"]
+    allowed = ["gambling-help.a.org", "adult-education.b.org", "news.c.org", "essex.d.uk", "link.e.com", "shop.ad"]
+    pages = spark.createDataFrame([(h, f"http://{h}/casino/") for h in blocked + allowed], "name string, url string")
+    got = {r.name: r.verdict for r in judge_urls(pages, rule_table(spark, [])).collect()}
+    assert got == dict.fromkeys(blocked, "block") | dict.fromkeys(allowed, "allow")
+
+
 def test_a_rule_without_literal_is_rejected(spark):
     pages = spark.createDataFrame([(1, "http://a.b/c")], "page_id long, url string")
     with pytest.raises(Exception, match="no literal token"):

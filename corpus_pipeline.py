@@ -37,9 +37,13 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item."""
+    """Drop documents that hold ten consecutive words of a benchmark item.
+
+    A shorter item only condemns documents of which it is more than half.
+    """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    hit = benchmark_overlap(docs.select("doc_id", "text"), benchmark).where("n_hit > 0").select("doc_id")
+    hit = benchmark_overlap(docs.select("doc_id", "text"), benchmark).where(
+        "longest >= 10 or 2 * longest > n_words").select("doc_id")
     return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
 
 

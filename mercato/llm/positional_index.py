@@ -126,7 +126,7 @@ def benchmark_overlap(documents: DataFrame, items: DataFrame, length: int = 10,
 
     Adds to ``documents`` (without its text) n_words, n_hit (words inside any
     occurrence of ``length`` consecutive item words; a shorter item counts as
-    a whole), n_items and ``item_ids`` (ids of items with occurrences, sorted
+    a whole), ``longest`` (words of the longest phrase found), n_items and ``item_ids`` (ids of items with occurrences, sorted
     as strings). NULL and empty texts have no words and no hits; items without
     words match nothing, items without id cause hits but are not named; a
     repeated row gets the same result each time.
@@ -140,16 +140,17 @@ def benchmark_overlap(documents: DataFrame, items: DataFrame, length: int = 10,
     hits = (spans.withColumn("before", F.greatest(F.coalesce(covered, F.col("at")), F.col("at")))
             .groupBy("doc").agg(F.sum(F.greatest(F.col("end") - F.col("before"), F.lit(0))).alias("n_hit")))
     names = index.items.select("item", F.col("item_id").cast("string").alias("name")).distinct()
-    found = (matches.select("doc", "item").distinct().join(names, "item")
-             .groupBy("doc").agg(F.sort_array(F.collect_set("name")).alias("item_ids")))
+    found = (matches.select("doc", "item", "size").distinct().join(names, "item")
+             .groupBy("doc").agg(F.max("size").alias("longest"), F.sort_array(F.collect_set("name")).alias("item_ids")))
     words = split_words(F.col(text))
     sized = documents.withColumns({
         "doc": row_key(key, text), "_words": words}).withColumn(
         "n_words", F.size("_words") - F.when(F.element_at("_words", 1) == "", 1).otherwise(0)
         - F.when((F.size("_words") > 1) & (F.element_at("_words", -1) == ""), 1).otherwise(0))
-    return (sized.drop("_words", text, "n_hit", "n_items", "item_ids")
+    return (sized.drop("_words", text, "n_hit", "longest", "n_items", "item_ids")
             .join(hits.join(found, "doc"), "doc", "left").drop("doc")
             .withColumns({"n_words": F.col("n_words").cast("long"),
                           "n_hit": F.coalesce("n_hit", F.lit(0)).cast("long"),
+                          "longest": F.coalesce("longest", F.lit(0)).cast("long"),
                           "item_ids": F.coalesce("item_ids", F.array().cast("array<string>"))})
             .withColumn("n_items", F.size("item_ids").cast("long")))

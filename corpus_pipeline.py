@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercato.llm.line_spread import remove_spread_lines
 from mercato.llm.near_copies import near_copy_groups
@@ -17,6 +18,7 @@ from mercato.llm.packing import pack_documents
 from mercato.llm.positional_index import benchmark_overlap
 from mercato.llm.quality import rate_quality
 from mercato.llm.storage import stage
+from mercato.llm.text import row_key
 
 
 def keep_accepted(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,9 +33,16 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    others = near_copy_groups(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of every group of near copies.
+
+    Rows with the same id and text are one document; one without id is kept
+    only where no other of its group has an id.
+    """
+    rows = docs.withColumn("_row", row_key("doc_id", "text"))
+    ids = rows.select("_row", "doc_id").distinct()
+    first = (near_copy_groups(rows, "_row").select("_row", "component_id").distinct().join(ids, "_row")
+             .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")))
+    return rows.dropDuplicates(["_row"]).join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,9 +51,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     A shorter item only condemns documents of which it is more than half.
     """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    hit = benchmark_overlap(docs.select("doc_id", "text"), benchmark).where(
-        "longest >= 10 or 2 * longest > n_words").select("doc_id")
-    return docs.join(hit, "doc_id", "left_anti").select(docs.columns)
+    rows = docs.withColumn("_row", row_key("doc_id", "text"))
+    hit = benchmark_overlap(rows.select("_row", "text"), benchmark, key="_row").where(
+        "longest >= 10 or 2 * longest > n_words").select("_row")
+    return rows.join(hit, "_row", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

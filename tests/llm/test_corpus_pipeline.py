@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import drop_contaminated
+from corpus_pipeline import drop_contaminated, keep_one_copy
 
 DOCUMENTS = "doc_id long, text string"
 ITEM = "which of these ten made up words comes last of all"
@@ -18,3 +18,15 @@ def spared(spark, scratch, rows):
 def test_short_benchmark_items_spare_documents_that_only_contain_them(spark, scratch):
     rows = [(1, "the cat and the dog"), (2, f"before {ITEM} after"), (3, "the"), (4, None)]
     assert spared(spark, scratch, rows) == [rows[0], rows[3]]
+
+
+def test_contaminated_rows_without_id_go(spark, scratch):
+    rows = [(None, f"before {ITEM} after"), (None, "clean"), (5, ITEM), (5, ITEM)]
+    assert spared(spark, scratch, rows) == [rows[1]]
+
+
+def test_one_row_stays_of_repeated_rows_and_copies_without_id(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(20)) for x in "abc")
+    rows = [(10, a), (10, a), (9, a), (None, a), (None, b), (None, b), (3, c), (4, None), (4, None)]
+    kept = keep_one_copy(spark, spark.createDataFrame(rows, DOCUMENTS), "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(9, a), (None, b), (3, c), (4, None)], key=str)

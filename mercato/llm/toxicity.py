@@ -1,7 +1,7 @@
 """Toxicity by compression distance.
 
-One zstandard dictionary is trained on ordinary text, another on what toxic
-text says and ordinary text doesn't. A window of a document that compresses
+One zstandard dictionary is trained on ordinary text, another on words that
+toxic text uses more than ordinary text does. A window of a document that compresses
 better once the second is at hand resembles toxic text. The savings of a
 document's windows become a probability by a logistic calibration on
 labelled documents that the dictionaries have not seen.
@@ -87,16 +87,32 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float
     return w
 
 
+def words_of_toxic(toxic: Counter, n_toxic: int, ordinary: Counter, n_ordinary: int) -> set[str]:
+    """Words that a larger share of toxic texts holds than chance explains.
+
+    Both counters say how many texts hold a word. The bound on the chance
+    (Chernoff's) lets through one word at most, were all texts alike, so a word
+    may well occur in ordinary texts too.
+    """
+    share, words = n_toxic / max(1, n_toxic + n_ordinary), len(toxic.keys() | ordinary.keys())
+
+    def evidence(a: int, b: int) -> float:
+        if a <= share * (a + b):
+            return 0.0
+        return a * np.log(a / (a + b) / share) + (b * np.log(b / (a + b) / (1 - share)) if b else 0.0)
+    return {w for w, a in toxic.items() if evidence(a, ordinary[w]) > np.log(words)}
+
+
 def fit(texts: Sequence[str | None], toxic: Sequence[int], weight: Sequence[float]) -> ToxicityModel:
     """Fit on labelled texts: every third calibrates, the others make the dictionaries."""
     rows = list(zip(texts, toxic, weight))
     train, held = [r for i, r in enumerate(rows) if i % 3], rows[::3]
     ordinary = [t for t, bad, _ in train if not bad and t]
     bad_words = [[w.strip(".,") for w in t.lower().split()] for t, bad, _ in train if bad and t]
-    known = {w.strip(".,") for t in ordinary for w in t.lower().split()}
-    spread = Counter(w for words in bad_words for w in set(words) - known)
-    least = max(2, round(0.007 * len(bad_words)))
-    telling = [[w for w in words if spread[w] >= least] for words in bad_words]
+    telling_words = words_of_toxic(Counter(w for words in bad_words for w in set(words)), len(bad_words),
+                                   Counter(w for t in ordinary for w in {w.strip(".,") for w in t.lower().split()}),
+                                   len(ordinary))
+    telling = [[w for w in words if w in telling_words] for words in bad_words]
     pick = random.Random(0)
     usual = [w for t in ordinary for w in windows(t, 128)]
     usual = pick.sample(usual, min(len(usual), TRAINING_WINDOWS))

@@ -147,6 +147,19 @@ def test_quality_depends_on_words_and_their_order(spark):
     assert 2 * known < min(turned, unknown)
 
 
+def test_insults_count_though_ordinary_texts_quote_them():
+    # Made-up texts with a made-up insult, which one ordinary text in twenty quotes.
+    pick = random.Random(5)
+    texts, toxic = [], []
+    for i in range(900):
+        words = [f"word{pick.randrange(300)}" for _ in range(30)]
+        toxic.append(int(i % 5 == 0))
+        if toxic[-1] or pick.random() < 0.05:
+            words[pick.randrange(30)] = "zorgwump"
+        texts.append(" ".join(words))
+    assert b"zorgwump" in toxicity.fit(texts, toxic, [1.0] * 900).toxic
+
+
 def test_toxicity_ranks_held_out_documents(spark, data_dir):
     documents, labels = labelled(spark, data_dir)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2

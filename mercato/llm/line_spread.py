@@ -34,14 +34,14 @@ def spread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return sketched.where(F.col("sites") > min_sites + margin).select("line").unionByName(exact)
 
 
-def remove_spread_lines(documents: DataFrame, min_sites: int = 5, min_words: int = 3, text: str = "text",
+def remove_spread_lines(documents: DataFrame, min_sites: int = 5, text: str = "text",
                         site: str = "source", order: str = "doc_id") -> DataFrame:
     """``documents`` without lines that at least ``min_sites`` sites share.
 
     The first document by ``order`` keeps the line (its first occurrence), so
     no text vanishes from the corpus; all other occurrences go. Lines are
-    compared without surrounding blanks, and lines of fewer than ``min_words``
-    words are never boilerplate. Adds ``n_removed`` (lines removed); a column
+    compared without surrounding blanks; every line but a blank one counts,
+    however short and in any script. Adds ``n_removed`` (lines removed); a column
     ``n_chars`` is brought up to date. Every input row is returned: a document
     may end up with an empty text, a NULL text stays NULL, a NULL site counts
     as one site, and equal rows are treated alike.
@@ -53,7 +53,7 @@ def remove_spread_lines(documents: DataFrame, min_sites: int = 5, min_words: int
              .where("_text is not null")
              .select("doc", "site", "rank", F.posexplode(split).alias("at", "_line"))
              .select("doc", "site", "rank", "at", F.trim(F.regexp_replace("_line", "[\\r\\t]", " ")).alias("_line"))
-             .where(F.col("_line").rlike(rf"^(?:\S++\s++){{{min_words - 1}}}\S"))
+             .where(F.col("_line").rlike(r"\S"))
              .select("doc", "site", "rank", "at", F.xxhash64("_line").alias("line")))
     lines = stage(lines, "lines")
     spread = stage(spread_lines(lines, min_sites), "boilerplate-lines")

@@ -30,7 +30,7 @@ def corpus() -> list[tuple]:
                 edited[pick.randrange(len(edited))] = "new"
             texts.append(" ".join(edited))
     shared = "this made up line stands on many sites"
-    texts += [f"{t}\n{shared}\nown {i}" for i, t in enumerate(base[20:32])]
+    texts += [f"{t}\n{shared}\nHome\n版权所有未经许可不得转载\nown {i}" for i, t in enumerate(base[20:32])]
     return [(i, t, "en" if i % 3 else None, f"site{i % 7}" if i % 11 else None, len(t or ""))
             for i, t in enumerate(texts)]
 
@@ -99,7 +99,7 @@ def test_shared_lines_stay_in_their_first_document_only(spark):
     sites: dict[str, set] = {}
     for _, text, _, site, _ in rows:
         for line in (text or "").split("\n"):
-            if len(line.split()) >= 3:
+            if line.strip():
                 sites.setdefault(line.strip(), set()).add(site or "")
     seen: set[str] = set()
     for doc_id, text, _, _, _ in rows:

@@ -9,15 +9,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.llm.alignment import aligned_tokens
 from mercato.llm.archives import read_archives, write_archives
 from mercato.llm.line_spread import remove_spread_lines
 from mercato.llm.near_copies import near_copy_groups
 from mercato.llm.packing import pack_documents
 from mercato.llm.positional_index import benchmark_overlap
 from mercato.llm.quality import rate_quality
+from mercato.llm.storage import stage
+from mercato.llm.token_counts import token_counts
 from mercato.llm.token_files import token_positions, write_tokens
 from mercato.llm.toxicity import toxicity_of, train
 from mercato.llm.url_rules import judge_urls, rule_table
+from mercato.llm.vector_codes import codebook_digest, compress_vectors, with_label_error
 
 URL_RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
@@ -92,3 +96,21 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     model = train(documents, labels.where(~held_out))
     return (documents.select("doc_id", held_out.alias("held_out"), toxicity_of(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))
+
+
+def token_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well the tokens of two tokenizers correspond in each document."""
+    return aligned_tokens(_table(spark, source_dir, "documents"), _tokenizer("byte_bpe_50k.json"),
+                          _tokenizer("piece_bpe_32k.model"))[0]
+
+
+def document_token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bytes and tokens of every document and whether it exceeds 1,024 tokens."""
+    return token_counts(_table(spark, source_dir, "documents"), _tokenizer("byte_bpe_50k.json"), limit=1024)
+
+
+def vector_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Four-byte codes of the embeddings and the errors these make."""
+    codes, books = compress_vectors(_table(spark, source_dir, "embeddings"))
+    return with_label_error(stage(codes, "vector-codes")).select(
+        "vec_id", "code", "error", "label_error", F.lit(codebook_digest(books)).alias("codebooks_sha256"))

@@ -8,10 +8,11 @@ again; natural text repeats most of its words.
 
 from __future__ import annotations
 
+import os
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 
@@ -20,19 +21,62 @@ ID = np.dtype("<u4")
 REMEMBERED = 2_000_000
 
 
-class Encoder:
-    """Texts to token ids (little-endian unsigned 32-bit) by a tokenizer file."""
+class WordMemory:
+    """Encodes texts word by word and remembers the ids of every word."""
+
+    def __init__(self) -> None:
+        self.known: dict[str, bytes] = {}
+
+    def words(self, text: str) -> list[str] | None:
+        """The words of a text under the names by which they are known; None if it must stay whole."""
+        raise NotImplementedError
+
+    def learn(self, words: set[str]) -> None:
+        """Add new words to ``known``."""
+        raise NotImplementedError
+
+    def whole(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, encoded in one go."""
+        raise NotImplementedError
+
+    def encode(self, texts: Sequence[str]) -> list[bytes]:
+        """The ids of each text (little-endian unsigned 32-bit), equal to encoding it in one go."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        cut = [self.words(text) for text in texts]
+        self.learn(set(chain.from_iterable(filter(None, cut))).difference(self.known))
+        ids = self.known.__getitem__
+        return [b"".join(map(ids, words)) if words else self.whole([text])[0] for text, words in zip(texts, cut)]
+
+
+class Encoder(WordMemory):
+    """Texts to token ids by a tokenizer file.
+
+    A word is known by itself where a blank comes before it, and with a blank
+    where none does, as at the start of a text.
+    """
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; more threads only wait for each other
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.known: dict[str, bytes] = {}
-        upper, lower = self._encode([" Ab", "ab"])
+        upper, lower = self.whole([" Ab", "ab"])
         self.folds = upper == lower  # case and outer spaces make no difference
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
+        (piece, _), *more = self.tokenizer.pre_tokenizer.pre_tokenize_str(" ab")
+        # What the tokenizer makes of a blank before a word; None if that isn't one piece.
+        self.blank = piece[:-2] if piece.endswith("ab") and not more else None
+
+    def words(self, text: str) -> list[str] | None:
+        if "  " in text:  # runs of blanks are split by rules of their own
+            return None
+        words = text.split(" ")
+        words[0] = " " + words[0]
+        return words
+
+    def whole(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _parts(self, piece: str) -> tuple[str, ...]:
@@ -44,23 +88,21 @@ class Encoder:
         parts = (word, piece[len(word):]) if word != piece and word[-1:].isalpha() else (piece,)
         return tuple(p.strip(" ").lower() if p.isascii() else p for p in parts) if self.folds else parts
 
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
-        """The ids of each text, equal to encoding it in one go."""
-        known, cut = self.known, []
-        for text in texts:
-            if "  " in text:  # runs of spaces are split by rules of their own
-                cut.append(None)
-            else:
-                first, *rest = text.split(" ")
-                cut.append([first, *[" " + p for p in rest]])
-        if len(known) > REMEMBERED:
-            known.clear()
-        new = {p: self._parts(p) for p in set().union(*filter(None, cut)).difference(known)}
-        parts = list({p for some in new.values() for p in some}.difference(known))
-        known.update(zip(parts, self._encode(parts)))
-        known.update({p: b"".join([known[x] for x in some]) for p, some in new.items()})
-        return [b"".join([known[p] for p in pieces]) if pieces else self._encode([text])[0]
-                for text, pieces in zip(texts, cut)]
+    def learn(self, words: set[str]) -> None:
+        def turned(word: str) -> str:  # a word as it is known to a piece of text, and back
+            return word[1:] if word[:1] == " " else " " + word
+
+        known = self.known
+        parts = {w: [w] if w.isalpha() and not self.folds else [turned(p) for p in self._parts(turned(w))] for w in words}
+        new = list(set(chain.from_iterable(parts.values())).difference(known))
+        if self.blank is not None:  # plain words are one piece, so the merges alone give their ids
+            merge = self.tokenizer.model.tokenize
+            plain = [p for p in new if p.isascii() and p.isalpha()]
+            known.update({p: array("I", [t.id for t in merge(self.blank + (p.lower() if self.folds else p))]).tobytes()
+                          for p in plain})
+            new = [p for p in new if not (p.isascii() and p.isalpha())]
+        known.update(zip(new, self.whole([turned(p) for p in new])))
+        known.update({w: b"".join([known[p] for p in some]) for w, some in parts.items()})
 
 
 @lru_cache(maxsize=2)

@@ -13,16 +13,18 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.llm.blocks import BLOCK_CHARS, one_row, sums, text_blocks, with_answers
+from mercato.llm.blocks import BLOCK_CHARS, one_row, sums, text_blocks
 from mercato.llm.storage import stage
+from mercato.llm.tokens import REMEMBERED
 
 # How byte-level BPE splits a text.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -64,15 +66,62 @@ def splitter(path: str) -> Callable[[str], list[str]]:
     return split
 
 
-def piece_counts(pieces: DataFrame, tokenizer: str) -> DataFrame:
-    """``entry``, the distinct values of that column, with the number of its tokens as ``answer``."""
-    def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, _ = tokenizer_of(tokenizer)
-        for batch in batches:
-            found = known.encode_batch_fast(batch["entry"].tolist(), add_special_tokens=False)
-            yield batch.assign(answer=[len(e) for e in found])
+def squeezed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers compressed, like bytes side by side."""
+    return zstandard.compress(np.ascontiguousarray(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T).tobytes())
+
+
+def restored(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<i4").ravel()
+
 
-    return pieces.distinct().mapInPandas(count, "entry string, answer long")
+def block_frequencies(found: list[Counter[str]], shares: int) -> dict[str, object]:
+    """The piece frequencies of a block's texts, by numbers of its distinct pieces.
+
+    The pieces are dealt into ``shares`` by a hash, so that equal pieces of all
+    blocks can meet, and numbered share by share.
+    """
+    numbers: dict[str, int] = {}
+    entries = np.array([numbers.setdefault(piece, len(numbers)) for texts in found for piece in texts], np.int64)
+    sizes = np.array([len(texts) for texts in found], np.int64)
+    times = np.array([n for texts in found for n in texts.values()], np.int64)
+    share = np.array([crc32(piece.encode()) % shares for piece in numbers], np.int64)
+    order = np.argsort(share, kind="stable")
+    new_number = np.empty_like(order)
+    new_number[order] = np.arange(len(order))
+    entries = new_number[entries]
+    by_text = np.lexsort((entries, np.repeat(np.arange(len(found)), sizes)))  # small steps compress well
+    listed, cuts = list(numbers), np.searchsorted(share[order], np.arange(1, shares))
+    pieces = [json.dumps([listed[i] for i in part], ensure_ascii=False).encode() for part in np.split(order, cuts)]
+    return {"sizes": squeezed(sizes), "steps": squeezed(np.diff(entries[by_text], prepend=0)),
+            "times": squeezed(times[by_text]), "pieces": pa.array([zstandard.compress(p) for p in pieces], pa.binary())}
+
+
+def piece_counts(blocks: DataFrame, tokenizer: str) -> DataFrame:
+    """Per ``block`` the number of tokens of each of its pieces, share by share.
+
+    All blocks' pieces of a share meet in one task, which encodes each distinct
+    one once. A piece comes at most once from each block, however common.
+    """
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, known = tokenizer_of(tokenizer)[0].encode_batch_fast, {}
+        for batch in batches:
+            counts = []
+            for packed in batch.column("pieces"):
+                pieces = json.loads(zstandard.decompress(packed.as_py()))
+                if len(known) > REMEMBERED:
+                    known.clear()
+                new = [p for p in pieces if p not in known]
+                known.update(zip(new, map(len, encode(new, add_special_tokens=False))))
+                counts.append(squeezed(np.array([known[p] for p in pieces], np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("share"), pa.array(counts, pa.binary())],
+                                             ["block", "share", "counts"])
+
+    asked = blocks.select("block", F.posexplode("pieces").alias("share", "pieces")).repartition("share")
+    return (asked.mapInArrow(count, "block long, share int, counts binary").groupBy("block")
+            .agg(F.sort_array(F.collect_list(F.struct("share", "counts"))).alias("found"))
+            .select("block", F.col("found.counts").alias("counts")))
 
 
 def token_counts(documents: DataFrame, tokenizer: str, limit: int = 1024, key: str = "doc_id", text: str = "text",
@@ -87,35 +136,26 @@ def token_counts(documents: DataFrame, tokenizer: str, limit: int = 1024, key: s
     """
     tokenizer = os.fspath(tokenizer)
     kind = documents.schema[key].dataType.simpleString()
+    shares = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def frequencies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = splitter(tokenizer)
         for block, keys, texts in text_blocks(batches, block_chars):
-            numbers: dict[str, int] = {}
-            entries, times, sizes = [], [], []
-            for content in texts:
-                found = Counter(split(content))
-                entries += [numbers.setdefault(piece, len(numbers)) for piece in found]
-                times += found.values()
-                sizes.append(len(found))
-            yield one_row({
-                "block": block, "keys": keys, "n_bytes": np.array([len(t.encode()) for t in texts]),
-                "sizes": np.array(sizes, np.int32), "entries": np.array(entries, np.int32),
-                "times": np.array(times, np.int32), "pieces": pa.array(list(numbers), pa.string())})
+            yield one_row({"block": block, "keys": keys, "n_bytes": np.array([len(t.encode()) for t in texts]),
+                           **block_frequencies([Counter(split(t)) for t in texts], shares)})
 
     def total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                keys, n_bytes, sizes, entries, times, answers = (
-                    batch.column(name)[row].values for name in ("keys", "n_bytes", "sizes", "entries", "times", "answers"))
-                tokens = np.zeros(0, np.int64) if answers is None else answers.to_numpy()
-                n = sums(tokens[entries.to_numpy()] * times.to_numpy(), sizes.to_numpy())
-                yield pa.RecordBatch.from_arrays([keys, n_bytes, pa.array(n), pa.array(n > limit)],
+            for keys, n_bytes, *packed, counts in zip(*batch.columns):
+                sizes, steps, times = (restored(p.as_py()) for p in packed)
+                tokens = np.concatenate([restored(c) for c in counts.as_py()])
+                n = sums(tokens[np.cumsum(steps, dtype=np.int64)] * times.astype(np.int64), sizes)
+                yield pa.RecordBatch.from_arrays([keys.values, n_bytes.values, pa.array(n), pa.array(n > limit)],
                                                  [key, "n_bytes", "n_tokens", "over_limit"])
 
     blocks = stage(documents.select(key, text).mapInArrow(
-        frequencies, f"block long, keys array<{kind}>, n_bytes array<long>, sizes array<int>, entries array<int>, "
-                     "times array<int>, pieces array<string>"), "piece-frequencies")
-    counts = stage(piece_counts(blocks.select(F.explode("pieces").alias("entry")), tokenizer), "piece-counts")
-    return with_answers(blocks, "pieces", counts).mapInArrow(
-        total, f"`{key}` {kind}, n_bytes long, n_tokens long, over_limit boolean")
+        frequencies, f"block long, keys array<{kind}>, n_bytes array<long>, sizes binary, steps binary, times binary, "
+                     "pieces array<binary>"), "piece-frequencies")
+    return (blocks.join(piece_counts(blocks, tokenizer), "block")
+            .select("keys", "n_bytes", "sizes", "steps", "times", "counts")
+            .mapInArrow(total, f"`{key}` {kind}, n_bytes long, n_tokens long, over_limit boolean"))

@@ -24,11 +24,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.llm.blocks import BLOCK_CHARS, one_row, sums, text_blocks, with_answers
+from mercato.llm.blocks import one_row, sums, text_blocks, with_answers
 from mercato.llm.storage import stage
 from mercato.llm.tokens import ID, WordMemory, encoder
 
 NAMES = ("n_a", "n_b", "n_groups", "n_links")
+# Characters of text in a block: its tokens stay in memory in several columns.
+BLOCK_CHARS = 1_000_000
 BLANK = "▁"  # how sentence-piece files write a blank
 B_ID = (1 << 32) - 1  # a pair is the id of A, then that of B in the low 32 bits
 

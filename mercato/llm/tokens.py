@@ -18,7 +18,7 @@ import numpy as np
 
 ID = np.dtype("<u4")
 # Pieces remembered per Python worker; the memory starts afresh beyond it.
-REMEMBERED = 2_000_000
+REMEMBERED = 500_000
 
 
 class WordMemory:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from mercato.llm.blocks import one_row, sums, text_blocks, with_answers
 from mercato.llm.storage import stage
-from mercato.llm.tokens import ID, WordMemory, encoder
+from mercato.llm.tokens import BYTE_SIGNS, ID, WordMemory, encoder
 
 NAMES = ("n_a", "n_b", "n_groups", "n_links")
 # Characters of text in a block: its tokens stay in memory in several columns.
@@ -37,14 +37,8 @@ B_ID = (1 << 32) - 1  # a pair is the id of A, then that of B in the low 32 bits
 
 @lru_cache(maxsize=2)
 def byte_entries(path: str) -> pa.Array:
-    """The bytes of each id of a byte-level tokenizer file.
-
-    Such files write the visible characters of Latin-1 as themselves and the
-    other bytes, in order, as the characters from 256 on.
-    """
-    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in visible]
-    byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    """The bytes of each id of a byte-level tokenizer file."""
+    byte = {chr(sign): b for b, sign in BYTE_SIGNS.items()}
     words = encoder(path).tokenizer.get_vocab(with_added_tokens=True)
     entries = [b""] * (max(words.values()) + 1)
     for word, number in words.items():

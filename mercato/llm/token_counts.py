@@ -17,20 +17,13 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import regex
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.llm.blocks import BLOCK_CHARS, one_row, sums, text_blocks
 from mercato.llm.storage import stage
-from mercato.llm.tokens import REMEMBERED
-
-# How byte-level BPE splits a text.
-PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Characters outside these blocks may be letters in one version of Unicode only;
-# texts that hold any are split by the tokenizer itself.
-UNSETTLED = re.compile(r"[^\0-ɏͰ-ԧ‐-⁞₠-₿぀-ヿ一-龥가-힣]")
+from mercato.llm.tokens import PIECE, REMEMBERED, UNSETTLED
 
 
 @lru_cache(maxsize=2)

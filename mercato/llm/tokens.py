@@ -1,26 +1,47 @@
-"""Encoding texts with a given tokenizer, remembering pieces already seen.
+"""Encoding texts with a given tokenizer, remembering words already seen.
 
-Both kinds of tokenizer used here split a text before they look up merges,
-and always start a new piece at a space that follows a non-space. So a text
-can be cut there, and a piece that was encoded once never needs encoding
-again; natural text repeats most of its words.
+The tokenizers used here never merge across certain places of a text. So it
+can be cut there, and a word that was encoded once never needs encoding again;
+natural text repeats most of its words.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain, islice
 
 import numpy as np
+import regex
 
 ID = np.dtype("<u4")
 # Pieces remembered per Python worker; the memory starts afresh beyond it.
 REMEMBERED = 500_000
 
 
+# How byte-level BPE splits a text, with blanks and without.
+PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+# Characters outside these blocks may be letters in one version of Unicode only,
+# and outside Latin, lower case can depend on the letters around.
+UNSETTLED = re.compile(r"[^\0-ɏͰ-ԧ‐-⁞₠-₿぀-ヿ一-龥가-힣]")
+NOT_LATIN = re.compile(r"[^\0-įı-ɏ‐-⁞]")
+
+
+def byte_signs() -> dict[int, int]:
+    """How byte-level tokenizer files write bytes: visible characters of Latin-1
+    as themselves, all others, in order, as the characters from 256 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: b for b in visible} | {b: 256 + i for i, b in enumerate(hidden)}
+
+
+BYTE_SIGNS = byte_signs()
+
+
 class WordMemory:
     """Encodes texts word by word and remembers the ids of every word."""
 
@@ -50,10 +71,10 @@ class WordMemory:
 
 
 class Encoder(WordMemory):
-    """Texts to token ids by a tokenizer file.
+    """Texts to token ids by a byte-level tokenizer file.
 
-    A word is known by itself where a blank comes before it, and with a blank
-    where none does, as at the start of a text.
+    Such tokenizers first split a text into words, digits, marks and blanks.
+    Each distinct piece then only needs the file's merges, once.
     """
 
     def __init__(self, path: str):
@@ -63,47 +84,24 @@ class Encoder(WordMemory):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.merge = self.tokenizer.model.tokenize
         upper, lower = self.whole([" Ab", "ab"])
-        self.folds = upper == lower  # case and outer spaces make no difference
-        (piece, _), *more = self.tokenizer.pre_tokenizer.pre_tokenize_str(" ab")
-        # What the tokenizer makes of a blank before a word; None if that isn't one piece.
-        self.blank = piece[:-2] if piece.endswith("ab") and not more else None
+        self.folds = upper == lower  # case and blanks make no difference
 
     def words(self, text: str) -> list[str] | None:
-        if "  " in text:  # runs of blanks are split by rules of their own
-            return None
-        words = text.split(" ")
-        words[0] = " " + words[0]
-        return words
+        if self.folds:
+            return None if NOT_LATIN.search(text) else WORD.findall(text.lower())
+        return PIECE.findall(text) if text.isascii() or not UNSETTLED.search(text) else None
+
+    def learn(self, words: set[str]) -> None:
+        merge = self.merge
+        for word in words:
+            signs = word.encode().decode("latin-1").translate(BYTE_SIGNS)
+            self.known[word] = array("I", [t.id for t in merge(signs)]).tobytes()
 
     def whole(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _parts(self, piece: str) -> tuple[str, ...]:
-        """A piece cut before a line break and before closing marks, where tokens end anyway."""
-        line = piece.find("\n")
-        if line > 0 and not piece[line - 1].isspace():
-            return *self._parts(piece[:line]), *self._parts(piece[line:])
-        word = piece.rstrip(".,")
-        parts = (word, piece[len(word):]) if word != piece and word[-1:].isalpha() else (piece,)
-        return tuple(p.strip(" ").lower() if p.isascii() else p for p in parts) if self.folds else parts
-
-    def learn(self, words: set[str]) -> None:
-        def turned(word: str) -> str:  # a word as it is known to a piece of text, and back
-            return word[1:] if word[:1] == " " else " " + word
-
-        known = self.known
-        parts = {w: [w] if w.isalpha() and not self.folds else [turned(p) for p in self._parts(turned(w))] for w in words}
-        new = list(set(chain.from_iterable(parts.values())).difference(known))
-        if self.blank is not None:  # plain words are one piece, so the merges alone give their ids
-            merge = self.tokenizer.model.tokenize
-            plain = [p for p in new if p.isascii() and p.isalpha()]
-            known.update({p: array("I", [t.id for t in merge(self.blank + (p.lower() if self.folds else p))]).tobytes()
-                          for p in plain})
-            new = [p for p in new if not (p.isascii() and p.isalpha())]
-        known.update(zip(new, self.whole([turned(p) for p in new])))
-        known.update({w: b"".join([known[p] for p in some]) for w, some in parts.items()})
-
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> Encoder:

@@ -278,3 +278,11 @@ def decimal_limit(type_name: str) -> tuple[int, int] | None:
         return None
     p, s = type_name[len("decimal("):-1].split(",")
     return int(p), int(s)
+
+
+def widest_type(type_name: str) -> str:
+    """The widest type that rounds numbers as ``type_name`` does; other types stay."""
+    if type_name in INTEGER_LIMITS:
+        return "bigint"
+    limit = decimal_limit(type_name)
+    return f"decimal(38,{limit[1]})" if limit else type_name

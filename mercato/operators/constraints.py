@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.contracts import INTEGER_LIMITS, WarehouseTable, decimal_limit
+from mercato.contracts import INTEGER_LIMITS, WarehouseTable, decimal_limit, widest_type
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -123,11 +123,10 @@ def row_violations(wide: DataFrame, table: WarehouseTable) -> DataFrame:
     """All row-level constraint counts of one table in a single pass.
 
     (kind, table_name, columns, violating_rows) for NOT NULL and type limits
-    on the computed values and rules on the values as stored (each rule
-    evaluated on the conformed value; one that does not fit passes here and
-    is reported as a type violation).
+    on the computed values, and rules on values rounded as they are stored,
+    whether or not these fit their type.
     """
-    stored = {c.name: F.col(c.name).try_cast(c.type) for c in table.columns}
+    stored = {c.name: F.col(c.name).try_cast(widest_type(c.type)) for c in table.columns}
     checks = []
     for c in table.columns:
         col = F.col(c.name)

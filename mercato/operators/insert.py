@@ -8,11 +8,55 @@ This equals ``INSERT ... ON CONFLICT DO NOTHING`` without naming a key.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mercato.operators.joins import guard_unique
+from mercato.session import work_dir
+
+
+def _join_keys(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Join on ``key``, NULL matching NULL, and drop the right side's key columns."""
+    other = right.withColumnsRenamed({c: f"__other_{c}" for c in key})
+    same = reduce(lambda a, b: a & b, [left[c].eqNullSafe(other[f"__other_{c}"]) for c in key])
+    return left.join(other, same, how).drop(*[f"__other_{c}" for c in key])
+
+
+def _without(rows: DataFrame, taken: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
+    """``rows`` that share no key with ``taken``."""
+    for key in keys:
+        rows = _join_keys(rows, taken.select(*key).distinct(), key, "left_anti")
+    return rows
+
+
+def _settle_crossing_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
+    """The rows that a row-by-row insert in the order of ``__rank`` would keep.
+
+    In each turn a row wins if it is the first open one on all of its keys.
+    Winners are kept, whatever shares a key with them leaves, and the rest is
+    open again. It takes as many turns as the longest chain of rows that wait
+    for each other, usually two or three. Only keys and ranks take part.
+    """
+    spark, folder = rows.sparkSession, work_dir(rows.sparkSession, "crossing-keys")
+    names = list(dict.fromkeys(c for key in keys for c in key))
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    entries = written(rows, "rows")
+    left, turn, won = entries.select(*names, "__rank"), 0, []
+    while not won or left.limit(1).count():
+        ranked = left
+        for i, key in enumerate(keys):
+            ranked = _join_keys(ranked, left.groupBy(*key).agg(F.min("__rank").alias(f"__first_{i}")), key, "inner")
+        first = reduce(lambda a, b: a & b, [F.col("__rank") == F.col(f"__first_{i}") for i in range(len(keys))])
+        won.append(written(ranked.where(first).select(*left.columns), f"winners-{turn}"))
+        left = written(_without(left, won[-1], keys), f"left-{turn}")
+        turn += 1
+    winners = reduce(DataFrame.unionByName, won)
+    return entries.join(winners.select(F.col("__rank").alias("__won")), F.col("__rank") == F.col("__won"), "left_semi")
 
 
 def rows_to_insert(stored: DataFrame | None, batch: DataFrame,
@@ -20,24 +64,27 @@ def rows_to_insert(stored: DataFrame | None, batch: DataFrame,
     """The batch rows that an insert-if-absent would append, in any order.
 
     ``order`` lists the values that rank batch rows, ascending with NULL
-    first (earlier rows win); include enough columns to make it total.
-    Rows colliding with a stored row on any key are dropped by anti-joins;
-    then the first row per primary key (``unique_keys[0]``) wins, picked by
-    an aggregation (``min_by``), so many copies of one key are combined on
-    the map side instead of being sorted in one task. With several keys the
-    result is exact as long as the surviving rows are unique on the other
-    keys too, which holds whenever the keys pair one to one within the
-    batch; otherwise the job fails instead of guessing.
+    first (earlier rows win); include enough columns to make it total. Two
+    NULL keys are equal. Rows colliding with a stored row on any key leave
+    first. The first row per primary key (``unique_keys[0]``) is picked by an
+    aggregation, so many copies of one key are combined on the map side. If
+    these rows are unique on the other keys too, as surrogate and natural
+    keys are, they are the result. Otherwise keys cross, and the rows settle
+    it in turns.
     """
     keys = [list(k) for k in unique_keys]
-    todo = batch
-    if stored is not None:
-        for k in keys:
-            todo = todo.join(stored.select(*k).where(
-                " AND ".join(f"`{c}` IS NOT NULL" for c in k)).distinct(), on=k, how="left_anti")
+    todo = batch if stored is None else _without(batch, stored, keys)
+    columns = [F.col(f"`{c}`") for c in batch.columns]
     rank = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
-    row = F.struct(*[F.col(f"`{c}`") for c in batch.columns])
-    first = todo.groupBy(*keys[0]).agg(F.min_by(row, rank).alias("__row")).select("__row.*")
-    for k in keys[1:]:
-        first = guard_unique(first, k, "insert batch")
-    return first.select(*[F.col(f"`{c}`") for c in batch.columns])
+
+    def first_per(key: Sequence[str]) -> DataFrame:
+        best = todo.groupBy(*key).agg(F.min_by(F.struct(*columns, rank.alias("__rank")), rank).alias("__row"))
+        return best.select("__row.*")
+
+    first = first_per(keys[0])
+    if any(first.groupBy(*key).count().where("count > 1").limit(1).count() for key in keys[1:]):
+        # Rows that agree on all keys stand or fall with the first of them.
+        names = list(dict.fromkeys(c for key in keys for c in key))
+        ranked = first_per(names).withColumn("__rank", F.struct("__rank", *names))
+        first = _settle_crossing_keys(ranked, keys)
+    return first.select(*columns)

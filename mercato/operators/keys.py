@@ -1,73 +1,52 @@
-"""Dense surrogate keys: the 1-based dense rank of a natural id, at scale.
+"""Dense surrogate keys: the 1-based dense rank of a natural id, at any size.
 
-A global ``dense_rank`` window runs in a single task. Instead the distinct
-ids are cut into ranges at sampled cut points (fixed as literals, so every
-job sees the same ranges), numbered within each range by a window
-partitioned by range, and shifted by the number of ids in earlier ranges.
-Only the per-range counts and a bounded sample reach the Spark driver.
+The distinct ids are sorted into ranges, one per task, and numbered within
+their range. A small table of ids per range tells how many come before each
+range. The plan is the same for a hundred ids and for billions.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Up to this many distinct ids are ranked by one window task.
-SINGLE_TASK_IDS = 1_000_000
-SAMPLES_PER_RANGE = 64
-
+from mercato.session import work_dir
 
-def _range_of(c: Column, cuts: list, lo: int, hi: int) -> Column:
-    """Index b in [lo, hi] with cuts[b-1] <= c < cuts[b], by binary search."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(c < F.lit(cuts[mid]), _range_of(c, cuts, lo, mid)).otherwise(
-        _range_of(c, cuts, mid + 1, hi))
+# Ids are numbered as partition << 33 | place in the partition.
+PLACE_BITS = 33
 
 
-def dense_keys(ids: DataFrame, id_col: str, key_col: str, offset: int = 0,
-               ids_per_task: int = SINGLE_TASK_IDS, seed: int = 7) -> DataFrame:
-    """(id, key) for every distinct non-NULL id: ``offset`` + its dense rank."""
-    distinct = ids.select(F.col(id_col).alias("__id")).where(F.col("__id").isNotNull()).distinct()
-    upper = ids.where(F.col(id_col).isNotNull()).count()  # bound on distinct ids
-    if upper <= ids_per_task:
-        ranked = distinct.withColumn("__rank", F.row_number().over(Window.orderBy("__id")))
-        return ranked.select(F.col("__id").alias(id_col),
-                             (F.col("__rank") + F.lit(offset)).cast("int").alias(key_col))
-    ranges = math.ceil(upper / ids_per_task)
-    fraction = min(1.0, ranges * SAMPLES_PER_RANGE / upper)
-    sample = sorted(r[0] for r in distinct.sample(fraction=fraction, seed=seed).collect())
-    cuts = sorted(set(sample[i * len(sample) // ranges] for i in range(1, ranges))) if sample else []
-    bucketed = distinct.withColumn("__range", _range_of(F.col("__id"), cuts, 0, len(cuts)))
-    counts = {r["__range"]: r["count"] for r in bucketed.groupBy("__range").count().collect()}
-    start, base = {}, 0
-    for b in range(len(cuts) + 1):
-        start[b] = base
-        base += counts.get(b, 0)
-    starts = F.create_map(*[x for b, s in start.items() for x in (F.lit(b), F.lit(s))])
-    ranked = bucketed.withColumn(
-        "__rank", F.row_number().over(Window.partitionBy("__range").orderBy("__id")))
-    return ranked.select(
-        F.col("__id").alias(id_col),
-        (F.col("__rank") + starts[F.col("__range")] + F.lit(offset)).cast("int").alias(key_col))
+def dense_keys(ids: DataFrame, id_col: str, key_col: str, offset: int = 0) -> DataFrame:
+    """(id, key) for every distinct non-NULL id: ``offset`` + its dense rank.
 
-
-def with_dense_key(df: DataFrame, id_col: str, key_col: str, offset: int = 0,
-                   ids_per_task: int = SINGLE_TASK_IDS) -> DataFrame:
+    The numbered ids are written once: ranges are drawn from a sample, so a
+    second computation could draw them elsewhere.
+    """
+    spark, path = ids.sparkSession, work_dir(ids.sparkSession, "numbered-ids")
+    distinct = ids.select(F.col(id_col).alias("id")).where(F.col("id").isNotNull()).distinct()
+    (distinct.repartitionByRange("id").sortWithinPartitions("id")
+     .select("id", F.monotonically_increasing_id().alias("place")).write.parquet(path))
+    placed = spark.read.schema(f"id {distinct.dtypes[0][1]}, place long").parquet(path).select(
+        "id", F.shiftright("place", PLACE_BITS).alias("range"),
+        F.col("place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).alias("place"))
+    # One row per range, however many ids there are.
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("range").agg(F.count(F.lit(1)).alias("n")).select(
+        "range", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    return placed.join(F.broadcast(starts), "range").select(
+        F.col("id").alias(id_col), (F.col("before") + F.col("place") + F.lit(1 + offset)).cast("int").alias(key_col))
+
+
+def with_dense_key(df: DataFrame, id_col: str, key_col: str, offset: int = 0) -> DataFrame:
     """Add ``key_col``: 1-based dense rank of ``id_col`` in binary text order.
 
     Equal ids share a key, repeats are kept and a NULL id gets key 0.
     """
-    keys = dense_keys(df, id_col, key_col, offset, ids_per_task)
-    out = df.join(keys, on=id_col, how="left")
+    out = df.join(dense_keys(df, id_col, key_col, offset), on=id_col, how="left")
     return out.withColumn(key_col, F.coalesce(F.col(key_col), F.lit(0)).cast("int"))
 
 
-def extend_dense_keys(stored: DataFrame, batch: DataFrame, id_col: str, key_col: str,
-                      ids_per_task: int = SINGLE_TASK_IDS) -> DataFrame:
+def extend_dense_keys(stored: DataFrame, batch: DataFrame, id_col: str, key_col: str) -> DataFrame:
     """Keys for a later load: stored ids keep their key; new ids are numbered
     after the stored maximum, in id order among new ids only.
 
@@ -76,5 +55,4 @@ def extend_dense_keys(stored: DataFrame, batch: DataFrame, id_col: str, key_col:
     top = stored.agg(F.max(key_col)).first()[0] or 0
     old = stored.select(id_col, key_col).where(F.col(id_col).isNotNull()).dropDuplicates([id_col])
     new_ids = batch.select(id_col).where(F.col(id_col).isNotNull()).join(old, id_col, "left_anti")
-    return old.unionByName(dense_keys(new_ids, id_col, key_col, offset=top,
-                                      ids_per_task=ids_per_task))
+    return old.unionByName(dense_keys(new_ids, id_col, key_col, offset=top))

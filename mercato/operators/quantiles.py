@@ -1,116 +1,105 @@
 """Exact and approximate quantiles with linear interpolation.
 
 Exact quantiles interpolate between the sorted values at position
-p * (n - 1), counted from 0. Spark's exact ``percentile`` merges every
-distinct value of a group in one task, so it is used only below a checked
-size. Above it, approximate quantiles bracket each needed rank, one pass
-counts the values below each bracket, and only the distinct values inside
-the narrow bracket are ranked exactly.
+p * (n - 1), counted from 0. Each of these values is found by repeated
+histograms: the range that must hold it is cut into bins, the bin with its
+rank becomes the next range, until a single value is left. One pass serves
+all columns and ranks, and nothing is ever sorted.
 """
 
 from __future__ import annotations
 
 import math
+import sys
+from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Values merged by one task in the exact fast path.
-EXACT_IN_ONE_TASK = 2_000_000
-# Target number of values inside a bracket in the distributed path.
-BRACKET_ROWS = 200_000
+BINS = 4096
 APPROX_ACCURACY = 10_000
 
 
-def _values(df: DataFrame, column: str) -> DataFrame:
-    v = F.col(column).cast("double")
-    return df.select(v.alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
-
-
-def _value_at_rank(vals: DataFrame, r: int, n: int, lo: float | None, hi: float | None) -> float:
-    """The r-th smallest value (0-based), searched between lo and hi."""
-    while True:
-        band = vals
-        below = F.lit(False)
-        if lo is not None:
-            band = band.where(F.col("v") >= lo)
-            below = F.col("v") < lo
-        if hi is not None:
-            band = band.where(F.col("v") <= hi)
-        stats = vals.agg(F.count_if(below).alias("below"),
-                         F.count_if(F.lit(True) if hi is None else F.col("v") <= hi).alias("upto")).first()
-        if stats["below"] <= r < stats["upto"]:
-            break
-        lo, hi = None, None  # bracket missed (should not happen): search everything
-    k = r - stats["below"]
-    ranked = (band.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-              .withColumn("cum", F.sum("c").over(Window.orderBy("v").rowsBetween(
-                  Window.unboundedPreceding, Window.currentRow))))
-    return float(ranked.where(F.col("cum") > k).agg(F.min("v")).first()[0])
-
-
-def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float],
-                    exact_in_one_task: int = EXACT_IN_ONE_TASK,
-                    bracket_rows: int = BRACKET_ROWS) -> tuple[list[float | None], int]:
-    """Exact linear-interpolation quantiles of ``column`` and the value count n.
-
-    NULL and NaN are ignored; with no values every quantile is None.
-    """
-    vals = _values(df, column)
-    n = vals.count()
-    if n == 0:
-        return [None] * len(probs), 0
-    if n <= exact_in_one_task:
-        got = vals.agg(F.percentile("v", list(probs))).first()[0]
-        return [float(x) for x in got], n
-    accuracy = max(APPROX_ACCURACY, math.ceil(4 * n / bracket_rows))
-    ranks = sorted({r for p in probs for r in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))})
-    slack = 2.0 * n / accuracy
-    qs = []
-    for r in ranks:
-        qs += [max(0.0, (r - slack) / n), min(1.0, (r + slack) / n)]
-    bounds = vals.agg(F.percentile_approx("v", qs, accuracy)).first()[0]
-    at = {r: _value_at_rank(vals, r, n, bounds[2 * i], bounds[2 * i + 1]) for i, r in enumerate(ranks)}
-    out = []
-    for p in probs:
-        pos = p * (n - 1)
-        lo_r, hi_r = math.floor(pos), math.ceil(pos)
-        out.append(at[lo_r] + (pos - lo_r) * (at[hi_r] - at[lo_r]))
-    return out, n
-
-
-def exact_quantiles_by_column(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                              exact_in_one_task: int = EXACT_IN_ONE_TASK,
-                              bracket_rows: int = BRACKET_ROWS) -> dict[str, tuple[list[float | None], int]]:
-    """``exact_quantiles`` for several columns, sharing jobs where it can.
-
-    One pass counts the values of every column; the columns small enough
-    for one task then get all their quantiles from a second, shared pass.
-    Larger columns fall back to the bracketed search one by one.
+@dataclass(frozen=True)
+class Range:
+    """Values of a column between two bounds, and how many lie below."""
+
+    column: int
+    low: float
+    high: float
+    below: int
+
+
+def _number(column: str) -> Column:
+    """The column as a double, NaN as NULL."""
+    value = F.col(column).cast("double")
+    return F.when(~F.isnan(value), value)
+
+
+def _bin_of(value: Column, r: Range) -> Column:
+    """A bin from 0 to BINS, never falling with the value; infinite values lie beyond both ends."""
+    low, high = max(r.low, -sys.float_info.max), min(r.high, sys.float_info.max)
+    scale = 1.0 if math.isfinite(high - low) else 0.25
+    width = (high * scale - low * scale) / BINS or 5e-324  # the smallest double, where nothing fits between
+    steps = (value * scale - F.lit(low * scale)) / F.lit(width)
+    return F.floor(F.least(F.greatest(steps, F.lit(-1.0)), F.lit(BINS + 1.0)))
+
+
+def exact_quantiles_by_column(df: DataFrame, columns: Sequence[str],
+                              probs: Sequence[float]) -> dict[str, tuple[list[float | None], int]]:
+    """Exact linear-interpolation quantiles and the number of values, per column.
+
+    NULL and NaN are ignored; a column without values has None as quantiles.
     """
-    def vals(c: str) -> F.Column:
-        v = F.col(c).cast("double")
-        return F.when(~F.isnan(v), v)
-
-    counts = df.agg(*[F.count(vals(c)).alias(f"n_{i}") for i, c in enumerate(columns)]).first()
-    n = {c: int(counts[f"n_{i}"]) for i, c in enumerate(columns)}
-    small = [c for c in columns if 0 < n[c] <= exact_in_one_task]
-    out: dict[str, tuple[list[float | None], int]] = {c: ([None] * len(probs), 0) for c in columns if n[c] == 0}
-    if small:
-        row = df.agg(*[F.percentile(vals(c), list(probs)).alias(f"q_{i}") for i, c in enumerate(small)]).first()
-        out.update({c: ([float(x) for x in row[f"q_{i}"]], n[c]) for i, c in enumerate(small)})
-    for c in columns:
-        if c not in out:
-            out[c] = exact_quantiles(df, c, probs, exact_in_one_task, bracket_rows)
+    values = df.select(*[_number(c).alias(f"v{i}") for i, c in enumerate(columns)])
+    ends = values.agg(*[f(f"v{i}").alias(f"{name}{i}") for i in range(len(columns))
+                        for name, f in (("n", F.count), ("low", F.min), ("high", F.max))]).first()
+    n = [int(ends[f"n{i}"]) for i in range(len(columns))]
+    # For every rank that is asked for, the range that holds its value.
+    asked = {(i, rank): Range(i, ends[f"low{i}"], ends[f"high{i}"], 0) for i in range(len(columns)) if n[i]
+             for p in probs for rank in (math.floor(p * (n[i] - 1)), math.ceil(p * (n[i] - 1)))}
+    while open_ranges := sorted({r for r in asked.values() if r.low < r.high}, key=lambda r: (r.column, r.low)):
+        inside = [F.when(F.col(f"v{r.column}").between(r.low, r.high), F.struct(
+            F.lit(at).alias("at"), _bin_of(F.col(f"v{r.column}"), r).alias("bin"), F.col(f"v{r.column}").alias("v")))
+            for at, r in enumerate(open_ranges)]
+        # A row per range and bin comes back.
+        found = (values.select(F.explode(F.filter(F.array(*inside), lambda x: x.isNotNull())).alias("x"))
+                 .groupBy("x.at", "x.bin").agg(F.count(F.lit(1)).alias("n"), F.min("x.v").alias("low"),
+                                               F.max("x.v").alias("high")).collect())
+        bins = defaultdict(list)
+        for row in sorted(found, key=lambda row: (row["at"], row["low"])):
+            r = open_ranges[row["at"]]
+            below = bins[r][-1][1] if bins[r] else r.below
+            bins[r].append((Range(r.column, row["low"], row["high"], below), below + row["n"]))
+        for (column, rank), r in asked.items():
+            if r in bins:
+                part, end = next(b for b in bins[r] if rank < b[1])
+                # The first and the last value of a bin are known already.
+                one = part.low if rank == part.below else part.high if rank == end - 1 else None
+                asked[column, rank] = part if one is None else Range(column, one, one, rank)
+    out = {}
+    for i, c in enumerate(columns):
+        quantiles: list[float | None] = []
+        for p in probs:
+            at = p * (n[i] - 1)
+            low, high = ((asked[i, rank].low for rank in (math.floor(at), math.ceil(at))) if n[i] else (None, None))
+            quantiles.append(low if low == high else low + (at - math.floor(at)) * (high - low))
+        out[c] = quantiles, n[i]
     return out
 
 
+def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> tuple[list[float | None], int]:
+    """``exact_quantiles_by_column`` for one column."""
+    return exact_quantiles_by_column(df, [column], probs)[column]
+
+
 def approx_quantiles(df: DataFrame, column: str, probs: Sequence[float],
                      accuracy: int = APPROX_ACCURACY) -> tuple[list[float | None], int]:
     """Quantiles whose rank is within n / ``accuracy`` of the exact position."""
-    vals = _values(df, column)
-    row = vals.agg(F.count("v").alias("n"), F.percentile_approx("v", list(probs), accuracy).alias("q")).first()
+    row = df.select(_number(column).alias("v")).agg(
+        F.count("v").alias("n"), F.percentile_approx("v", list(probs), accuracy).alias("q")).first()
     if row["n"] == 0:
         return [None] * len(probs), 0
     return [float(x) for x in row["q"]], int(row["n"])

@@ -258,14 +258,11 @@ def seller_delivery_performance(items: DataFrame, oa: DataFrame) -> DataFrame:
 
     Measures are line-weighted: an order with three lines of the seller
     counts three times. A line is delivered when its order has both spans.
-    The line-to-order join spreads hot orders over several tasks; the
-    per-seller aggregation combines a hot seller's lines map-side.
+    The per-seller aggregation combines a hot seller's lines map-side.
     """
     lines = items.where(F.col("seller_id").isNotNull()).select("seller_id", "order_id", "freight_value")
     orders = oa.select("order_id", "delivery_days", "estimated_days", "is_late")
-    per_order = items.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.count(F.lit(1)).alias("rows"))
-    j = join_salting_hot_keys(lines, guard_unique(orders, ["order_id"], "shop_orders"), "order_id", "left",
-                              key_rows=per_order)
+    j = join_null_safe(lines, guard_unique(orders, ["order_id"], "shop_orders"), "order_id")
     delivered = F.col("delivery_days").isNotNull() & F.col("estimated_days").isNotNull()
     return j.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("item_lines"),

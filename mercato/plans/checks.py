@@ -1,9 +1,9 @@
 """Constraint reports over the five star tables, before a load.
 
-``wide`` tables hold computed values, ``tables`` the values conformed to
-stored types (see ``plans.model.StarSchema``). NOT NULL and type limits
-are checked on the computed values; rules, keys and references on the
-stored ones, which is what a database would check at insert.
+All reports take the tables with their computed values (``wide``, see
+``plans.model.StarSchema``). NOT NULL and type limits are checked on these;
+rules, keys and references on values rounded as they would be stored. A value
+too large for its stored type is reported, never a reason to fail.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from mercato.contracts import FACT_SALES, STAR_TABLES
 from mercato.operators import constraints as C
 from mercato.operators.joins import orphan_rows
+from mercato.plans.model import conform_loosely
 
 
 class GrainError(ValueError):
@@ -26,14 +27,19 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
+def _rounded(wide: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {t: conform_loosely(wide[t], STAR_TABLES[t]) for t in STAR_TABLES}
+
+
 def check_not_null(wide: dict[str, DataFrame]) -> DataFrame:
     """NULLs (NaN included) in every required column."""
     out = _union([C.null_counts(wide[t], STAR_TABLES[t]) for t in STAR_TABLES])
     return out.withColumn("passed", F.col("null_rows") == 0)
 
 
-def check_rules(tables: dict[str, DataFrame]) -> DataFrame:
+def check_rules(wide: dict[str, DataFrame]) -> DataFrame:
     """Rows breaking a domain, range or sign rule; a NULL value passes."""
+    tables = _rounded(wide)
     parts = [p for t in STAR_TABLES if (p := C.rule_violations(tables[t], STAR_TABLES[t])) is not None]
     return _union(parts).withColumn("passed", F.col("violations") == 0)
 
@@ -44,13 +50,15 @@ def check_types(wide: dict[str, DataFrame]) -> DataFrame:
     return out.withColumn("passed", F.col("violations") == 0)
 
 
-def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
+def check_unique(wide: dict[str, DataFrame]) -> DataFrame:
     """Repeated values of each primary or unique key (skipped at load, not rejected)."""
+    tables = _rounded(wide)
     return _union([C.key_duplicates(tables[t], STAR_TABLES[t]) for t in STAR_TABLES])
 
 
-def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
+def check_foreign_keys(wide: dict[str, DataFrame]) -> DataFrame:
     """Fact references without a dimension row."""
+    tables = _rounded(wide)
     out = C.foreign_key_orphans(tables["fact_sales"], FACT_SALES, tables)
     return out.withColumn("passed", F.col("orphan_rows") == 0)
 
@@ -61,7 +69,7 @@ def orphan_fact_rows(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
         "order_id", "order_item_id", "product_id")
 
 
-def load_violation_summary(wide: dict[str, DataFrame], tables: dict[str, DataFrame]) -> DataFrame:
+def load_violation_summary(wide: dict[str, DataFrame]) -> DataFrame:
     """Every constraint the star tables break, with a nonzero count.
 
     A load is rejected exactly when a row of a kind other than ``unique``
@@ -70,10 +78,10 @@ def load_violation_summary(wide: dict[str, DataFrame], tables: dict[str, DataFra
     """
     rows = _union([C.row_violations(wide[t], STAR_TABLES[t]) for t in STAR_TABLES]).select(
         F.col("kind").alias("check_kind"), "table_name", "columns", "violating_rows")
-    unique = check_unique(tables).select(F.lit("unique").alias("check_kind"), "table_name",
+    unique = check_unique(wide).select(F.lit("unique").alias("check_kind"), "table_name",
                                          F.col("key_columns").alias("columns"),
                                          F.col("duplicate_rows").alias("violating_rows"))
-    refs = check_foreign_keys(tables).select(F.lit("foreign_key").alias("check_kind"),
+    refs = check_foreign_keys(wide).select(F.lit("foreign_key").alias("check_kind"),
                                              F.lit("fact_sales").alias("table_name"),
                                              F.col("fk_column").alias("columns"),
                                              F.col("orphan_rows").alias("violating_rows"))

@@ -10,6 +10,7 @@ back or report.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,10 @@ from pyspark.sql import functions as F
 from mercato.contracts import ALL_SOURCES, DIM_DATE, MODEL_SOURCES, STAR_TABLES
 from mercato.plans import analysis as A
 from mercato.plans import checks as K
+from mercato.plans import layout as L
 from mercato.plans import model as M
 from mercato.plans import quality as Q
+from mercato.plans import rollup as R
 from mercato.plans import warehouse as W
 from mercato.operators.insert import rows_to_insert
 from mercato.operators.profile import profile_tables
@@ -46,6 +49,13 @@ def _star(spark: SparkSession, source_dir: str) -> M.StarSchema:
     return M.build_star_schema(_src(spark, source_dir, *MODEL_SOURCES))
 
 
+def _staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as written once to shared storage, for several readers."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # ------------------------------------------------------------------ sources
 
 
@@ -115,7 +125,7 @@ def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_rules(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.check_rules(_star(spark, source_dir).tables)
+    return K.check_rules(_star(spark, source_dir).wide)
 
 
 def check_types(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -123,11 +133,11 @@ def check_types(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.check_unique(_star(spark, source_dir).tables)
+    return K.check_unique(_star(spark, source_dir).wide)
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return K.check_foreign_keys(_star(spark, source_dir).tables)
+    return K.check_foreign_keys(_star(spark, source_dir).wide)
 
 
 def orphan_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -139,7 +149,7 @@ def orphan_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_violation_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """All five constraint reports over one staged copy of the star schema."""
     staged = W.stage_star(_star(spark, source_dir), work_dir(spark, "violations") + "/stage")
-    return K.load_violation_summary(staged.wide, staged.tables)
+    return K.load_violation_summary(staged.wide)
 
 
 # ------------------------------------------------------------------ analysis
@@ -349,7 +359,18 @@ def staged_table_reload(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_layout(spark: SparkSession, source_dir: str) -> DataFrame:
-    return W.write_fact_layout(fact_sales(spark, source_dir), work_dir(spark, "layout") + "/fact_sales")
+    """Write the sales fact for lookups and list its months."""
+    fact = _staged(fact_sales(spark, source_dir), "unclustered-fact")
+    return L.write_fact_layout(fact, work_dir(spark, "layout") + "/fact_sales")
+
+
+def sales_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per year, quarter and month from stored monthly parts."""
+    s = _src(spark, source_dir, *MODEL_SOURCES)
+    lines = _staged(R.sold_lines(*[M.build_conformed(t, s) for t in ("fact_sales", "dim_date", "dim_product")],
+                                 s["customers"]), "sold-lines")
+    numbers = run_concurrently({c: (lambda c=c: R.numbered(lines, c)) for c in ("order_id", "buyer")})
+    return R.sales_rollup(_staged(R.monthly_parts(lines, numbers["order_id"], numbers["buyer"]), "monthly-parts"))
 
 
 def insert_if_absent(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -362,11 +383,27 @@ def insert_if_absent(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def append_if_absent(spark: SparkSession, path: str, batch: DataFrame, unique_keys: list[list[str]]) -> int:
+def one_to_one_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store reviews so that each order has one review and each review one order.
+
+    Earlier reviews win; a review whose id or order is taken is skipped and
+    leaves its other key free. Returns the stored reviews.
+    """
+    reviews = read_source(spark, source_dir, "order_reviews")
+    path = work_dir(spark, "reviews") + "/one_to_one"
+    spark.createDataFrame([], reviews.schema).write.parquet(path)
+    append_if_absent(spark, path, reviews, [["review_id"], ["order_id"]],
+                     ["review_creation_date", "review_id", "order_id"])
+    return spark.read.schema(reviews.schema).parquet(path)
+
+
+def append_if_absent(spark: SparkSession, path: str, batch: DataFrame, unique_keys: list[list[str]],
+                     first_by: Sequence[str] = ()) -> int:
     """Append to the Parquet table at ``path`` the batch rows whose keys are
-    absent; returns the number of rows inserted."""
+    absent; returns the number of rows inserted. Rows come in the order of the
+    columns ``first_by``, then of all others."""
     stored = spark.read.parquet(path)
-    order = [F.col(f"`{c}`") for c in batch.columns]
+    order = [F.col(f"`{c}`") for c in dict.fromkeys([*first_by, *batch.columns])]
     obs = Observation(f"append_{uuid.uuid4().hex[:6]}")
     (rows_to_insert(stored, batch, unique_keys, order).observe(obs, F.count(F.lit(1)).alias("rows"))
      .write.mode("append").parquet(path))

@@ -7,8 +7,6 @@ went on since the last load are brought up to date by a refresh of the fact.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +15,9 @@ from mercato.contracts import FACT_SALES, STAR_TABLES
 from mercato.operators.insert import rows_to_insert
 from mercato.operators.keys import extend_dense_keys
 from mercato.plans.model import StarSchema, conform
-from mercato.plans.warehouse import Warehouse, create_warehouse_model, read_back_csv, stage_star, warehouse_load
+from mercato.plans.warehouse import (
+    Warehouse, create_warehouse_model, read_back_csv, stage_star, store_rows, warehouse_load,
+)
 from mercato.session import work_dir
 from mercato.sources import SourceError
 
@@ -88,9 +88,8 @@ def refresh_fact(spark: SparkSession, wh: Warehouse, fact: DataFrame) -> DataFra
 
     New lines are inserted, stored lines that differ in any column (two NULLs
     are equal) are replaced and all others stay; copies of a line count once.
-    The new table is written to a folder of its own, and one change of the
-    table's location publishes it, so a stop leaves the old fact or the new
-    one. The old folder is kept for readers that are still at work. Returns
+    The refreshed fact is published as the warehouse's next version, so a stop
+    leaves the old fact or the new one, and the old one stays readable. Returns
     every line stored afterwards with ``change``: inserted, updated, unchanged.
     """
     columns, line = FACT_SALES.column_names, ["order_id", "order_item_id"]
@@ -106,8 +105,5 @@ def refresh_fact(spark: SparkSession, wh: Warehouse, fact: DataFrame) -> DataFra
      .write.parquet(compared))
     changes = spark.read.parquet(compared)
     if changes.where("change != 'unchanged'").limit(1).count():
-        version = f"{wh.location}/fact_sales-{uuid.uuid4().hex[:12]}"
-        changes.select(*columns).write.parquet(version)
-        spark.sql(f"ALTER TABLE {wh.table('fact_sales')} SET LOCATION '{version}'")
-        spark.catalog.refreshTable(wh.table("fact_sales"))
+        store_rows(spark, wh, {"fact_sales": changes}, replace=True)
     return changes

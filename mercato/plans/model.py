@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from mercato.contracts import (
     DIM_CUSTOMER, DIM_PRODUCT, DIM_SELLER, FACT_SALES, ORDER_DATE_COLUMNS, STAR_TABLES, UNKNOWN,
-    WarehouseTable,
+    WarehouseTable, widest_type,
 )
 from mercato.functions import calendar_columns, cast_or_fail, date_key, late_flag, parse_timestamp, span_days, state_region
 from mercato.operators.joins import guard_unique, join_null_safe
@@ -38,6 +38,15 @@ def conform(df: DataFrame, table: WarehouseTable) -> DataFrame:
                        for c in table.columns])
 
 
+def conform_loosely(df: DataFrame, table: WarehouseTable) -> DataFrame:
+    """As ``conform``, but numbers too large for their stored type are kept.
+
+    They are rounded as stored, in the widest type of their kind, so that
+    rules and keys can be checked on every value.
+    """
+    return df.select(*[F.col(c.name).try_cast(widest_type(c.type)).alias(c.name) for c in table.columns])
+
+
 def parse_order_dates(orders: DataFrame) -> DataFrame:
     """shop_orders with its five lifecycle dates parsed; junk text is NULL."""
     return orders.withColumns({c: parse_timestamp(c) for c in ORDER_DATE_COLUMNS})
@@ -172,11 +181,18 @@ def build_fact_sales(orders: DataFrame, items: DataFrame, payments: DataFrame,
 # What the two reports compute from the stored fact. The reports below and the
 # warehouse's views are both made from these expressions.
 ORDER_MEASURES = {
-    **{c: f"min({c})" for c in ("customer_id", "order_status", "order_purchase_timestamp")},
+    "customer_id": "min(customer_id)",
+    "order_status": "min(order_status)",
+    "order_purchase_timestamp": "min(order_purchase_timestamp)",
     "purchase_date_key": "max(purchase_date_key)",
-    **{name: f"sum({c})" for name, c in (("sales_value", "price"), ("freight_value", "freight_value"))},
-    **{c: f"max({c})" for c in ("item_count", "payment_value_total", "payment_count", "review_score_average",
-                                "delivery_days", "estimated_days")},
+    "sales_value": "sum(price)",
+    "freight_value": "sum(freight_value)",
+    "item_count": "max(item_count)",
+    "payment_value_total": "max(payment_value_total)",
+    "payment_count": "max(payment_count)",
+    "review_score_average": "max(review_score_average)",
+    "delivery_days": "max(delivery_days)",
+    "estimated_days": "max(estimated_days)",
     "is_late": "bool_or(is_late)",
 }
 CATEGORY_KEYS = ("purchase_date_key", "date", "year", "month", "month_name", "product_category")
@@ -275,6 +291,6 @@ def build_conformed(name: str, src: dict[str, DataFrame]) -> DataFrame:
 __all__ = [
     "StarSchema", "aggregate_payments", "aggregate_reviews", "build_conformed", "build_dim_customer",
     "build_dim_date", "build_dim_product", "build_dim_seller", "build_fact_sales", "build_star_schema",
-    "conform", "order_attributes", "order_metrics", "parse_order_dates", "payment_fact",
+    "conform", "conform_loosely", "order_attributes", "order_metrics", "parse_order_dates", "payment_fact",
     "sales_by_date_category",
 ]

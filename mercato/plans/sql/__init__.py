@@ -8,8 +8,10 @@ from importlib import resources
 
 
 def reference_sql(name: str) -> str:
-    """The reference SQL of query ``name``."""
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    """The reference SQL of query ``name``; ``{star_tables}`` in it stands for their definitions."""
+    folder = resources.files(__package__)
+    text = folder.joinpath(f"{name}.sql").read_text()
+    return text.replace("{star_tables}", folder.joinpath("star_tables.cte").read_text().rstrip())
 
 
 def reference_names() -> list[str]:

@@ -1,10 +1,13 @@
 """Publishing the star schema: staged tables, the warehouse model, the load.
 
-The warehouse is a catalog namespace of Parquet tables at a shared
-location. Parquet has no MERGE, constraints or multi-table transactions,
-so a load validates everything first, then appends only rows whose keys
-are absent (dimensions before the fact). A load stopped half-way is
-completed by running it again: rows already stored are skipped.
+The warehouse is a catalog namespace of Parquet files at a shared location.
+Parquet has no constraints or multi-table transactions, so a load validates
+everything first and writes its rows for all tables to a folder of its own.
+One small record then names the loads that make up each table in the new
+version. Everyone reads the tables through that record: they see all of a
+load or nothing of it, and earlier versions stay readable. A load stopped
+half-way has published nothing; running it again starts afresh. One load runs
+at a time.
 """
 
 from __future__ import annotations
@@ -46,6 +49,10 @@ def view_sql(namespace: str) -> dict[str, str]:
     }
 
 
+# Which loads make up each table: version, table_name, load.
+VERSIONS = "warehouse_versions"
+
+
 class LoadRejected(ValueError):
     """The batch breaks a constraint; nothing was written."""
 
@@ -58,8 +65,13 @@ class Warehouse:
     location: str
 
     def table(self, name: str) -> str:
+        """The current version of a star table, or a report."""
         return f"`{self.namespace}`.`{name}`"
 
+    def loads(self, name: str) -> str:
+        """All loads of a star table, also unpublished ones; readers don't use it."""
+        return self.table(f"{name}_loads")
+
     @staticmethod
     def fresh(root: str, prefix: str = "warehouse") -> "Warehouse":
         ns = f"{prefix}_{uuid.uuid4().hex[:10]}"
@@ -74,26 +86,89 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def create_warehouse_model(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """Create the namespace, five tables and two views unless all seven exist.
+    """Create the namespace, five tables and two reports unless all seven exist.
 
     Missing tables are created empty with their declared schemas; existing
-    tables keep their rows; the views are (re)defined over the stored tables.
-    Returns one row per object: object_name, object_type, existed.
+    tables keep their rows; the reports are (re)defined over the stored tables.
+    A table's rows lie in the partitions of ``<table>_loads``, and its own name
+    shows those that the latest version lists. Returns one row per object:
+    object_name, object_type, existed.
     """
     objects = [(t, "table") for t in STAR_TABLES] + [(v, "view") for v in VIEW_NAMES]
     ns_exists = spark.catalog.databaseExists(wh.namespace)
     existed = {name: ns_exists and spark.catalog.tableExists(f"{wh.namespace}.{name}") for name, _ in objects}
     if not all(existed.values()):
+        versions = wh.table(VERSIONS)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{wh.namespace}` LOCATION '{wh.location}'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {versions} (version int, table_name string, load string) USING parquet "
+                  f"LOCATION '{wh.location}/{VERSIONS}'")
         for name, table in STAR_TABLES.items():
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.table(name)} ({table.ddl}) USING parquet "
-                      f"LOCATION '{wh.location}/{name}'")
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.loads(name)} ({table.ddl}, load string) USING parquet "
+                      f"PARTITIONED BY (load) LOCATION '{wh.location}/{name}'")
+            spark.sql(f"CREATE OR REPLACE VIEW {wh.table(name)} AS SELECT {', '.join(table.column_names)} "
+                      f"FROM {wh.loads(name)} WHERE load IN (SELECT load FROM {versions} WHERE table_name = '{name}' "
+                      f"AND version = (SELECT max(version) FROM {versions}))")
         for name, sql in view_sql(f"`{wh.namespace}`").items():
             spark.sql(f"CREATE OR REPLACE VIEW {wh.table(name)} AS {sql}")
     schema = "object_name string, object_type string, existed boolean"
     return spark.createDataFrame([(n, k, existed[n]) for n, k in objects], schema)
 
 
+# ---------------------------------------------------------------- versions
+
+
+def published_loads(spark: SparkSession, wh: Warehouse, version: int | None = None) -> tuple[int, dict[str, list[str]]]:
+    """A version's number (by default the latest; 0 before the first load) and each table's loads."""
+    records = spark.table(wh.table(VERSIONS))
+    if version is None:
+        version = records.agg(F.max("version")).first()[0] or 0
+    loads: dict[str, list[str]] = {t: [] for t in STAR_TABLES}
+    for r in records.where(F.col("version") == version).collect():
+        loads[r["table_name"]].append(r["load"])
+    return version, loads
+
+
+def read_version(spark: SparkSession, wh: Warehouse, version: int) -> dict[str, DataFrame]:
+    """The five tables as a version left them."""
+    found, loads = published_loads(spark, wh, version)
+    if not any(loads.values()):
+        raise ValueError(f"{wh.namespace} has no version {found}")
+    return {t: spark.table(wh.loads(t)).where(F.col("load").isin(loads[t])).select(*STAR_TABLES[t].column_names)
+            for t in STAR_TABLES}
+
+
+def load_folder(wh: Warehouse, load: str, table: str) -> str:
+    return f"{wh.location}/loads/{load}/{table}"
+
+
+def add_load(spark: SparkSession, wh: Warehouse, load: str, table: str) -> None:
+    """Make the rows of a written load known to the catalog; readers don't see them yet."""
+    spark.sql(f"ALTER TABLE {wh.loads(table)} ADD IF NOT EXISTS PARTITION (load = '{load}') "
+              f"LOCATION '{load_folder(wh, load, table)}'")
+
+
+def publish_version(spark: SparkSession, wh: Warehouse, loads: dict[str, list[str]]) -> int:
+    """Make ``loads`` the latest version of the tables: one file, so all or nothing."""
+    version = published_loads(spark, wh)[0] + 1
+    rows = [(version, table, load) for table, some in loads.items() for load in some]
+    spark.createDataFrame(rows, "version int, table_name string, load string").coalesce(1).write.insertInto(
+        wh.table(VERSIONS))
+    return version
+
+
+def store_rows(spark: SparkSession, wh: Warehouse, tables: dict[str, DataFrame], replace: bool = False) -> int:
+    """Publish rows of some tables together as the next version, without checks.
+
+    They are added to the stored rows, or take their place with ``replace``.
+    """
+    load, (_, loads) = uuid.uuid4().hex, published_loads(spark, wh)
+    run_concurrently({t: (lambda t=t, df=df: df.select(*STAR_TABLES[t].column_names).write.parquet(
+        load_folder(wh, load, t))) for t, df in tables.items()})
+    for t in tables:
+        add_load(spark, wh, load, t)
+    return publish_version(spark, wh, loads | {t: [load] if replace else [*loads[t], load] for t in tables})
+
+
 # ------------------------------------------------------ staging and publish
 
 
@@ -155,30 +230,27 @@ def _total_order(df: DataFrame) -> list:
     return [F.col(f"`{c}`") for c in df.columns]
 
 
-def validate_load(wh: Warehouse, star: StarSchema) -> tuple[dict[str, DataFrame], dict[str, int]]:
-    """Check every row, then compute and stage the rows each table would insert.
+def validate_load(wh: Warehouse, star: StarSchema, load: str) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """Check every row, then write the rows each table would insert as ``load``.
 
     NOT NULL, rules and type limits apply to every row, even one that will
     be skipped; references apply to fact rows to be inserted, against
-    stored plus new dimension rows. Raises ``LoadRejected`` on a violation.
-    The rows to insert are computed once and written outside the warehouse
-    (counted while writing); the reference check and the append
-    both read that copy. Returns the staged rows and their counts.
+    stored plus new dimension rows. Raises ``LoadRejected`` on a violation;
+    the load's files then stay unknown to the warehouse. Returns the written
+    rows and their counts.
     """
     spark = next(iter(star.wide.values())).sparkSession
     stored = {t: spark.table(wh.table(t)) for t in STAR_TABLES}
-    pending = work_dir(spark, "pending-rows")
     row_checks = {t: (lambda t=t: C.row_violations(star.wide[t], STAR_TABLES[t])
                       .where("violating_rows > 0").collect()) for t in STAR_TABLES}
     staging = {t: (lambda t=t, df=df: write_observed(
-        rows_to_insert(stored[t], df, STAR_TABLES[t].unique_keys, _total_order(df)),
-        lambda d, t=t: d.write.parquet(f"{pending}/{t}"))) for t, df in star.tables.items()}
+        rows_to_insert(stored[t], df, STAR_TABLES[t].unique_keys, _total_order(df)).select(*STAR_TABLES[t].column_names),
+        lambda d, t=t: d.write.parquet(load_folder(wh, load, t)))) for t, df in star.tables.items()}
     done = run_concurrently({**{f"check:{t}": f for t, f in row_checks.items()},
                              **{f"stage:{t}": f for t, f in staging.items()}})
     counts = {t: done[f"stage:{t}"] for t in STAR_TABLES}
-    deltas = {t: spark.read.schema(star.tables[t].schema).parquet(f"{pending}/{t}") for t in STAR_TABLES}
-    refs = {t: stored[t].select(*STAR_TABLES[t].column_names).unionByName(deltas[t])
-            for t in STAR_TABLES if t != "fact_sales"}
+    deltas = {t: spark.read.schema(STAR_TABLES[t].schema).parquet(load_folder(wh, load, t)) for t in STAR_TABLES}
+    refs = {t: stored[t].unionByName(deltas[t]) for t in STAR_TABLES if t != "fact_sales"}
     references = (C.foreign_key_orphans(deltas["fact_sales"], FACT_SALES, refs)
                   .select(F.lit("fact_sales").alias("table_name"), F.lit("foreign_key").alias("kind"),
                           F.col("fk_column").alias("columns"), F.col("orphan_rows").alias("violating_rows"))
@@ -186,7 +258,7 @@ def validate_load(wh: Warehouse, star: StarSchema) -> tuple[dict[str, DataFrame]
     bad = [r for t in STAR_TABLES for r in done[f"check:{t}"]] + references
     if bad:
         detail = "; ".join(f"{r['kind']} {r['table_name']}.{r['columns']}: {r['violating_rows']}" for r in bad)
-        raise LoadRejected(f"load rejected, nothing written: {detail}")
+        raise LoadRejected(f"load rejected, nothing published: {detail}")
     return deltas, counts
 
 
@@ -194,23 +266,36 @@ def warehouse_load(spark: SparkSession, wh: Warehouse, star: StarSchema) -> Data
     """Load the five tables all or nothing, inserting only absent keys.
 
     ``star`` should be staged (``stage_star``) so that it is read, not
-    recomputed, by the checks and the writes. The four dimensions are
-    appended concurrently, then the fact. Returns table_name, input_rows,
-    inserted_rows and skipped_rows.
+    recomputed, by the checks and the writes. A load that adds rows becomes the
+    next version. Returns table_name, input_rows, inserted_rows and skipped_rows.
     """
     create_warehouse_model(spark, wh)
-    deltas, inserted = validate_load(wh, star)
-
-    def insert(t: str) -> None:
-        deltas[t].select(*STAR_TABLES[t].column_names).write.insertInto(wh.table(t))
-
-    run_concurrently({t: (lambda t=t: insert(t)) for t in STAR_TABLES if t != "fact_sales"})
-    insert("fact_sales")
+    load, (_, loads) = uuid.uuid4().hex, published_loads(spark, wh)
+    _, inserted = validate_load(wh, star, load)
     given = star.counts or run_concurrently({t: (lambda t=t: star.tables[t].count()) for t in STAR_TABLES})
+    grown = [t for t in STAR_TABLES if inserted[t]]
+    for t in grown:
+        add_load(spark, wh, load, t)
+    if grown:
+        publish_version(spark, wh, loads | {t: [*loads[t], load] for t in grown})
     report = [(t, int(given[t]), int(inserted[t]), int(given[t]) - int(inserted[t])) for t in STAR_TABLES]
     return spark.createDataFrame(report, "table_name string, input_rows long, inserted_rows long, skipped_rows long")
 
 
+def version_report(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Per version and table: version, table_name, rows and added_rows, those beyond the version before."""
+    counts = _union([spark.table(wh.loads(t)).groupBy("load").agg(F.count(F.lit(1)).alias("n"))
+                     .select(F.lit(t).alias("table_name"), "load", "n") for t in STAR_TABLES])
+    records = spark.table(wh.table(VERSIONS))
+    before = Window.partitionBy("table_name").orderBy("version")
+    rows = F.coalesce(F.sum("n"), F.lit(0))
+    tables = F.explode(F.array(*[F.lit(t) for t in STAR_TABLES])).alias("table_name")
+    return (records.select("version").distinct().select("version", tables)
+            .join(records.join(counts, ["table_name", "load"]), ["version", "table_name"], "left")
+            .groupBy("version", "table_name").agg(rows.alias("rows"))
+            .withColumn("added_rows", F.col("rows") - F.coalesce(F.lag("rows").over(before), F.lit(0))))
+
+
 def post_load_controls(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Stored fact rows, repeated line keys (counted once per key) and
     fact rows without a stored product, as one row."""
@@ -265,33 +350,6 @@ def read_back_csv(spark: SparkSession, path: str, schema: T.StructType, name: st
     return cast_by_name(read_csv(spark, path, null_tokens=None), schema, name, blanks_to_null=False)
 
 
-# -------------------------------------------------------------- fact layout
-
-
-def write_fact_layout(fact: DataFrame, path: str, files_per_task_rows: int = 5_000_000) -> DataFrame:
-    """Write the fact partitioned by purchase month and clustered for lookups.
-
-    Rows are range-partitioned on (month, status, seller, customer) and
-    sorted within files the same way plus product, so Parquet min/max
-    statistics skip row groups on status and seller; bloom filters on the
-    three ids let point lookups on customer, product or seller skip the
-    rest. Returns purchase_month, rows and the number of files written.
-    """
-    spark = fact.sparkSession
-    laid = fact.withColumn("purchase_month", F.date_format("order_purchase_timestamp", "yyyy-MM"))
-    order = ["purchase_month", "order_status", "seller_id", "customer_id", "product_id"]
-    (laid.repartitionByRange(*order[:4]).sortWithinPartitions(*order)
-         .write.mode("overwrite").partitionBy("purchase_month")
-         .option("maxRecordsPerFile", files_per_task_rows)
-         .option("parquet.bloom.filter.enabled#customer_id", "true")
-         .option("parquet.bloom.filter.enabled#product_id", "true")
-         .option("parquet.bloom.filter.enabled#seller_id", "true")
-         .parquet(path))
-    back = spark.read.parquet(path).select("purchase_month", F.col("_metadata.file_path").alias("file"))
-    return back.groupBy("purchase_month").agg(F.count(F.lit(1)).alias("rows"),
-                                              F.count_distinct("file").alias("files"))
-
-
 # -------------------------------------------------------- incremental keys
 
 
@@ -316,6 +374,7 @@ def incremental_customer_dimension(stored_dim: DataFrame, customers: DataFrame)
 
 __all__ = [
     "LoadRejected", "Warehouse", "create_warehouse_model", "export_csv",
-    "incremental_customer_dimension", "post_load_controls", "publish_star", "read_back_csv",
-    "stage_star", "validate_load", "warehouse_load", "warehouse_object_counts", "write_fact_layout",
+    "incremental_customer_dimension", "post_load_controls", "publish_star", "publish_version", "published_loads",
+    "read_back_csv", "read_version", "stage_star", "store_rows", "validate_load", "version_report", "warehouse_load",
+    "warehouse_object_counts",
 ]

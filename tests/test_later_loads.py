@@ -54,7 +54,7 @@ def test_refresh_replaces_what_changed(spark, src, scratch):
     full = spark.read.parquet(f"{scratch}/fact")
     part = F.pmod(F.hash("order_id"), F.lit(3))
     older = full.where(part > 0).withColumn("is_late", F.when(part > 1, F.col("is_late")))
-    older.write.insertInto(wh.table("fact_sales"))
+    W.store_rows(spark, wh, {"fact_sales": older})
     want = {"inserted": full.where(part == 0).count(),
             "updated": full.where((part == 1) & F.col("is_late").isNotNull()).count()}
     changes = L.refresh_fact(spark, wh, full)

@@ -22,12 +22,11 @@ def test_dense_key_orders_as_binary_text_and_null_gets_zero(spark):
     assert with_dense_key(df, "id", "k").where("id IS NULL").first()["k"] == 0
 
 
-@pytest.mark.parametrize("per_task", [7, 50, 10_000])
-def test_dense_keys_ranged_path_equals_global_dense_rank(spark, per_task):
+def test_dense_keys_equal_global_dense_rank(spark):
     rnd = random.Random(3)
     ids = [f"{rnd.randrange(400):x}" for _ in range(900)] + ["", "zz"] * 5
     df = spark.createDataFrame([(i,) for i in ids], "id string")
-    got = {r["id"]: r["k"] for r in dense_keys(df, "id", "k", ids_per_task=per_task).collect()}
+    got = {r["id"]: r["k"] for r in dense_keys(df, "id", "k").collect()}
     want = {v: i + 1 for i, v in enumerate(sorted(set(ids), key=lambda s: s.encode()))}
     assert got == want
 
@@ -78,10 +77,28 @@ def test_rows_to_insert_matches_sequential_semantics(spark):
     assert sorted(r["seq"] for r in got) == sorted(r["seq"] for r in want)
 
 
-def test_rows_to_insert_refuses_unpaired_keys(spark):
-    batch = spark.createDataFrame([(1, 1, "x"), (2, 2, "x"), (3, 2, "y")], "seq int, a int, b string")
-    with pytest.raises(Exception, match="repeats"):
-        rows_to_insert(None, batch, [["a"], ["b"]], ["seq"]).collect()
+@pytest.mark.parametrize(("seed", "values"), [(1, 8), (2, 40), (3, 200)])
+def test_crossing_keys_are_settled_like_a_row_by_row_insert(spark, seed, values):
+    rnd = random.Random(seed)
+    keys = [["a"], ["b", "c"]]
+
+    def rows(n):
+        return [{"seq": i, "a": rnd.choice([None, *range(values)]), "b": rnd.randrange(values), "c": rnd.randrange(2)}
+                for i in range(n)]
+    stored, batch = _sequential_insert([], rows(10), keys), rows(120)
+    batch += batch[:20]  # the same rows again
+    schema = "seq int, a int, b int, c int"
+    sdf, bdf = (spark.createDataFrame([tuple(r.values()) for r in x], schema) for x in (stored, batch))
+    got = rows_to_insert(sdf, bdf.repartition(3), keys, ["seq"])
+    want = _sequential_insert(stored, sorted(batch, key=lambda r: r["seq"]), keys)
+    assert sorted(map(tuple, got.collect()), key=str) == sorted((tuple(r.values()) for r in want), key=str)
+    assert rows_to_insert(sdf.unionByName(got), bdf, keys, ["seq"]).count() == 0
+
+
+def test_rows_waiting_for_each_other_take_turns(spark):
+    chain = [(i, i // 2, (i + 1) // 2) for i in range(9)]  # each row shares one key with the next
+    got = rows_to_insert(None, spark.createDataFrame(chain, "seq int, a int, b int"), [["a"], ["b"]], ["seq"])
+    assert sorted(r["seq"] for r in got.collect()) == [0, 2, 4, 6, 8]
 
 
 def _numpy_hist(values, bins=60):
@@ -114,17 +131,24 @@ def test_histogram_without_values_has_no_rows(spark):
     assert equal_width_histogram(df, {"x": F.col("x")}).count() == 0
 
 
-def test_exact_quantiles_small_and_distributed_paths(spark):
-    assert exact_quantiles(spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "v double"), "v",
-                           [0.25, 0.75])[0] == [1.75, 4.75]
-    rnd = np.random.default_rng(1)
-    vals = np.concatenate([rnd.normal(10, 3, 3000), np.full(1500, 7.0), rnd.integers(0, 5, 500)]).tolist()
-    df = spark.createDataFrame([(float(v),) for v in vals], "v double")
-    probs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
-    want = np.quantile(vals, probs).tolist()
-    got, n = exact_quantiles(df, "v", probs, exact_in_one_task=10, bracket_rows=50)
-    assert n == len(vals)
-    assert np.allclose(got, want, rtol=0, atol=1e-12)
+@pytest.mark.parametrize("values", [
+    [1.0, 2.0, 3.0, 10.0], [4.0], [7.0] * 9, [0.0, 5e-324, 1e-323, 1e-310], [-1.7e308, 1.7e308, 3.0, 0.0],
+    [1.0, 1.0000000000000002, 1.0000000000000004], [-0.5, 0.0, 1e-9, 1e300] * 3])
+def test_exact_quantiles_equal_numpy_on_awkward_values(spark, values):
+    df = spark.createDataFrame([(v,) for v in [*values, None, float("nan")]], "v double")
+    got, n = exact_quantiles(df, "v", [0.0, 0.25, 0.5, 1.0])
+    at = [p * (len(values) - 1) for p in (0.0, 0.25, 0.5, 1.0)]
+    ranked = sorted(values)
+    assert n == len(values)
+    for q, a in zip(got, at):
+        assert ranked[int(a)] <= q <= ranked[min(int(a) + 1, n - 1)] and (a % 1 or q == ranked[int(a)])
+    if max(values) < 1e200:
+        assert np.allclose(got, np.quantile(values, [0.0, 0.25, 0.5, 1.0]), rtol=1e-15, atol=1e-322)
+
+
+def test_infinite_values_keep_their_rank(spark):
+    df = spark.createDataFrame([(v,) for v in [float("-inf"), 1.0, 2.0, float("inf"), float("inf")]], "v double")
+    assert exact_quantiles(df, "v", [0.0, 0.25, 0.5, 1.0])[0] == [float("-inf"), 1.0, 2.0, float("inf")]
 
 
 def test_approx_quantiles_rank_error_is_bounded(spark):
@@ -134,17 +158,17 @@ def test_approx_quantiles_rank_error_is_bounded(spark):
     assert abs(got[0] - 4999.5) <= 0.01 * n
 
 
-def test_quantiles_by_column_match_numpy_on_both_paths(spark):
+def test_quantiles_by_column_match_numpy(spark):
     rnd = np.random.default_rng(7)
     a, b = rnd.normal(0, 1, 800), rnd.exponential(2, 800)
     rows = [(float(x), float(y) if i % 7 else None) for i, (x, y) in enumerate(zip(a, b))]
     df = spark.createDataFrame(rows, "a double, b double")
     b_vals = [r[1] for r in rows if r[1] is not None]
-    for limit in (10_000, 10):
-        got = exact_quantiles_by_column(df, ["a", "b"], [0.25, 0.5, 0.75], exact_in_one_task=limit, bracket_rows=40)
-        assert np.allclose(got["a"][0], np.quantile(a, [0.25, 0.5, 0.75]), atol=1e-12)
-        assert np.allclose(got["b"][0], np.quantile(b_vals, [0.25, 0.5, 0.75]), atol=1e-12)
-        assert got["b"][1] == len(b_vals)
+    df = df.withColumn("none", F.lit(None).cast("double"))
+    got = exact_quantiles_by_column(df, ["a", "b", "none"], [0.25, 0.5, 0.75])
+    assert np.allclose(got["a"][0], np.quantile(a, [0.25, 0.5, 0.75]), atol=1e-12)
+    assert np.allclose(got["b"][0], np.quantile(b_vals, [0.25, 0.5, 0.75]), atol=1e-12)
+    assert got["b"][1] == len(b_vals) and got["none"] == ([None] * 3, 0)
 
 
 def test_many_to_one_join_matches_null_keys_and_rejects_repeated_ones(spark):

@@ -1,4 +1,9 @@
-"""The small two-order scenario: expected values worked out by hand."""
+"""A week of a made-up shop whose results can be worked out by hand.
+
+Order A has a repeated line and two payments, one without a type. Order B was
+never delivered, has neither payment nor review and no known customer. Order
+C has no lines. A line of order X has no order.
+"""
 
 from __future__ import annotations
 
@@ -8,127 +13,92 @@ from decimal import Decimal
 import pytest
 
 from mercato.contracts import SOURCE_SCHEMAS
+from mercato.plans import checks as K
 from mercato.plans import model as M
 from mercato.plans import quality as Q
-from mercato.sources import bind_to_schema
+
+WEEK = {
+    "shop_orders": [
+        ("A", "ana", "delivered", "2022-12-30 18:00:00", "not yet", "2022-12-31 09:30:00", "2023-01-02 06:00:00",
+         "2023-01-02 00:00:00"),
+        ("B", "nobody", "shipped", "2023-01-01 00:00:00", "2023-01-01 00:00:05", None, None, "2023-01-04 12:00:00"),
+        ("C", "ben", "created", "2022-12-29 07:00:00", None, None, None, "2023-01-03 00:00:00")],
+    "order_items": [
+        ("A", 1, "lamp", "kiosk", "2023-01-01 00:00:00", 19.99, 4.0),
+        ("A", 1, "lamp", "kiosk", "2023-01-01 00:00:00", 19.99, 4.0),
+        ("A", 2, "rope", "kiosk", None, 0.5, 0.0),
+        ("B", 1, "rope", "depot", "30/01/2023", 0.5, 1.25),
+        ("X", 1, "lamp", "depot", None, 20.01, 3.0)],
+    "order_payments": [("A", 1, "voucher", 1, 40.0), ("A", 2, None, 6, 8.48)],
+    "order_reviews": [("fine", "A", 4, None, None, "2023-01-03 00:00:00", "2023-01-03 08:00:00"),
+                      ("fine", "A", 4, None, None, "2023-01-03 00:00:00", "2023-01-03 08:00:00"),
+                      ("late!", "A", 1, None, "veio tarde", "2023-01-04 00:00:00", "2023-01-04 08:00:00")],
+    "customers": [("ben", "b", 69000, "Manaus", "am"), ("ana", "a", 1310, "São Paulo", "SP")],
+    "sellers": [("kiosk", 80000, "Curitiba", "PR"), ("depot", 50000, "Recife", "PE")],
+    "products": [("rope", None, None, None, None, 90.0, None, 2.0, 2.0), ("lamp", "luz", 7, 80, 2, 700.0, 20.0, 9.5, 9.5)],
+    "category_translation": [("luz", "lighting"), ("mesa", "tables")],
+}
+
+
+@pytest.fixture(scope="module")
+def week(spark):
+    return {name: spark.createDataFrame(rows, SOURCE_SCHEMAS[name]) for name, rows in WEEK.items()}
 
 
 @pytest.fixture(scope="module")
-def src(spark):
-    def df(name, rows, cols):
-        raw = spark.createDataFrame(rows, cols)
-        return bind_to_schema(raw, SOURCE_SCHEMAS[name], name)
-
-    orders = df("shop_orders", [
-        ("o1", "c1", "delivered", "2023-01-01 10:00:00", "2023-01-01 11:00:00", "2023-01-02 10:00:00",
-         "2023-01-03 10:00:00", "2023-01-10 10:00:00"),
-        ("o2", "c2", "canceled", "2023-02-01 12:00:00", None, None, None, "2023-02-20 10:00:00"),
-    ], "order_id string, customer_id string, order_status string, order_purchase_timestamp string, "
-       "order_approved_at string, order_delivered_carrier_date string, order_delivered_customer_date string, "
-       "order_estimated_delivery_date string")
-    items = df("order_items", [
-        ("o1", 1, "p1", "s1", "2023-01-05 10:00:00", 100.0, 10.0),
-        ("o1", 2, "p2", "s2", "2023-01-05 10:00:00", 50.0, 5.0),
-        ("o2", 1, "p1", "s1", "2023-02-05 10:00:00", 75.0, 7.5),
-    ], "order_id string, order_item_id int, product_id string, seller_id string, "
-       "shipping_limit_date string, price double, freight_value double")
-    payments = df("order_payments", [
-        ("o1", 1, "credit_card", 1, 80.0), ("o1", 2, "boleto", 2, 70.0), ("o2", 1, "credit_card", 3, 75.0),
-    ], "order_id string, payment_sequential int, payment_type string, payment_installments int, "
-       "payment_value double")
-    reviews = df("order_reviews", [
-        ("r1", "o1", 5, None, None, "2023-01-04 00:00:00", "2023-01-05 00:00:00"),
-        ("r2", "o1", 4, None, None, "2023-01-04 00:00:00", "2023-01-05 00:00:00"),
-        ("r3", "o2", 3, None, None, "2023-02-04 00:00:00", "2023-02-05 00:00:00"),
-    ], "review_id string, order_id string, review_score int, review_comment_title string, "
-       "review_comment_message string, review_creation_date string, review_answer_timestamp string")
-    customers = df("customers", [("c1", "u1", 1000, "sao paulo", "SP"), ("c2", "u2", 2000, "rio", "RJ"),
-                                 ("c3", "u3", 3000, "manaus", "AM")],
-                   "customer_id string, customer_unique_id string, customer_zip_code_prefix int, "
-                   "customer_city string, customer_state string")
-    sellers = df("sellers", [("s1", 4000, "curitiba", "PR"), ("s2", 5000, "recife", "PE")],
-                 "seller_id string, seller_zip_code_prefix int, seller_city string, seller_state string")
-    products = df("products", [
-        ("p1", "cat_a", 10, 100, 1, 500.0, 10.0, 10.0, 10.0),
-        ("p2", "cat_b", 12, 120, 2, 600.0, 11.0, 11.0, 11.0),
-        ("p3", "unknown_cat", 14, 140, 3, 700.0, 12.0, 12.0, 12.0),
-    ], "product_id string, product_category_name string, product_name_lenght int, "
-       "product_description_lenght int, product_photos_qty int, product_weight_g double, "
-       "product_length_cm double, product_height_cm double, product_width_cm double")
-    translation = df("category_translation", [("cat_a", "category_a"), ("cat_b", "category_b")],
-                     "product_category_name string, product_category_name_english string")
-    return {"shop_orders": orders, "order_items": items, "order_payments": payments, "order_reviews": reviews,
-            "customers": customers, "sellers": sellers, "products": products,
-            "category_translation": translation}
-
-
-def test_dim_customer_keys_and_regions(src):
-    rows = {r["customer_id"]: r for r in M.build_dim_customer(src["customers"]).collect()}
-    assert [rows[c]["customer_key"] for c in ("c1", "c2", "c3")] == [1, 2, 3]
-    assert rows["c1"]["customer_region"] == "Sudeste" and rows["c3"]["customer_region"] == "Norte"
-
-
-def test_dim_product_translation_and_unknown(src):
-    rows = {r["product_id"]: r for r in M.build_dim_product(src["products"], src["category_translation"]).collect()}
-    assert rows["p1"]["product_category_name_english"] == "category_a"
-    assert rows["p3"]["product_category_name"] == "unknown_cat"
-    assert rows["p3"]["product_category_name_english"] == "unknown"
-
-
-def test_dim_seller(src):
-    rows = {r["seller_id"]: r for r in M.build_dim_seller(src["sellers"]).collect()}
-    assert (rows["s1"]["seller_key"], rows["s1"]["seller_region"]) == (1, "Sul")
-    assert (rows["s2"]["seller_key"], rows["s2"]["seller_region"]) == (2, "Nordeste")
-
-
-def test_dim_date_spans_all_lifecycle_dates(src):
-    d = M.build_dim_date(src["shop_orders"])
-    assert d.count() == 51
-    first = d.orderBy("date").first()
-    assert first["date"] == dt.date(2023, 1, 1) and first["week"] == 52 and first["day_of_week"] == 6
-    assert first["day_name"] == "Sunday" and first["month_name"] == "January" and first["year"] == 2023
-
-
-def test_aggregate_payments_and_reviews(src):
-    p = {r["order_id"]: r for r in M.aggregate_payments(src["order_payments"]).collect()}
-    assert p["o1"]["payment_value_total"] == 150.0 and p["o1"]["payment_count"] == 2
-    assert p["o1"]["payment_types"] == "boleto|credit_card"
-    r = {x["order_id"]: x for x in M.aggregate_reviews(src["order_reviews"]).collect()}
-    assert (r["o1"]["review_score_average"], r["o1"]["review_count"]) == (4.5, 2)
-    assert (r["o2"]["review_score_average"], r["o2"]["review_count"]) == (3.0, 1)
-
-
-def test_fact_sales_hand_values(src):
-    star = M.build_star_schema(src)
-    fact = star.tables["fact_sales"]
-    assert fact.count() == 3
-    o1 = fact.where("order_id = 'o1' AND order_item_id = 1").first()
-    assert o1["item_count"] == 2 and o1["delivery_days"] == Decimal("2.0000")
-    assert o1["estimated_days"] == Decimal("9.0000") and o1["is_late"] is False
-    assert (o1["purchase_date_key"], o1["estimated_delivery_date_key"]) == (20230101, 20230110)
-    assert o1["payment_types"] == "boleto|credit_card"
-    o2 = fact.where("order_id = 'o2'").first()
-    assert o2["delivery_days"] is None and o2["estimated_days"] == Decimal("18.9167")
-    assert o2["is_late"] is False
-
-
-def test_order_metrics_counts_order_values_once(src):
-    star = M.build_star_schema(src)
-    m = M.order_metrics(star.tables["fact_sales"]).where("order_id = 'o1'").first()
-    assert m["sales_value"] == Decimal("150.00") and m["freight_value"] == Decimal("15.00")
-    assert m["payment_value_total"] == Decimal("150.00")
-
-
-def test_sales_by_date_category(src):
-    star = M.build_star_schema(src)
-    out = M.sales_by_date_category(star.tables["fact_sales"], star.tables["dim_date"], star.tables["dim_product"])
-    got = sorted((str(r["date"]), r["product_category"], r["orders"], r["item_lines"], float(r["sales_value"]),
-                  float(r["freight_value"]), r["average_review_score"]) for r in out.collect())
-    assert got == [("2023-01-01", "category_a", 1, 1, 100.0, 10.0, 4.5),
-                   ("2023-01-01", "category_b", 1, 1, 50.0, 5.0, 4.5),
-                   ("2023-02-01", "category_a", 1, 1, 75.0, 7.5, 3.0)]
-
-
-def test_fanout_summary(src):
-    s = Q.fanout_risk_summary(Q.fanout_risk_detail(src["order_items"], src["order_payments"])).first()
-    assert (s["orders"], s["extra_rows"], s["resulting_rows"]) == (1, 2, 4)
+def star(week):
+    return M.build_star_schema(week)
+
+
+def test_keys_follow_the_ids_and_unlisted_states_have_no_region(star):
+    customers = {r.customer_id: (r.customer_key, r.customer_region) for r in star.tables["dim_customer"].collect()}
+    assert customers == {"ana": (1, "Sudeste"), "ben": (2, "unknown")}
+    products = {r.product_id: (r.product_key, r.product_category_name, r.product_category_name_english)
+                for r in star.tables["dim_product"].collect()}
+    assert products == {"lamp": (1, "luz", "lighting"), "rope": (2, "unknown", "unknown")}
+
+
+def test_the_calendar_has_every_day_of_the_week_around_new_year(star):
+    days = star.tables["dim_date"].orderBy("date").collect()
+    assert [d.date for d in days] == [dt.date(2022, 12, 29) + dt.timedelta(i) for i in range(7)]
+    assert [(d.week, d.day_name) for d in days][2:5] == [(52, "Saturday"), (52, "Sunday"), (1, "Monday")]
+
+
+def test_lines_keep_their_grain_and_lack_what_their_order_lacks(star):
+    lines = star.tables["fact_sales"].orderBy("order_id", "order_item_id").collect()
+    assert [(r.order_id, r.order_item_id, r.item_count) for r in lines] == [
+        ("A", 1, 3), ("A", 1, 3), ("A", 2, 3), ("B", 1, 1), ("X", 1, 1)]
+    a, b, x = lines[0], lines[3], lines[4]
+    assert (a.delivery_days, a.estimated_days, a.is_late) == (Decimal("2.5000"), Decimal("2.2500"), True)
+    assert (a.payment_value_total, a.payment_count, a.payment_installments_max, a.payment_types) == (
+        Decimal("48.48"), 2, 6, "voucher")
+    assert (a.review_score_average, a.review_count, a.order_approved_at) == (Decimal("3.00"), 2, None)
+    assert (b.customer_id, b.delivery_days, b.is_late, b.payment_count, b.review_count) == ("nobody", None, False, None, None)
+    assert (x.customer_id, x.purchase_date_key, x.is_late, x.price) == (None, None, None, Decimal("20.01"))
+
+
+def test_reports_count_order_values_once(star):
+    orders = {r.order_id: r for r in M.order_metrics(star.tables["fact_sales"]).collect()}
+    assert (orders["A"].sales_value, orders["A"].payment_value_total) == (Decimal("40.48"), Decimal("48.48"))
+    daily = M.sales_by_date_category(*[star.tables[t] for t in ("fact_sales", "dim_date", "dim_product")])
+    assert {(r.purchase_date_key, r.product_category, r.orders, r.item_lines) for r in daily.collect()} == {
+        (20221230, "lighting", 1, 2), (20221230, "unknown", 1, 1), (20230101, "unknown", 1, 1)}
+
+
+def test_a_direct_join_would_multiply_order_a(week):
+    risk = Q.fanout_risk_summary(Q.fanout_risk_detail(week["order_items"], week["order_payments"])).first()
+    assert (risk.orders, risk.extra_rows, risk.resulting_rows) == (1, 3, 6)
+
+
+def test_values_too_large_to_store_are_reported_with_all_other_faults(spark, week):
+    huge = [("A", 40_000, "lamp", "kiosk", None, -2e13, 4.0), ("A", 40_000, "lamp", "kiosk", None, 1.0, 4.0),
+            ("A", 40_001, "lamp", "kiosk", None, 1.0, 4.0)]
+    items = week["order_items"].unionByName(spark.createDataFrame(huge, SOURCE_SCHEMAS["order_items"]))
+    wide = M.build_star_schema(week | {"order_items": items}).wide
+    rules = {(r.table_name, r.column_name): r.violations for r in K.check_rules(wide).collect()}
+    assert rules["fact_sales", "price"] == 1 and rules["fact_sales", "order_item_id"] == 0
+    unique = {r.key_columns: r.duplicate_rows for r in K.check_unique(wide).collect()}
+    assert unique["order_id, order_item_id"] == 2  # the lamp of order A and one of the large numbers
+    summary = {(r.check_kind, r.columns): r.violating_rows for r in K.load_violation_summary(wide).collect()}
+    assert summary["type", "order_item_id"] == 3 and summary["type", "price"] == 1 and summary["rule", "price"] == 1
+    assert summary["foreign_key", "customer_id"] == 1 and summary["unique", "order_id, order_item_id"] == 2

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,15 +93,6 @@ def test_csv_export_round_trip(spark, src, scratch):
         assert diff(_rows(back), _rows(df), df.columns) is None, name
 
 
-def test_fact_layout_keeps_content(spark, src, scratch):
-    fact = M.build_conformed("fact_sales", src)
-    months = W.write_fact_layout(fact, f"{scratch}/layout").collect()
-    assert sum(r["rows"] for r in months) == fact.count() and all(r["files"] >= 1 for r in months)
-    back = spark.read.parquet(f"{scratch}/layout").drop("purchase_month")
-    assert diff(_rows(back.select(*fact.columns)), _rows(fact), fact.columns) is None
-    assert os.path.isdir(f"{scratch}/layout")
-
-
 def test_etl_rerun_changes_no_count(spark, data_dir, scratch):
     from mercato.plans.jobs import run_etl
     source = f"{data_dir}/sf0.001"

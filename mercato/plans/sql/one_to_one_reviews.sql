@@ -4,8 +4,9 @@ WITH RECURSIVE ranked AS (
     SELECT *, row_number() OVER (ORDER BY review_creation_date, review_id, order_id) AS place FROM order_reviews
 ),
 shared AS (  -- rows that share a key with another row; the rest is always kept
-    SELECT row_number() OVER (ORDER BY place) AS turn, * FROM ranked
-    QUALIFY count(*) OVER (PARTITION BY review_id) > 1 OR count(*) OVER (PARTITION BY order_id) > 1
+    SELECT row_number() OVER (ORDER BY place) AS turn, * FROM (
+        SELECT * FROM ranked
+        QUALIFY count(*) OVER (PARTITION BY review_id) > 1 OR count(*) OVER (PARTITION BY order_id) > 1)
 ),
 walk AS (
     SELECT 0::BIGINT AS turn, []::VARCHAR[] AS reviews, []::VARCHAR[] AS orders, 0::BIGINT AS place

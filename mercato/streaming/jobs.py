@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mercato.session import work_dir
 from mercato.sources import read_source
 from mercato.streaming import lines as S
+from mercato.streaming import live_fact as V
 
 
 def source_files(source_dir: str, name: str) -> str:
@@ -41,3 +42,10 @@ def streaming_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.fact_load(spark, source_files(source_dir, "order_items"), read_source(spark, source_dir, "shop_orders"),
                        read_source(spark, source_dir, "order_payments"), read_source(spark, source_dir, "order_reviews"),
                        f"{base}/order_lines", f"{base}/fact_sales", f"{base}/checkpoint")
+
+
+def live_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Follow all four sources as streams and return the fact they make."""
+    base = work_dir(spark, "live-fact")
+    V.follow_sources(spark, {name: source_files(source_dir, name) for name in V.SOURCES}, base)
+    return V.live_fact(spark, base)

@@ -46,7 +46,7 @@ def read_stream(spark: SparkSession, name: str, path: str, files_per_batch: int
     return reader.parquet(path)
 
 
-def _run(writer) -> None:
+def run_to_end(writer) -> None:
     """Process everything available now, then stop (restartable from the checkpoint)."""
     q = writer.trigger(availableNow=True).start()
     q.awaitTermination()
@@ -62,7 +62,8 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def _write_update_log(path: str):
+def write_update_log(path: str):
+    """A batch writer that keeps each batch's updates in a folder of its own, so a repeated batch replaces itself."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
     return write
@@ -90,7 +91,7 @@ def ingest_lines(spark: SparkSession, source: str, table: str, checkpoint: str,
     """
     lines = read_stream(spark, "order_items", source, files_per_batch)
     keyed = lines.where(F.col("order_id").isNotNull() & F.col("order_item_id").isNotNull())
-    _run(keyed.dropDuplicates(LINE_KEY).writeStream.format("parquet").outputMode("append")
+    run_to_end(keyed.dropDuplicates(LINE_KEY).writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", checkpoint).option("path", table))
     return _read(spark, table, SOURCE_SCHEMAS["order_items"])
 
@@ -114,8 +115,8 @@ def daily_sales(spark: SparkSession, source: str, orders: DataFrame, log: str, c
     agg = dated.groupBy("purchase_date").agg(
         F.count(F.lit(1)).alias("item_lines"), F.sum("price").alias("sales_value"),
         F.sum("freight_value").alias("freight_value"))
-    _run(agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(_write_update_log(log)))
+    run_to_end(agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+         .foreachBatch(write_update_log(log)))
     return latest_per_key(spark, log, DAILY_SALES_LOG, ["purchase_date"])
 
 
@@ -130,8 +131,8 @@ def review_aggregates(spark: SparkSession, source: str, log: str, checkpoint: st
     reviews = read_stream(spark, "order_reviews", source, files_per_batch).where(F.col("order_id").isNotNull())
     agg = reviews.groupBy("order_id", "review_id").agg(
         F.sum("review_score").cast("long").alias("score_sum"), F.count("review_score").alias("score_n"))
-    _run(agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(_write_update_log(log)))
+    run_to_end(agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+         .foreachBatch(write_update_log(log)))
     per_pair = latest_per_key(spark, log, REVIEW_LOG, ["order_id", "review_id"])
     return per_pair.groupBy("order_id").agg(
         F.try_divide(F.sum("score_sum").cast("double"), F.sum("score_n").cast("double"))
@@ -165,6 +166,6 @@ def fact_load(spark: SparkSession, source: str, orders: DataFrame, payments: Dat
         fresh = fact.join(new.select(*LINE_KEY), LINE_KEY, "left_semi").select(*FACT_SALES.column_names)
         fresh.write.mode("overwrite").parquet(f"{fact_table}/batch_id={batch_id}")
 
-    _run(read_stream(spark, "order_items", source, files_per_batch).writeStream
+    run_to_end(read_stream(spark, "order_items", source, files_per_batch).writeStream
          .option("checkpointLocation", checkpoint).foreachBatch(load))
     return _read(spark, fact_table, fact_schema).drop("batch_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from mercato.plans import model as M
 from mercato.sources import read_source
 from mercato.streaming import lines as S
+from mercato.streaming import live_fact as V
 from tests.compare import diff
 
 
@@ -51,3 +52,24 @@ def test_fact_load_appends_each_line_once(spark, data_dir, scratch):
                        f"{scratch}/lines", f"{scratch}/fact", f"{scratch}/cp", files_per_batch=1)
     assert fact.count() == items.dropDuplicates(["order_id", "order_item_id"]).count()
     assert fact.select("order_id", "order_item_id").distinct().count() == fact.count()
+
+
+def test_live_fact_is_the_same_in_any_order_of_arrival(spark, data_dir, scratch):
+    sources = {name: read_source(spark, f"{data_dir}/sf0.001", name) for name in V.SOURCES}
+    want = M.build_conformed("fact_sales", sources).dropDuplicates(["order_id", "order_item_id"])
+    paths = {name: f"{scratch}/in/{name}/*" for name in V.SOURCES}
+    # Reviews and payments of some orders come first, then lines, and the orders themselves last.
+    for turn, (name, part) in enumerate([("order_reviews", 0), ("order_payments", 1), ("order_items", 0), ("shop_orders", 1),
+                                         ("order_items", 1), ("order_reviews", 1), ("order_payments", 0), ("shop_orders", 0)]):
+        for other in V.SOURCES:
+            if turn == 0:  # a stream needs its folder
+                sources[other].limit(0).write.parquet(f"{scratch}/in/{other}/start")
+        sources[name].where(f"pmod(hash(order_id), 2) = {part}").write.parquet(f"{scratch}/in/{name}/{turn}")
+        if turn in (3, 5, 7):
+            V.follow_sources(spark, paths, f"{scratch}/live", files_per_batch=2 if turn == 5 else None)
+            if turn == 3:
+                early = V.live_fact(spark, f"{scratch}/live")
+                assert 0 < early.count() < want.count() and early.where("customer_id IS NULL").count() > 0
+    V.follow_sources(spark, paths, f"{scratch}/live")  # nothing new
+    live = V.live_fact(spark, f"{scratch}/live")
+    assert diff([tuple(r) for r in live.collect()], [tuple(r) for r in want.collect()], want.columns) is None

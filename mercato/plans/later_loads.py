@@ -7,6 +7,8 @@ went on since the last load are brought up to date by a refresh of the fact.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +16,10 @@ from pyspark.sql import functions as F
 from mercato.contracts import FACT_SALES, STAR_TABLES
 from mercato.operators.insert import rows_to_insert
 from mercato.operators.keys import extend_dense_keys
-from mercato.plans.model import StarSchema, conform
+from mercato.plans.model import StarSchema, build_conformed, conform
 from mercato.plans.warehouse import (
-    Warehouse, create_warehouse_model, read_back_csv, stage_star, store_rows, warehouse_load,
+    Warehouse, add_load, create_warehouse_model, load_folder, new_load, publish_version, published_loads, read_back_csv,
+    stage_star, warehouse_load,
 )
 from mercato.session import work_dir
 from mercato.sources import SourceError
@@ -25,6 +28,10 @@ from mercato.sources import SourceError
 NUMBERED = {"dim_customer": ("customer_id", "customer_key"), "dim_product": ("product_id", "product_key"),
             "dim_seller": ("seller_id", "seller_key")}
 
+# The sources that the fact is computed from, and the name under which orders' digests are stored.
+FACT_SOURCES = ("shop_orders", "order_items", "order_payments", "order_reviews")
+DIGESTS = "order_digests"
+
 
 def keep_stored_keys(spark: SparkSession, wh: Warehouse, star: StarSchema) -> StarSchema:
     """``star`` with the warehouse's surrogate keys.
@@ -83,27 +90,52 @@ def load_staged_star(spark: SparkSession, wh: Warehouse, folder: str) -> DataFra
     return warehouse_load(spark, wh, staged)
 
 
-def refresh_fact(spark: SparkSession, wh: Warehouse, fact: DataFrame) -> DataFrame:
-    """Bring the stored fact up to date with ``fact``, computed from a newer export.
+def order_digests(src: dict[str, DataFrame]) -> DataFrame:
+    """(order_id, digest): a number that changes with any row of any source that belongs to the order."""
+    rows = [src[name].select("order_id", F.xxhash64(F.lit(name), *[F.col(c) for c in src[name].columns]).alias("row"))
+            for name in FACT_SOURCES]
+    # A sum tells repeated rows apart, wherever they lie.
+    return reduce(DataFrame.unionByName, rows).where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+        F.sum(F.col("row").cast("decimal(38,0)")).alias("digest"))
+
+
+def stored_digests(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The latest digest of every order that a refresh has seen."""
+    folders = [load_folder(wh, load, DIGESTS) for load in published_loads(spark, wh)[1].get(DIGESTS, [])]
+    schema = "order_id string, digest decimal(38,0), load string"
+    seen = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+    return seen.groupBy("order_id").agg(F.max_by("digest", "load").alias("digest"))
+
+
+def refresh_fact(spark: SparkSession, wh: Warehouse, src: dict[str, DataFrame]) -> DataFrame:
+    """Bring the stored fact up to date with a newer export of its sources.
 
-    New lines are inserted, stored lines that differ in any column (two NULLs
-    are equal) are replaced and all others stay; copies of a line count once.
-    The refreshed fact is published as the warehouse's next version, so a stop
-    leaves the old fact or the new one, and the old one stays readable. Returns
-    every line stored afterwards with ``change``: inserted, updated, unchanged.
+    Only orders with a changed row in any source are computed anew. Their new
+    lines are inserted and those that differ in any column (two NULLs are
+    equal) take the place of the stored ones; nothing else is written. Copies
+    of a line count once. The changes are published as the warehouse's next
+    version, so a stop leaves the old fact or the new one, and the old one stays
+    readable. Returns every line stored afterwards with ``change``: inserted,
+    updated, unchanged.
     """
     columns, line = FACT_SALES.column_names, ["order_id", "order_item_id"]
-    fresh = rows_to_insert(None, fact.select(*columns), [line], columns)
-    old = spark.table(wh.table("fact_sales")).select(F.struct(*columns).alias("old"))
+    load, loads = new_load(spark, wh)
+    digests, changes = load_folder(wh, load, DIGESTS), load_folder(wh, load, "fact_sales")
+    known = stored_digests(spark, wh).withColumnRenamed("digest", "known")
+    (order_digests(src).join(known, "order_id", "left").where(~F.col("digest").eqNullSafe(F.col("known")))
+     .select("order_id", "digest", F.lit(load).alias("load")).write.parquet(digests))
+    touched = spark.read.schema("order_id string").parquet(digests)
+
+    part = {name: src[name].join(touched, "order_id", "left_semi").select(*src[name].columns) for name in FACT_SOURCES}
+    fresh = rows_to_insert(None, build_conformed("fact_sales", part), [line], columns)
+    old = spark.table(wh.table("fact_sales")).join(touched, "order_id", "left_semi").select(F.struct(*columns).alias("old"))
     new = fresh.select(F.struct(*columns).alias("new"))
-    same_line = [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in line]
-    change = (F.when(F.col("old").isNull(), "inserted")
-              .when(F.col("new").isNull() | F.col("old").eqNullSafe(F.col("new")), "unchanged").otherwise("updated"))
-    compared = work_dir(spark, "fact-changes")
-    (old.join(new, same_line[0] & same_line[1], "full_outer")
-     .select(change.alias("change"), F.coalesce("new", "old").alias("row")).select("change", "row.*")
-     .write.parquet(compared))
-    changes = spark.read.parquet(compared)
-    if changes.where("change != 'unchanged'").limit(1).count():
-        store_rows(spark, wh, {"fact_sales": changes}, replace=True)
-    return changes
+    same_line = [F.col(f"old.{c}") == F.col(f"new.{c}") for c in line]
+    (new.join(old, same_line[0] & same_line[1], "left").where(~F.col("old").eqNullSafe(F.col("new")))
+     .select("new.*", F.col("old").isNotNull().alias("replaces")).write.parquet(changes))
+    changed = spark.read.schema("order_id string, order_item_id smallint, replaces boolean").parquet(changes)
+    if touched.limit(1).count():
+        add_load(spark, wh, load, "fact_sales")
+        publish_version(spark, wh, loads | {"fact_sales": [*loads["fact_sales"], load], DIGESTS: [*loads.get(DIGESTS, []), load]})
+    kind = F.when(F.col("replaces"), "updated").when(~F.col("replaces"), "inserted").otherwise("unchanged")
+    return spark.table(wh.table("fact_sales")).join(changed, line, "left").withColumn("change", kind).select("change", *columns)

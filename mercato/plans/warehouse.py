@@ -72,6 +72,17 @@ class Warehouse:
         """All loads of a star table, also unpublished ones; readers don't use it."""
         return self.table(f"{name}_loads")
 
+    def rows_of(self, name: str, loads: str) -> str:
+        """A query for a star table's rows in some loads: ``loads`` is SQL that lists them.
+
+        A fact line marked ``replaces`` takes the place of the same line in earlier loads.
+        """
+        rows = f"SELECT {', '.join(STAR_TABLES[name].column_names)} FROM {self.loads(name)} old WHERE load IN ({loads})"
+        if name != "fact_sales":
+            return rows
+        return (f"{rows} AND NOT EXISTS (SELECT 1 FROM {self.loads(name)} new WHERE new.replaces AND new.load IN ({loads}) "
+                "AND new.order_id = old.order_id AND new.order_item_id = old.order_item_id AND new.load > old.load)")
+
     @staticmethod
     def fresh(root: str, prefix: str = "warehouse") -> "Warehouse":
         ns = f"{prefix}_{uuid.uuid4().hex[:10]}"
@@ -103,11 +114,12 @@ def create_warehouse_model(spark: SparkSession, wh: Warehouse) -> DataFrame:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {versions} (version int, table_name string, load string) USING parquet "
                   f"LOCATION '{wh.location}/{VERSIONS}'")
         for name, table in STAR_TABLES.items():
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.loads(name)} ({table.ddl}, load string) USING parquet "
+            marks = ", replaces boolean" if name == "fact_sales" else ""
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.loads(name)} ({table.ddl}{marks}, load string) USING parquet "
                       f"PARTITIONED BY (load) LOCATION '{wh.location}/{name}'")
-            spark.sql(f"CREATE OR REPLACE VIEW {wh.table(name)} AS SELECT {', '.join(table.column_names)} "
-                      f"FROM {wh.loads(name)} WHERE load IN (SELECT load FROM {versions} WHERE table_name = '{name}' "
-                      f"AND version = (SELECT max(version) FROM {versions}))")
+            latest = (f"SELECT load FROM {versions} WHERE table_name = '{name}' "
+                      f"AND version = (SELECT max(version) FROM {versions})")
+            spark.sql(f"CREATE OR REPLACE VIEW {wh.table(name)} AS {wh.rows_of(name, latest)}")
         for name, sql in view_sql(f"`{wh.namespace}`").items():
             spark.sql(f"CREATE OR REPLACE VIEW {wh.table(name)} AS {sql}")
     schema = "object_name string, object_type string, existed boolean"
@@ -123,18 +135,23 @@ def published_loads(spark: SparkSession, wh: Warehouse, version: int | None = No
     if version is None:
         version = records.agg(F.max("version")).first()[0] or 0
     loads: dict[str, list[str]] = {t: [] for t in STAR_TABLES}
-    for r in records.where(F.col("version") == version).collect():
-        loads[r["table_name"]].append(r["load"])
+    for r in records.where(F.col("version") == version).orderBy("load").collect():
+        loads.setdefault(r["table_name"], []).append(r["load"])
     return version, loads
 
 
+def new_load(spark: SparkSession, wh: Warehouse) -> tuple[str, dict[str, list[str]]]:
+    """A name for the next load, which sorts after all earlier ones, and the loads published so far."""
+    version, loads = published_loads(spark, wh)
+    return f"{version + 1:08d}-{uuid.uuid4().hex}", loads
+
+
 def read_version(spark: SparkSession, wh: Warehouse, version: int) -> dict[str, DataFrame]:
     """The five tables as a version left them."""
     found, loads = published_loads(spark, wh, version)
     if not any(loads.values()):
         raise ValueError(f"{wh.namespace} has no version {found}")
-    return {t: spark.table(wh.loads(t)).where(F.col("load").isin(loads[t])).select(*STAR_TABLES[t].column_names)
-            for t in STAR_TABLES}
+    return {t: spark.sql(wh.rows_of(t, ", ".join(f"'{load}'" for load in loads[t]) or "NULL")) for t in STAR_TABLES}
 
 
 def load_folder(wh: Warehouse, load: str, table: str) -> str:
@@ -156,17 +173,14 @@ def publish_version(spark: SparkSession, wh: Warehouse, loads: dict[str, list[st
     return version
 
 
-def store_rows(spark: SparkSession, wh: Warehouse, tables: dict[str, DataFrame], replace: bool = False) -> int:
-    """Publish rows of some tables together as the next version, without checks.
-
-    They are added to the stored rows, or take their place with ``replace``.
-    """
-    load, (_, loads) = uuid.uuid4().hex, published_loads(spark, wh)
+def store_rows(spark: SparkSession, wh: Warehouse, tables: dict[str, DataFrame]) -> int:
+    """Add rows to some tables, without checks, and publish them together as the next version."""
+    load, loads = new_load(spark, wh)
     run_concurrently({t: (lambda t=t, df=df: df.select(*STAR_TABLES[t].column_names).write.parquet(
         load_folder(wh, load, t))) for t, df in tables.items()})
     for t in tables:
         add_load(spark, wh, load, t)
-    return publish_version(spark, wh, loads | {t: [load] if replace else [*loads[t], load] for t in tables})
+    return publish_version(spark, wh, loads | {t: [*loads[t], load] for t in tables})
 
 
 # ------------------------------------------------------ staging and publish
@@ -270,7 +284,7 @@ def warehouse_load(spark: SparkSession, wh: Warehouse, star: StarSchema) -> Data
     next version. Returns table_name, input_rows, inserted_rows and skipped_rows.
     """
     create_warehouse_model(spark, wh)
-    load, (_, loads) = uuid.uuid4().hex, published_loads(spark, wh)
+    load, loads = new_load(spark, wh)
     _, inserted = validate_load(wh, star, load)
     given = star.counts or run_concurrently({t: (lambda t=t: star.tables[t].count()) for t in STAR_TABLES})
     grown = [t for t in STAR_TABLES if inserted[t]]
@@ -284,16 +298,11 @@ def warehouse_load(spark: SparkSession, wh: Warehouse, star: StarSchema) -> Data
 
 def version_report(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Per version and table: version, table_name, rows and added_rows, those beyond the version before."""
-    counts = _union([spark.table(wh.loads(t)).groupBy("load").agg(F.count(F.lit(1)).alias("n"))
-                     .select(F.lit(t).alias("table_name"), "load", "n") for t in STAR_TABLES])
-    records = spark.table(wh.table(VERSIONS))
-    before = Window.partitionBy("table_name").orderBy("version")
-    rows = F.coalesce(F.sum("n"), F.lit(0))
-    tables = F.explode(F.array(*[F.lit(t) for t in STAR_TABLES])).alias("table_name")
-    return (records.select("version").distinct().select("version", tables)
-            .join(records.join(counts, ["table_name", "load"]), ["version", "table_name"], "left")
-            .groupBy("version", "table_name").agg(rows.alias("rows"))
-            .withColumn("added_rows", F.col("rows") - F.coalesce(F.lag("rows").over(before), F.lit(0))))
+    versions = range(1, published_loads(spark, wh)[0] + 1)
+    counts = _union([df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(v).alias("version"), F.lit(t).alias("table_name"), "rows")
+                     for v in versions for t, df in read_version(spark, wh, v).items()])
+    before = F.lag("rows", 1, 0).over(Window.partitionBy("table_name").orderBy("version"))
+    return counts.withColumn("added_rows", F.col("rows") - before)
 
 
 def post_load_controls(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -374,7 +383,7 @@ def incremental_customer_dimension(stored_dim: DataFrame, customers: DataFrame)
 
 __all__ = [
     "LoadRejected", "Warehouse", "create_warehouse_model", "export_csv",
-    "incremental_customer_dimension", "post_load_controls", "publish_star", "publish_version", "published_loads",
+    "incremental_customer_dimension", "load_folder", "new_load", "post_load_controls", "publish_star", "publish_version", "published_loads",
     "read_back_csv", "read_version", "stage_star", "store_rows", "validate_load", "version_report", "warehouse_load",
     "warehouse_object_counts",
 ]

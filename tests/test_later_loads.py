@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from mercato.contracts import ALL_SOURCES, FACT_SALES, MODEL_SOURCES
+from mercato.contracts import ALL_SOURCES, MODEL_SOURCES
 from mercato.plans import jobs
 from mercato.plans import later_loads as L
 from mercato.plans import model as M
@@ -45,23 +45,31 @@ def test_later_export_keeps_stored_keys_and_stores_every_line(spark, src, scratc
     assert all(r["inserted_rows"] == 0 for r in again)
 
 
-def test_refresh_replaces_what_changed(spark, src, scratch):
+def test_refresh_writes_only_what_changed(spark, src, scratch):
     wh = W.Warehouse.fresh(scratch)
     W.create_warehouse_model(spark, wh)
-    full = M.build_conformed("fact_sales", src).dropDuplicates(["order_id", "order_item_id"]).select(
-        *FACT_SALES.column_names)
-    full.write.parquet(f"{scratch}/fact")
-    full = spark.read.parquet(f"{scratch}/fact")
-    part = F.pmod(F.hash("order_id"), F.lit(3))
-    older = full.where(part > 0).withColumn("is_late", F.when(part > 1, F.col("is_late")))
-    W.store_rows(spark, wh, {"fact_sales": older})
-    want = {"inserted": full.where(part == 0).count(),
-            "updated": full.where((part == 1) & F.col("is_late").isNotNull()).count()}
-    changes = L.refresh_fact(spark, wh, full)
+    third = F.pmod(F.hash("order_id"), F.lit(30))
+    late = src["order_reviews"].where(third == 1)  # reviews that come after the first export
+    older = src | {"shop_orders": src["shop_orders"].where(third > 0), "order_items": src["order_items"].where(third > 0),
+                   "order_reviews": src["order_reviews"].where(third > 1)}
+
+    def stored(sources):
+        return M.build_conformed("fact_sales", sources).dropDuplicates(["order_id", "order_item_id"])
+    before, full = stored(older), stored(src)
+    assert {r["change"] for r in L.refresh_fact(spark, wh, older).collect()} == {"inserted"}
+    assert diff(_rows(spark.table(wh.table("fact_sales"))), _rows(before), full.columns) is None
+
+    changes = L.refresh_fact(spark, wh, src)
     found = {r["change"]: r["count"] for r in changes.groupBy("change").count().collect()}
-    assert {k: found[k] for k in want} == want and sum(found.values()) == full.count()
+    assert found["inserted"] == full.where(third == 0).count()
+    assert found["updated"] == full.join(late.select("order_id"), "order_id", "left_semi").count()
     assert diff(_rows(spark.table(wh.table("fact_sales"))), _rows(full), full.columns) is None
-    assert {r["change"] for r in L.refresh_fact(spark, wh, full).select("change").distinct().collect()} == {"unchanged"}
+    assert diff(_rows(W.read_version(spark, wh, 1)["fact_sales"]), _rows(before), full.columns) is None
+    written = spark.read.parquet(W.load_folder(wh, W.published_loads(spark, wh)[1]["fact_sales"][-1], "fact_sales")).count()
+    assert written == found["inserted"] + found["updated"] < full.count() / 5
+
+    assert {r["change"] for r in L.refresh_fact(spark, wh, src).select("change").distinct().collect()} == {"unchanged"}
+    assert W.published_loads(spark, wh)[0] == 2
 
 
 def test_staged_tables_load_unchanged(spark, src, scratch):

@@ -9,7 +9,6 @@ from mercato.plans import later_loads as L
 from mercato.plans import model as M
 from mercato.plans import warehouse as W
 from mercato.sources import read_sources
-from tests.compare import diff
 
 
 class Stopped(Exception):
@@ -69,14 +68,3 @@ def test_a_load_stopped_anywhere_shows_nothing_of_itself(spark, exports, scratch
         (2, t): (len(after[t]), len(after[t]) - len(first[t])) for t in STAR_TABLES}
     with pytest.raises(ValueError, match="no version 7"):
         W.read_version(spark, wh, 7)
-
-
-def test_a_refresh_is_a_version_too(spark, exports, scratch):
-    wh = W.Warehouse.fresh(scratch)
-    W.create_warehouse_model(spark, wh)
-    old, new = (M.build_conformed("fact_sales", e).dropDuplicates(["order_id", "order_item_id"]) for e in exports)
-    W.store_rows(spark, wh, {"fact_sales": old})
-    L.refresh_fact(spark, wh, new)
-    for version, rows in ((1, old), (2, new)):
-        stored = W.read_version(spark, wh, version)["fact_sales"]
-        assert diff([tuple(r) for r in stored.collect()], [tuple(r) for r in rows.collect()], rows.columns) is None

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from mercato.contracts import ALL_SOURCES, DIM_DATE, MODEL_SOURCES, STAR_TABLES
 from mercato.plans import analysis as A
 from mercato.plans import checks as K
+from mercato.plans import insights as I
 from mercato.plans import layout as L
 from mercato.plans import model as M
 from mercato.plans import quality as Q
@@ -25,6 +26,7 @@ from mercato.plans import rollup as R
 from mercato.plans import warehouse as W
 from mercato.operators.insert import rows_to_insert
 from mercato.operators.profile import profile_tables
+from mercato.operators.sketches import all_column_sketches, merged_profile
 from mercato.session import run_concurrently, work_dir
 from mercato.sources import read_source, read_sources, reload_staged, source_shapes, write_csv
 
@@ -515,3 +517,34 @@ def shipping_distances(spark: SparkSession, source_dir: str) -> DataFrame:
     A.zip_locations(s["geolocation"]).write.parquet(path)
     return A.shipping_distances(s["order_items"], s["shop_orders"], s["customers"], s["sellers"],
                                 spark.read.parquet(path))
+
+
+# ---------------------------------------------------------------- insights
+
+
+def order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    orders = read_source(spark, source_dir, "shop_orders")
+    return I.order_backlog(orders, M.build_conformed("dim_date", {"shop_orders": orders}))
+
+
+def customer_address_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir, "customers", "shop_orders")
+    return I.customer_address_history(s["customers"], s["shop_orders"])
+
+
+def cross_selling(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.cross_selling(_enriched(spark, source_dir), read_source(spark, source_dir, "customers"))
+
+
+def clean_cities(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir, "customers", "sellers", "geolocation")
+    return I.clean_cities(s["customers"], s["sellers"], s["geolocation"])
+
+
+def review_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    return I.review_words(read_source(spark, source_dir, "order_reviews"))
+
+
+def stored_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store sketches of every source's columns and profile the sources from these alone."""
+    return merged_profile(_staged(all_column_sketches(read_sources(spark, source_dir, ALL_SOURCES), "first"), "column-sketches"))

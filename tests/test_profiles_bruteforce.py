@@ -10,6 +10,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from mercato.operators.sketches import column_sketches, merged_profile
 from mercato.contracts import ALL_SOURCES
 from mercato.plans import jobs
 
@@ -71,3 +72,21 @@ def test_exact_duplicates_equal_pandas(spark, data_dir):
     for t in ALL_SOURCES:
         df = pd.read_parquet(f"{data_dir}/odd/{t}.parquet")
         assert got[t] == int(df.duplicated().sum()), t
+
+
+def test_merged_sketches_profile_both_loads(spark, scratch):
+    """The second profile comes from stored sketches; the first load's data is not read again."""
+    first = spark.range(40_000).selectExpr("id", "cast(id % 7 as string) word", "if(id % 10 = 0, double('nan'), id / 4) x", "null n")
+    later = spark.range(20_000, 70_000).selectExpr("id", "'new' word", "id / 4 x", "cast(id as string) n")
+    first = first.withColumn("n", first["n"].cast("string"))
+    for load, df in (("first", first), ("later", later)):
+        column_sketches(df, "t", load).write.mode("append").parquet(f"{scratch}/sketches")
+    found = {r["column_name"]: r for r in merged_profile(spark.read.parquet(f"{scratch}/sketches")).collect()}
+    assert all((r["loads"], r["rows"]) == (2, 90_000) for r in found.values())
+    assert {c: r["null_count"] for c, r in found.items()} == {"id": 0, "word": 0, "x": 4000, "n": 40_000}
+    for column, distinct in (("id", 70_000), ("word", 8), ("n", 50_000)):
+        assert abs(found[column]["approx_distinct"] - distinct) <= 0.04 * distinct
+    ids = sorted([*range(40_000), *range(20_000, 70_000)])
+    assert abs(found["id"]["approx_median"] - ids[45_000]) < 0.02 * 70_000 and found["word"]["approx_median"] is None
+    empty = merged_profile(column_sketches(first.limit(0), "t", "none")).collect()
+    assert all((r["rows"], r["approx_distinct"], r["null_pct"], r["approx_q1"]) == (0, 0, None, None) for r in empty)

@@ -18,6 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mercato.session import work_dir
+
 BINS = 4096
 APPROX_ACCURACY = 10_000
 
@@ -53,7 +55,10 @@ def exact_quantiles_by_column(df: DataFrame, columns: Sequence[str],
 
     NULL and NaN are ignored; a column without values has None as quantiles.
     """
-    values = df.select(*[_number(c).alias(f"v{i}") for i, c in enumerate(columns)])
+    # Written once, so that each pass reads these columns alone instead of computing them again.
+    path = work_dir(df.sparkSession, "numbers")
+    df.select(*[_number(c).alias(f"v{i}") for i, c in enumerate(columns)]).write.parquet(path)
+    values = df.sparkSession.read.schema(", ".join(f"v{i} double" for i in range(len(columns)))).parquet(path)
     ends = values.agg(*[f(f"v{i}").alias(f"{name}{i}") for i in range(len(columns))
                         for name, f in (("n", F.count), ("low", F.min), ("high", F.max))]).first()
     n = [int(ends[f"n{i}"]) for i in range(len(columns))]

@@ -59,6 +59,24 @@ def _settle_crossing_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> Dat
     return entries.join(winners.select(F.col("__rank").alias("__won")), F.col("__rank") == F.col("__won"), "left_semi")
 
 
+def _first_per(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """The first row of every key in the given order.
+
+    Where the order names all columns, the ranked values are the row itself,
+    so each row travels once.
+    """
+    columns = [F.col(f"`{c}`") for c in rows.columns]
+    if set(rows.columns) == {c for c in order if isinstance(c, str)}:
+        best = F.min(F.struct(*[F.col(f"`{c}`") for c in order]))
+    else:
+        best = F.min_by(F.struct(*columns), _rank(order))
+    return rows.groupBy(*key).agg(best.alias("__row")).select("__row.*").select(*columns)
+
+
+def _rank(order: Sequence[str | Column]) -> Column:
+    return F.struct(*[F.col(f"`{c}`") if isinstance(c, str) else c for c in order])
+
+
 def rows_to_insert(stored: DataFrame | None, batch: DataFrame,
                    unique_keys: Sequence[Sequence[str]], order: Sequence[str | Column]) -> DataFrame:
     """The batch rows that an insert-if-absent would append, in any order.
@@ -74,17 +92,39 @@ def rows_to_insert(stored: DataFrame | None, batch: DataFrame,
     """
     keys = [list(k) for k in unique_keys]
     todo = batch if stored is None else _without(batch, stored, keys)
-    columns = [F.col(f"`{c}`") for c in batch.columns]
-    rank = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
-
-    def first_per(key: Sequence[str]) -> DataFrame:
-        best = todo.groupBy(*key).agg(F.min_by(F.struct(*columns, rank.alias("__rank")), rank).alias("__row"))
-        return best.select("__row.*")
-
-    first = first_per(keys[0])
+    first = _first_per(todo, keys[0], order)
     if any(first.groupBy(*key).count().where("count > 1").limit(1).count() for key in keys[1:]):
         # Rows that agree on all keys stand or fall with the first of them.
         names = list(dict.fromkeys(c for key in keys for c in key))
-        ranked = first_per(names).withColumn("__rank", F.struct("__rank", *names))
+        ranked = _first_per(todo, names, order).withColumn("__rank", F.struct(_rank(order), *names))
         first = _settle_crossing_keys(ranked, keys)
-    return first.select(*columns)
+    return first.select(*[F.col(f"`{c}`") for c in batch.columns])
+
+
+def written_rows_to_insert(stored: DataFrame | None, batch: DataFrame,
+                           unique_keys: Sequence[Sequence[str]], order: Sequence[str | Column]) -> DataFrame:
+    """``rows_to_insert`` for a batch that lies in files and is cheap to read again.
+
+    The keys are looked through first. Rows that share no key with another
+    batch row need no ranking and aren't moved for it; the others alone are
+    settled. The keys found are written, so that a few are sent to the rows.
+    """
+    spark, folder = batch.sparkSession, work_dir(batch.sparkSession, "repeated-keys")
+    repeated = []
+    for i, key in enumerate(unique_keys):
+        found = batch.groupBy(*key).count().where("count > 1").select(*key)
+        found.write.parquet(f"{folder}/{i}")
+        found = spark.read.schema(found.schema).parquet(f"{folder}/{i}")
+        if found.limit(1).count():
+            repeated.append((list(key), found))
+    single = batch if stored is None else _without(batch, stored, unique_keys)
+    if not repeated:
+        return single
+    for key, found in repeated:
+        single = _join_keys(single, found, key, "left_anti")
+    # Every row with a repeated key, once, whichever of its keys repeats.
+    shared, rest = [], batch
+    for key, found in repeated:
+        shared.append(_join_keys(rest, found, key, "left_semi"))
+        rest = _join_keys(rest, found, key, "left_anti")
+    return single.unionByName(rows_to_insert(stored, reduce(DataFrame.unionByName, shared), unique_keys, order))

@@ -24,7 +24,7 @@ from mercato.plans import model as M
 from mercato.plans import quality as Q
 from mercato.plans import rollup as R
 from mercato.plans import warehouse as W
-from mercato.operators.insert import rows_to_insert
+from mercato.operators.insert import written_rows_to_insert
 from mercato.operators.profile import profile_tables
 from mercato.operators.sketches import all_column_sketches, merged_profile
 from mercato.session import run_concurrently, work_dir
@@ -405,9 +405,9 @@ def append_if_absent(spark: SparkSession, path: str, batch: DataFrame, unique_ke
     absent; returns the number of rows inserted. Rows come in the order of the
     columns ``first_by``, then of all others."""
     stored = spark.read.parquet(path)
-    order = [F.col(f"`{c}`") for c in dict.fromkeys([*first_by, *batch.columns])]
+    order = list(dict.fromkeys([*first_by, *batch.columns]))
     obs = Observation(f"append_{uuid.uuid4().hex[:6]}")
-    (rows_to_insert(stored, batch, unique_keys, order).observe(obs, F.count(F.lit(1)).alias("rows"))
+    (written_rows_to_insert(stored, batch, unique_keys, order).observe(obs, F.count(F.lit(1)).alias("rows"))
      .write.mode("append").parquet(path))
     return int(obs.get.get("rows", 0))
 

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from mercato.contracts import DIM_CUSTOMER, FACT_SALES, STAR_TABLES, UNKNOWN, VIEW_NAMES
 from mercato.functions import state_region
 from mercato.operators import constraints as C
-from mercato.operators.insert import rows_to_insert
+from mercato.operators.insert import written_rows_to_insert
 from mercato.operators.keys import extend_dense_keys
 from mercato.plans.checks import assert_grain
 from mercato.plans.model import (
@@ -254,11 +254,12 @@ def validate_load(wh: Warehouse, star: StarSchema, load: str) -> tuple[dict[str,
     rows and their counts.
     """
     spark = next(iter(star.wide.values())).sparkSession
-    stored = {t: spark.table(wh.table(t)) for t in STAR_TABLES}
+    stored, loads = {t: spark.table(wh.table(t)) for t in STAR_TABLES}, published_loads(spark, wh)[1]
     row_checks = {t: (lambda t=t: C.row_violations(star.wide[t], STAR_TABLES[t])
                       .where("violating_rows > 0").collect()) for t in STAR_TABLES}
     staging = {t: (lambda t=t, df=df: write_observed(
-        rows_to_insert(stored[t], df, STAR_TABLES[t].unique_keys, _total_order(df)).select(*STAR_TABLES[t].column_names),
+        written_rows_to_insert(stored[t] if loads[t] else None, df, STAR_TABLES[t].unique_keys, df.columns)
+        .select(*STAR_TABLES[t].column_names),
         lambda d, t=t: d.write.parquet(load_folder(wh, load, t)))) for t, df in star.tables.items()}
     done = run_concurrently({**{f"check:{t}": f for t, f in row_checks.items()},
                              **{f"stage:{t}": f for t, f in staging.items()}})

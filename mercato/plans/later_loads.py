@@ -18,7 +18,7 @@ from mercato.operators.insert import rows_to_insert
 from mercato.operators.keys import extend_dense_keys
 from mercato.plans.model import StarSchema, build_conformed, conform
 from mercato.plans.warehouse import (
-    Warehouse, add_load, create_warehouse_model, load_folder, new_load, publish_version, published_loads, read_back_csv,
+    REPLACED, Warehouse, add_load, create_warehouse_model, load_folder, new_load, publish_version, published_loads, read_back_csv,
     stage_star, warehouse_load,
 )
 from mercato.session import work_dir
@@ -135,6 +135,7 @@ def refresh_fact(spark: SparkSession, wh: Warehouse, src: dict[str, DataFrame])
      .select("new.*", F.col("old").isNotNull().alias("replaces")).write.parquet(changes))
     changed = spark.read.schema("order_id string, order_item_id smallint, replaces boolean").parquet(changes)
     if touched.limit(1).count():
+        changed.where("replaces").select(*line, F.lit(load).alias("load")).write.insertInto(wh.table(REPLACED))
         add_load(spark, wh, load, "fact_sales")
         publish_version(spark, wh, loads | {"fact_sales": [*loads["fact_sales"], load], DIGESTS: [*loads.get(DIGESTS, []), load]})
     kind = F.when(F.col("replaces"), "updated").when(~F.col("replaces"), "inserted").otherwise("unchanged")

@@ -51,6 +51,8 @@ def view_sql(namespace: str) -> dict[str, str]:
 
 # Which loads make up each table: version, table_name, load.
 VERSIONS = "warehouse_versions"
+# Fact lines that a load stored anew: order_id, order_item_id, load.
+REPLACED = "replaced_lines"
 
 
 class LoadRejected(ValueError):
@@ -75,12 +77,13 @@ class Warehouse:
     def rows_of(self, name: str, loads: str) -> str:
         """A query for a star table's rows in some loads: ``loads`` is SQL that lists them.
 
-        A fact line marked ``replaces`` takes the place of the same line in earlier loads.
+        A fact line takes the place of the same line in earlier loads. Such lines are listed in a
+        small table of their own: while it is empty or short, the fact is read without moving its rows.
         """
         rows = f"SELECT {', '.join(STAR_TABLES[name].column_names)} FROM {self.loads(name)} old WHERE load IN ({loads})"
         if name != "fact_sales":
             return rows
-        return (f"{rows} AND NOT EXISTS (SELECT 1 FROM {self.loads(name)} new WHERE new.replaces AND new.load IN ({loads}) "
+        return (f"{rows} AND NOT EXISTS (SELECT 1 FROM {self.table(REPLACED)} new WHERE new.load IN ({loads}) "
                 "AND new.order_id = old.order_id AND new.order_item_id = old.order_item_id AND new.load > old.load)")
 
     @staticmethod
@@ -113,9 +116,10 @@ def create_warehouse_model(spark: SparkSession, wh: Warehouse) -> DataFrame:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{wh.namespace}` LOCATION '{wh.location}'")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {versions} (version int, table_name string, load string) USING parquet "
                   f"LOCATION '{wh.location}/{VERSIONS}'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.table(REPLACED)} (order_id string, order_item_id smallint, load string) "
+                  f"USING parquet LOCATION '{wh.location}/{REPLACED}'")
         for name, table in STAR_TABLES.items():
-            marks = ", replaces boolean" if name == "fact_sales" else ""
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.loads(name)} ({table.ddl}{marks}, load string) USING parquet "
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {wh.loads(name)} ({table.ddl}, load string) USING parquet "
                       f"PARTITIONED BY (load) LOCATION '{wh.location}/{name}'")
             latest = (f"SELECT load FROM {versions} WHERE table_name = '{name}' "
                       f"AND version = (SELECT max(version) FROM {versions})")

@@ -7,7 +7,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from mercato.contracts import MODEL_SOURCES
 from mercato.operators.insert import rows_to_insert, written_rows_to_insert
+from mercato.plans import model as M
+from mercato.plans import warehouse as W
+from mercato.sources import read_sources
 
 
 def plan_of(df, capsys) -> str:
@@ -31,3 +35,10 @@ def test_repeated_and_crossing_keys_settle_alike_in_files(spark, filled):
 def test_rows_with_keys_of_their_own_are_not_moved(spark, capsys):
     batch = spark.range(50).select("id", (F.col("id") * 2).alias("other"))
     assert "Exchange" not in plan_of(written_rows_to_insert(None, batch, [["id"], ["other"]], batch.columns), capsys)
+
+
+def test_stored_fact_is_read_without_moving_its_rows(spark, data_dir, scratch, capsys):
+    wh = W.Warehouse.fresh(scratch)
+    src = read_sources(spark, f"{data_dir}/sf0.001", MODEL_SOURCES)
+    W.warehouse_load(spark, wh, W.stage_star(M.build_star_schema(src), f"{scratch}/stage"))
+    assert "hashpartitioning(order_id" not in plan_of(spark.table(wh.table("fact_sales")), capsys)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.contracts import FACT_SALES, STAR_TABLES
@@ -107,6 +107,12 @@ def stored_digests(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return seen.groupBy("order_id").agg(F.max_by("digest", "load").alias("digest"))
 
 
+def row_digest(columns: list[str]) -> Column:
+    """128 bits that tell rows apart, also by which of their values are NULL."""
+    values = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]
+    return F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b"))
+
+
 def refresh_fact(spark: SparkSession, wh: Warehouse, src: dict[str, DataFrame]) -> DataFrame:
     """Bring the stored fact up to date with a newer export of its sources.
 
@@ -128,11 +134,11 @@ def refresh_fact(spark: SparkSession, wh: Warehouse, src: dict[str, DataFrame])
 
     part = {name: src[name].join(touched, "order_id", "left_semi").select(*src[name].columns) for name in FACT_SOURCES}
     fresh = rows_to_insert(None, build_conformed("fact_sales", part), [line], columns)
-    old = spark.table(wh.table("fact_sales")).join(touched, "order_id", "left_semi").select(F.struct(*columns).alias("old"))
-    new = fresh.select(F.struct(*columns).alias("new"))
-    same_line = [F.col(f"old.{c}") == F.col(f"new.{c}") for c in line]
-    (new.join(old, same_line[0] & same_line[1], "left").where(~F.col("old").eqNullSafe(F.col("new")))
-     .select("new.*", F.col("old").isNotNull().alias("replaces")).write.parquet(changes))
+    # Of a stored line, only its key and digest have to meet the new one.
+    old = (spark.table(wh.table("fact_sales")).select(*line, row_digest(columns).alias("old"))
+           .join(touched, "order_id", "left_semi"))
+    (fresh.join(old, line, "left").where(~F.col("old").eqNullSafe(row_digest(columns)))
+     .select(*columns, F.col("old").isNotNull().alias("replaces")).write.parquet(changes))
     changed = spark.read.schema("order_id string, order_item_id smallint, replaces boolean").parquet(changes)
     if touched.limit(1).count():
         changed.where("replaces").select(*line, F.lit(load).alias("load")).write.insertInto(wh.table(REPLACED))

@@ -158,9 +158,9 @@ def build_fact_sales(orders: DataFrame, items: DataFrame, payments: DataFrame,
 
     All per-order inputs (line count, order attributes, payment and review
     aggregates) share the order_id hash partitioning and are joined to each
-    other without further shuffles; the lines then meet that one per-order
-    table in a single left join, which adaptive execution can split when
-    one order is hot. The job fails if order_id repeats in shop_orders.
+    other and to the lines, which alone are moved in full. The fact so lies
+    by order_id, and grouping it by line moves nothing again. The job fails if
+    order_id repeats in shop_orders.
     """
     line_counts = items.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("item_count"))
@@ -170,7 +170,7 @@ def build_fact_sales(orders: DataFrame, items: DataFrame, payments: DataFrame,
                  .join(aggregate_payments(payments), "order_id", "left")
                  .join(aggregate_reviews(reviews), "order_id", "left"))
     lines = items.withColumn("shipping_limit_date", parse_timestamp("shipping_limit_date"))
-    fact = join_null_safe(lines, per_order, "order_id")
+    fact = lines.join(per_order, "order_id", "left")  # no entry has a NULL id
     return fact.withColumns({"sales_value": F.col("price"), "freight_total": F.col("freight_value")}).select(
         *FACT_SALES.column_names)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mercato.contracts import MODEL_SOURCES
 from mercato.operators.insert import rows_to_insert, written_rows_to_insert
+from mercato.plans import later_loads as L
 from mercato.plans import model as M
 from mercato.plans import warehouse as W
 from mercato.sources import read_sources
@@ -42,3 +43,9 @@ def test_stored_fact_is_read_without_moving_its_rows(spark, data_dir, scratch, c
     src = read_sources(spark, f"{data_dir}/sf0.001", MODEL_SOURCES)
     W.warehouse_load(spark, wh, W.stage_star(M.build_star_schema(src), f"{scratch}/stage"))
     assert "hashpartitioning(order_id" not in plan_of(spark.table(wh.table("fact_sales")), capsys)
+
+
+def test_row_digest_tells_moved_nulls_apart(spark):
+    rows = spark.createDataFrame([("x", None), (None, "x"), ("x", None)], "a string, b string")
+    one, other, again = (r[0] for r in rows.select(L.row_digest(["a", "b"])).collect())
+    assert one == again != other

@@ -22,6 +22,9 @@ DEFAULT_NULL_TOKENS = (
     "nan", "null",
 )
 
+# Fields may hold line breaks, so a file is read by one task. This bounds it.
+ROWS_PER_FILE = 500_000
+
 _READ_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"',
                  "mode": "FAILFAST"}
 
@@ -82,6 +85,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     Fields holding the delimiter, quotes or line breaks are quoted with quotes
     doubled; NULL is an empty unquoted field and an empty text is ``""``;
     leading and trailing blanks are kept.
+    A file holds at most ``ROWS_PER_FILE`` rows.
     Timestamps are written as ``yyyy-MM-dd HH:mm:ss`` plus a fraction only
     when there is one; there is no index column.
     """
@@ -92,6 +96,7 @@ def write_csv(df: DataFrame, path: str) -> None:
             c = c.cast("string")
         cols.append(c.alias(f.name))
     (df.select(*cols).write.mode("overwrite")
+       .option("maxRecordsPerFile", ROWS_PER_FILE)
        .option("header", "true").option("quote", '"').option("escape", '"')
        .option("nullValue", "").option("emptyValue", '""')
        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")

@@ -12,7 +12,7 @@ from mercato.operators.insert import rows_to_insert, written_rows_to_insert
 from mercato.plans import later_loads as L
 from mercato.plans import model as M
 from mercato.plans import warehouse as W
-from mercato.sources import read_sources
+from mercato.sources import csv, read_sources
 
 
 def plan_of(df, capsys) -> str:
@@ -49,3 +49,10 @@ def test_row_digest_tells_moved_nulls_apart(spark):
     rows = spark.createDataFrame([("x", None), (None, "x"), ("x", None)], "a string, b string")
     one, other, again = (r[0] for r in rows.select(L.row_digest(["a", "b"])).collect())
     assert one == again != other
+
+
+def test_csv_files_are_bounded(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 10)
+    csv.write_csv(spark.range(35).coalesce(1), f"{scratch}/t")
+    sizes = csv.read_csv(spark, f"{scratch}/t").groupBy(F.input_file_name()).count().collect()
+    assert sorted(r["count"] for r in sizes) == [5, 10, 10, 10]

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 from corpus_pipeline import drop_contaminated, keep_one_copy
+from mercato.llm.storage import CLEAN_UP, stage
 
 DOCUMENTS = "doc_id long, text string"
 ITEM = "which of these ten made up words comes last of all"
@@ -30,3 +33,14 @@ def test_one_row_stays_of_repeated_rows_and_copies_without_id(spark):
     rows = [(10, a), (10, a), (9, a), (None, a), (None, b), (None, b), (3, c), (4, None), (4, None)]
     kept = keep_one_copy(spark, spark.createDataFrame(rows, DOCUMENTS), "").collect()
     assert sorted(map(tuple, kept), key=str) == sorted([(9, a), (None, b), (3, c), (4, None)], key=str)
+
+
+def test_a_written_stage_leaves_no_shuffle_files(spark):
+    def shuffle_files() -> set[str]:
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {f for folder in folders for _, _, files in os.walk(folder) for f in files if f.startswith("shuffle_")}
+
+    before, setting = shuffle_files(), spark.conf.get(CLEAN_UP, None)
+    written = stage(spark.range(1000).groupBy("id").count(), "numbers")
+    assert shuffle_files() <= before and spark.conf.get(CLEAN_UP, None) == setting
+    assert written.count() == 1000

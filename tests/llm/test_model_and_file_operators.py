@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import glob
 import gzip
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -14,7 +16,7 @@ from mercato.llm import toxicity
 from mercato.llm.archives import make_record, read_archives, salvage, write_archives
 from mercato.llm.fingerprints import fingerprint, likeness
 from mercato.llm.packing import Packer, best_fill, pack_documents
-from mercato.llm.quality import rate_quality
+from mercato.llm.quality import rate_quality, word_costs
 from mercato.llm.shingles import shingle_set
 from mercato.llm.token_files import FILE_END, TokenFile, read_frames, token_positions, write_tokens
 from mercato.llm.tokens import Encoder
@@ -147,6 +149,60 @@ def test_quality_depends_on_words_and_their_order(spark):
     assert 2 * known < min(turned, unknown)
 
 
+def plain_costs(trusted: list[list[str]], text: list[str]) -> float:
+    """The cost of ``text`` by all its three-word runs under the counts of ``trusted``, whose discounts are fixed."""
+    edged = [["<", "<", *words, "<", "<"] for words in (*trusted, text)]
+    *seen, own = [list(zip(w, w[1:], w[2:])) for w in edged]
+    three = Counter(run for runs in seen for run in runs)
+    two = Counter(run[1:] for run in three)
+    one = Counter(run[1:] for run in two)
+    tables = [one, two, three]
+    offs = []
+    for table in tables:
+        n = [Counter(table.values())[k] or 1 for k in range(1, 5)]
+        y = n[0] / (n[0] + 2 * n[1])
+        offs.append([min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.1) for k in (1, 2, 3)])
+
+    def share(run: tuple[str, ...]) -> float:
+        table, off = tables[len(run) - 1], offs[len(run) - 1]
+        after = [c for r, c in table.items() if r[:-1] == run[:-1]]
+        left = sum(off[min(c, 3) - 1] for c in after)
+        if len(run) == 1:
+            shorter = left / sum(after) / (len(table) + 1)
+        else:
+            shorter = share(run[1:]) * (left / sum(after) if after else 1)
+        return shorter + (table[run] - off[min(table[run], 3) - 1]) / sum(after) if table[run] else shorter
+
+    return -sum(np.log(share(run)) for run in own)
+
+
+def test_text_costs_equal_a_plain_model(spark):
+    # Made-up texts; the model of the even ones scores the odd ones.
+    pick = random.Random(3)
+    texts = [[pick.choice("abcdefgh") for _ in range(pick.randint(1, 30))] for _ in range(40)]
+    rows = spark.createDataFrame([(i << 8 | i % 2, " ".join(t)) for i, t in enumerate(texts)], "doc long, text string")
+    trusted = rows.where("doc % 2 = 0")
+    found = {r.doc >> 8: (r.words, r.cost) for r in word_costs(rows, trusted).collect()}
+    assert sorted(found) == list(range(1, 40, 2))
+    for i, (words, cost) in found.items():
+        assert words == len(texts[i]) + 2
+        assert cost == pytest.approx(plain_costs(texts[::2], texts[i]))
+
+
+def folders(spark, name: str) -> set[str]:
+    return set(glob.glob(f"{spark.conf.get('spark.checkpoint.dir').removeprefix('file:')}/mercato/{name}-*"))
+
+
+def test_the_word_model_is_removed_after_use(spark):
+    # Made-up texts.
+    documents = spark.createDataFrame([(i, f"one two three {i}", "en") for i in range(20)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(20)], "doc_id long, quality int")
+    names = ("three-words", "two-words", "two-word-shares", "word-model")
+    before = [folders(spark, name) for name in names]
+    assert rate_quality(documents, labels).where("perplexity > 0").count() == 20
+    assert [folders(spark, name) for name in names] == before
+
+
 def test_insults_count_though_ordinary_texts_quote_them():
     # Made-up texts with a made-up insult, which one ordinary text in twenty quotes.
     pick = random.Random(5)

@@ -9,8 +9,9 @@ largest coordinates in the same way. What survives is verified on the full
 sets.
 
 Large groups of copies cost no pairs: equal sets are one node, every node of
-a band is first compared with the band's smallest node only, and after that
-only nodes that are still in different components are compared.
+a band is first compared with the band's smallest node only, then with a few
+leads outside its component, and after that only nodes that are still in
+different components are compared.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ GROUPS = 256
 # A coordinate this large may stand for any larger count.
 FULL = 255
 LEAF = 256
+# Members of a band that all others are compared with before the search of leaves.
+LEADS = 6
 _random = np.random.default_rng(20_240_229)
 FLIPS = _random.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
 FACTORS = _random.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -123,6 +126,25 @@ def search_leaves(seekers: pd.DataFrame, held: pd.DataFrame) -> np.ndarray:
     return np.asarray([(min(p), max(p)) for some in found for p in some], dtype=np.int64).reshape(-1, 2)
 
 
+def placed_members(members: DataFrame, components: DataFrame) -> DataFrame:
+    """``members`` with their component; a node without links is its own."""
+    return members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def with_leads(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Pairs of a band's members with ``LEADS`` of them that lie in other components.
+
+    Copies with different edits may each be far from one lead and near another.
+    Leads are chosen alike in all bands, so that bands ask for the same pairs.
+    """
+    placed = placed_members(members, components)
+    chosen = [F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(i))) for i in range(LEADS)]
+    leads = placed.groupBy("band").agg(F.array_distinct(F.array(*chosen)).alias("leads"))
+    return (placed.join(leads, "band").select("node", F.explode(F.filter("leads", lambda x: x["component"] != F.col("component")))
+                                              .alias("lead"))
+            .select(F.least("node", "lead.node").alias("a"), F.greatest("node", "lead.node").alias("b")).distinct())
+
+
 def across_components(members: DataFrame, points: DataFrame, components: DataFrame) -> DataFrame:
     """Pairs that share a band, lie in different components and may link.
 
@@ -130,7 +152,7 @@ def across_components(members: DataFrame, points: DataFrame, components: DataFra
     outside the band's largest component look for partners in every leaf: first
     at its largest coordinates, then, if these leave room, at its points.
     """
-    placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = placed_members(members, components)
     parts = placed.groupBy("band", "component").count()
     bands = (parts.groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("largest"),
                                        F.count("*").alias("n_parts"), F.sum("count").alias("n")).where("n_parts > 1"))
@@ -176,13 +198,18 @@ def near_copy_groups(documents: DataFrame, key: str = "doc_id", text: str = "tex
                   "candidate-texts")
     points = points.drop("words")
 
-    pairs = members.where("node != lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct()
     a, b = (points.toDF(*[f"{c}_{side}" for c in points.columns]) for side in "ab")
-    close = (pairs.join(a, F.col("a") == F.col("node_a")).join(b, F.col("b") == F.col("node_b"))
-             .where(may_link(F.col("size_a"), F.col("point_a"), F.col("size_b"), F.col("point_b"))).select("a", "b"))
-    links = stage(verify(close, texts), "copy-links")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        close = (pairs.join(a, F.col("a") == F.col("node_a")).join(b, F.col("b") == F.col("node_b"))
+                 .where(may_link(F.col("size_a"), F.col("point_a"), F.col("size_b"), F.col("point_b"))).select("a", "b"))
+        return stage(verify(close, texts), "copy-links")
+
+    links = linked(members.where("node != lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct())
+    members = members.select("node", "band")
+    links = links.unionByName(linked(with_leads(members, connected_components(links))))
     components = connected_components(links)
-    more = stage(verify(across_components(members.select("node", "band"), points, components), texts), "copy-links")
+    more = stage(verify(across_components(members, points, components), texts), "copy-links")
     components = connected_components(links.unionByName(more))
 
     placed = (described.select(key, "node", F.col("size").alias("n_shingles")).join(components, "node", "left")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercato.llm.line_spread import remove_spread_lines
-from mercato.llm.near_copies import near_copy_groups
+from mercato.llm.near_copies import LEADS, near_copy_groups, with_leads
 from mercato.llm.positional_index import benchmark_overlap, build_index, proximity_matches
 from mercato.llm.url_rules import judge_urls, pattern_rule, rule_table
 
@@ -48,6 +48,14 @@ def shingles(text: str | None) -> set[tuple]:
     return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
 
+def test_a_large_band_asks_for_few_pairs_and_only_between_components(spark):
+    members = spark.range(300).selectExpr("id as node", "explode(array(7L, 8L)) as band")
+    components = spark.range(100).selectExpr("id as node", "0L as component")
+    pairs = [tuple(r) for r in with_leads(members, components).collect()]
+    assert 299 - 100 <= len(set(pairs)) == len(pairs) <= 300 * LEADS
+    assert all(a < b and b >= 100 for a, b in pairs)
+
+
 def test_near_copies_equal_all_pairs(spark):
     rows = corpus()
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in

@@ -92,7 +92,8 @@ def phrase_matches(index: PositionalIndex, length: int) -> DataFrame:
     needed = (found.where(F.col("size") > RAREST_FIRST).join(rest, ["item", "start"])
               .withColumn("pos", F.col("at") + F.col("place") - F.col("start")))
     wanted = stage(needed.select("doc", "pos", "term").distinct(), "wanted-postings")
-    held = index.postings.join(wanted, ["doc", "pos", "term"], "left_semi").distinct()
+    # Hashed whatever its size: sorting all postings would spill, and few or many documents move alike.
+    held = index.postings.join(wanted.hint("shuffle_hash"), ["doc", "pos", "term"], "left_semi").distinct()
     full = (needed.join(held, ["doc", "pos", "term"]).groupBy("doc", "item", "start", "size", "at")
             .count().where(F.col("count") == F.col("size") - RAREST_FIRST).drop("count"))
     return found.where(F.col("size") <= RAREST_FIRST).unionByName(full)

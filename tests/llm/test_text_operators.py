@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mercato.llm.line_spread import remove_spread_lines
 from mercato.llm.near_copies import LEADS, near_copy_groups, with_leads
-from mercato.llm.positional_index import benchmark_overlap, build_index, proximity_matches
+from mercato.llm.positional_index import benchmark_overlap, build_index, phrase_matches, proximity_matches
 from mercato.llm.url_rules import judge_urls, pattern_rule, rule_table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -93,6 +93,17 @@ def test_benchmark_phrases_equal_a_scan_of_every_window(spark):
         assert (r.n_words, r.n_hit, r.item_ids, r.n_items) == (len(own), len(hit), sorted(named), len(named)), doc_id
 
 
+def test_postings_are_looked_up_alike_for_few_and_many_documents(spark, capsys):
+    documents = spark.createDataFrame([(1, "x a b c d y")], "doc_id long, text string")
+    items = spark.createDataFrame([("i", "a b c d")], "item_id string, text string")
+    found = phrase_matches(build_index(documents, items), 10)
+    capsys.readouterr()
+    found.explain()
+    semi = [line for line in capsys.readouterr().out.splitlines() if "LeftSemi" in line]
+    assert semi and all("ShuffledHashJoin" in line for line in semi)
+    assert [(r["at"], r["size"]) for r in found.collect()] == [(1, 4)]
+
+
 def test_proximity_finds_words_in_any_order(spark):
     docs = spark.createDataFrame([(1, "red x blue y green"), (2, "red " + "x " * 9 + "blue green"), (3, None)],
                                  "doc_id long, text string")

@@ -21,7 +21,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.llm.components import connected_components
@@ -177,6 +177,17 @@ def across_components(members: DataFrame, points: DataFrame, components: DataFra
     return pairs.mapInArrow(search, "a long, b long").distinct()
 
 
+def shared_bands(described: DataFrame) -> DataFrame:
+    """``band``, ``node`` and the band's smallest node (``lead``), for bands of several nodes.
+
+    Most bands hold one node only, so each row is moved once and its band looked at there.
+    """
+    band = Window.partitionBy("band")
+    return (described.where("node is not null").select("node", F.explode("bands").alias("band"))
+            .withColumns({"lead": F.min("node").over(band), "last": F.max("node").over(band)})
+            .where("lead != last").select("band", "node", "lead").distinct())
+
+
 def near_copy_groups(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of ``documents``: the key, ``n_shingles`` and ``component_id``.
 
@@ -186,16 +197,14 @@ def near_copy_groups(documents: DataFrame, key: str = "doc_id", text: str = "tex
     any equal texts; other columns are left out.
     """
     described = stage(describe(documents, key, text), "shingle-sets")
-    banded = described.where("node is not null").select("node", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("node").alias("lead"), F.max("node").alias("last"))
-    members = stage(banded.join(shared.where("lead != last").drop("last"), "band").distinct(), "shared-bands")
+    members = stage(shared_bands(described), "shared-bands")
 
     involved = members.select("node").distinct()
     points = stage(described.select("node", "words", "size", "point").join(involved, "node", "left_semi")
                    .dropDuplicates(["node"]), "points")
-    texts = stage(documents.select(F.xxhash64(text).alias("words"), F.col(text).alias("text"))
-                  .join(points.select("words", "node"), "words").dropDuplicates(["words", "node"]).drop("words"),
-                  "candidate-texts")
+    # Copies of a text become one before they are moved.
+    texts = stage(documents.select(F.xxhash64(text).alias("words"), F.col(text).alias("text")).dropDuplicates(["words"])
+                  .join(points.select("words", "node").hint("shuffle_hash"), "words").drop("words"), "candidate-texts")
     points = points.drop("words")
 
     a, b = (points.toDF(*[f"{c}_{side}" for c in points.columns]) for side in "ab")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercato.llm.line_spread import remove_spread_lines
-from mercato.llm.near_copies import LEADS, near_copy_groups, with_leads
+from mercato.llm.near_copies import LEADS, near_copy_groups, shared_bands, with_leads
 from mercato.llm.positional_index import benchmark_overlap, build_index, phrase_matches, proximity_matches
 from mercato.llm.url_rules import judge_urls, pattern_rule, rule_table
 
@@ -56,6 +56,15 @@ def test_a_large_band_asks_for_few_pairs_and_only_between_components(spark):
     assert all(a < b and b >= 100 for a, b in pairs)
 
 
+def test_members_of_shared_bands_are_moved_once(spark, capsys):
+    rows = [(1, [10, 20]), (2, [10, 30]), (2, [10, 30]), (None, None), (3, [40, 50])]
+    shared = shared_bands(spark.createDataFrame(rows, "node long, bands array<long>"))
+    capsys.readouterr()
+    shared.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, shared.collect())) == [(10, 1, 1), (10, 2, 1)]
+
+
 def test_near_copies_equal_all_pairs(spark):
     rows = corpus()
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in

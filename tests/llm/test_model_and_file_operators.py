@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mercato.llm import toxicity
+from mercato.llm import quality, toxicity
 from mercato.llm.archives import make_record, read_archives, salvage, write_archives
 from mercato.llm.fingerprints import fingerprint, likeness
 from mercato.llm.packing import Packer, best_fill, pack_documents
@@ -203,6 +203,20 @@ def test_the_word_model_is_removed_after_use(spark):
     assert [folders(spark, name) for name in names] == before
 
 
+def test_counts_go_before_texts_are_scored(spark, monkeypatch):
+    texts = spark.createDataFrame([(i, f"some plain words {i}") for i in range(20)], "doc long, text string")
+    kept, score = [], quality.text_costs
+    before = folders(spark, "three-words")
+
+    def watched(*args):
+        kept.append(len(folders(spark, "three-words") - before))
+        return score(*args)
+
+    monkeypatch.setattr(quality, "text_costs", watched)
+    assert word_costs(texts, texts).count() == 20
+    assert kept == [1, 0]
+
+
 def test_insults_count_though_ordinary_texts_quote_them():
     # Made-up texts with a made-up insult, which one ordinary text in twenty quotes.
     pick = random.Random(5)

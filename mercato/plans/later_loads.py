@@ -47,13 +47,32 @@ def keep_stored_keys(spark: SparkSession, wh: Warehouse, star: StarSchema) -> St
     return StarSchema(wide, {n: conform(df, STAR_TABLES[n]) for n, df in wide.items()})
 
 
+def mark_stored_lines(fact: DataFrame, stored: DataFrame) -> DataFrame:
+    """``fact`` with ``stored``: whether the line is among those of ``stored``.
+
+    A fact that lies by order_id stays where it is: the stored numbers of an
+    order's lines, which are small integers, come to it as one row.
+    """
+    numbers = stored.groupBy("order_id").agg(F.collect_set("order_item_id").alias("__numbers"))
+    known = F.array_contains("__numbers", F.col("order_item_id").try_cast("smallint"))
+    return fact.join(numbers, "order_id", "left").withColumn("stored", F.coalesce(known, F.lit(False))).drop("__numbers")
+
+
 def load_later_export(spark: SparkSession, wh: Warehouse, star: StarSchema) -> DataFrame:
     """Load a newer export: stored rows and keys stay, everything new is added.
 
-    The result is that of ``warehouse_load``, whose checks apply as well.
+    The result is that of ``warehouse_load``, whose checks apply as well. The
+    surrogate keys of ``star`` aren't used, so it need not be numbered. Rows meet
+    the stored ones once, before they are staged: new ids then have keys above
+    the stored maximum, and fact lines are marked.
     """
     create_warehouse_model(spark, wh)
-    staged = stage_star(keep_stored_keys(spark, wh, star), work_dir(spark, "later-load"))
+    top = {name: spark.table(wh.table(name)).agg(F.max(key)).first()[0] or 0 for name, (_, key) in NUMBERED.items()}
+    keyed = keep_stored_keys(spark, wh, star)
+    keyed.wide["fact_sales"] = mark_stored_lines(keyed.wide["fact_sales"], spark.table(wh.table("fact_sales")))
+    staged = stage_star(keyed, work_dir(spark, "later-load"))
+    staged.absent = {name: staged.tables[name].where(F.col(key) > top[name]) for name, (_, key) in NUMBERED.items()}
+    staged.absent["fact_sales"] = conform(staged.wide["fact_sales"].where("NOT stored"), FACT_SALES)
     return warehouse_load(spark, wh, staged)
 
 

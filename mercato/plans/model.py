@@ -12,9 +12,9 @@ reported as such instead of silently becoming NULL.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.contracts import (
@@ -76,8 +76,11 @@ def aggregate_payments(payments: DataFrame) -> DataFrame:
 
 def aggregate_reviews(reviews: DataFrame) -> DataFrame:
     """One row per non-NULL order_id: unrounded mean score over its rows
-    (repeats count again) and the number of distinct non-NULL review ids."""
-    return reviews.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
+    (repeats count again) and the number of distinct non-NULL review ids.
+
+    Reviews are dealt by order first, so that counting distinct ids moves nothing again."""
+    dealt = reviews.where(F.col("order_id").isNotNull()).select("order_id", "review_id", "review_score").repartition("order_id")
+    return dealt.groupBy("order_id").agg(
         F.avg(F.col("review_score").cast("double")).alias("review_score_average"),
         F.count_distinct("review_id").alias("review_count"))
 
@@ -102,22 +105,26 @@ def order_attributes(orders: DataFrame) -> DataFrame:
 # --------------------------------------------------------------- dimensions
 
 
-def build_dim_customer(customers: DataFrame) -> DataFrame:
+def _with_key(df: DataFrame, id_col: str, key_col: str, numbered: bool) -> DataFrame:
+    return with_dense_key(df, id_col, key_col) if numbered else df.withColumn(key_col, F.lit(None).cast("int"))
+
+
+def build_dim_customer(customers: DataFrame, numbered: bool = True) -> DataFrame:
     """One row per customers row with its region (``unknown`` if unlisted)
     and the dense rank of customer_id as ``customer_key``."""
-    keyed = with_dense_key(customers, "customer_id", "customer_key")
+    keyed = _with_key(customers, "customer_id", "customer_key", numbered)
     return keyed.withColumn("customer_region", state_region("customer_state", UNKNOWN)).select(
         *DIM_CUSTOMER.column_names)
 
 
-def build_dim_seller(sellers: DataFrame) -> DataFrame:
+def build_dim_seller(sellers: DataFrame, numbered: bool = True) -> DataFrame:
     """One row per sellers row with its region and the dense ``seller_key``."""
-    keyed = with_dense_key(sellers, "seller_id", "seller_key")
+    keyed = _with_key(sellers, "seller_id", "seller_key", numbered)
     return keyed.withColumn("seller_region", state_region("seller_state", UNKNOWN)).select(
         *DIM_SELLER.column_names)
 
 
-def build_dim_product(products: DataFrame, translation: DataFrame) -> DataFrame:
+def build_dim_product(products: DataFrame, translation: DataFrame, numbered: bool = True) -> DataFrame:
     """Products with their English category name and the dense ``product_key``.
 
     The translation must be unique on the category name (two NULLs repeat),
@@ -126,7 +133,7 @@ def build_dim_product(products: DataFrame, translation: DataFrame) -> DataFrame:
     """
     names = guard_unique(translation, ["product_category_name"], "category_translation")
     joined = join_null_safe(products, names, "product_category_name")
-    keyed = with_dense_key(joined, "product_id", "product_key")
+    keyed = _with_key(joined, "product_id", "product_key", numbered)
     return keyed.withColumns({
         "product_category_name": F.coalesce("product_category_name", F.lit(UNKNOWN)),
         "product_category_name_english": F.coalesce("product_category_name_english", F.lit(UNKNOWN)),
@@ -156,21 +163,17 @@ def build_fact_sales(orders: DataFrame, items: DataFrame, payments: DataFrame,
                      reviews: DataFrame) -> DataFrame:
     """One row per order_items row (repeats kept, no status filter).
 
-    All per-order inputs (line count, order attributes, payment and review
-    aggregates) share the order_id hash partitioning and are joined to each
-    other and to the lines, which alone are moved in full. The fact so lies
-    by order_id, and grouping it by line moves nothing again. The job fails if
-    order_id repeats in shop_orders.
+    Lines are moved once, by order_id, and counted where they meet; order
+    attributes, payment and review aggregates come to them there. The fact so
+    lies by order_id, and grouping it by line moves nothing again. The job fails
+    if order_id repeats in shop_orders.
     """
-    line_counts = items.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("item_count"))
-    per_order = (line_counts
-                 .join(guard_unique(order_attributes(orders), ["order_id"], "shop_orders"),
-                       "order_id", "left")
-                 .join(aggregate_payments(payments), "order_id", "left")
-                 .join(aggregate_reviews(reviews), "order_id", "left"))
-    lines = items.withColumn("shipping_limit_date", parse_timestamp("shipping_limit_date"))
-    fact = lines.join(per_order, "order_id", "left")  # no entry has a NULL id
+    in_order = F.count(F.lit(1)).over(Window.partitionBy("order_id"))
+    lines = items.withColumns({"shipping_limit_date": parse_timestamp("shipping_limit_date"),
+                               "item_count": F.when(F.col("order_id").isNotNull(), in_order)})
+    fact = (lines.join(guard_unique(order_attributes(orders), ["order_id"], "shop_orders"), "order_id", "left")
+            .join(aggregate_payments(payments), "order_id", "left")
+            .join(aggregate_reviews(reviews), "order_id", "left"))
     return fact.withColumns({"sales_value": F.col("price"), "freight_total": F.col("freight_value")}).select(
         *FACT_SALES.column_names)
 
@@ -251,22 +254,25 @@ def payment_fact(payments: DataFrame, orders: DataFrame) -> DataFrame:
 @dataclass
 class StarSchema:
     """The five star tables, as computed (``wide``) and as stored (``tables``);
-    ``counts`` holds row counts when they are already known."""
+    ``counts`` holds row counts when they are already known, and ``absent`` the
+    rows to store of those tables that have met the stored ones already."""
 
     wide: dict[str, DataFrame]
     tables: dict[str, DataFrame]
     counts: dict[str, int] | None = None
+    absent: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def build_star_schema(src: dict[str, DataFrame]) -> StarSchema:
+def build_star_schema(src: dict[str, DataFrame], numbered: bool = True) -> StarSchema:
     """Build the four dimensions and the fact from the raw sources.
 
     The builders' small planning jobs (key-range sizing) run concurrently.
+    Surrogate keys stay NULL unless ``numbered``: a later load gives its own.
     """
     wide = run_concurrently({
-        "dim_customer": lambda: build_dim_customer(src["customers"]),
-        "dim_product": lambda: build_dim_product(src["products"], src["category_translation"]),
-        "dim_seller": lambda: build_dim_seller(src["sellers"]),
+        "dim_customer": lambda: build_dim_customer(src["customers"], numbered),
+        "dim_product": lambda: build_dim_product(src["products"], src["category_translation"], numbered),
+        "dim_seller": lambda: build_dim_seller(src["sellers"], numbered),
         "dim_date": lambda: build_dim_date(src["shop_orders"]),
         "fact_sales": lambda: build_fact_sales(src["shop_orders"], src["order_items"],
                                                src["order_payments"], src["order_reviews"]),

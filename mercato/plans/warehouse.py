@@ -261,8 +261,9 @@ def validate_load(wh: Warehouse, star: StarSchema, load: str) -> tuple[dict[str,
     stored, loads = {t: spark.table(wh.table(t)) for t in STAR_TABLES}, published_loads(spark, wh)[1]
     row_checks = {t: (lambda t=t: C.row_violations(star.wide[t], STAR_TABLES[t])
                       .where("violating_rows > 0").collect()) for t in STAR_TABLES}
-    staging = {t: (lambda t=t, df=df: write_observed(
-        written_rows_to_insert(stored[t] if loads[t] else None, df, STAR_TABLES[t].unique_keys, df.columns)
+    staging = {t: (lambda t=t, df=star.absent.get(t, df): write_observed(
+        written_rows_to_insert(stored[t] if loads[t] and t not in star.absent else None, df,
+                               STAR_TABLES[t].unique_keys, df.columns)
         .select(*STAR_TABLES[t].column_names),
         lambda d, t=t: d.write.parquet(load_folder(wh, load, t)))) for t, df in star.tables.items()}
     done = run_concurrently({**{f"check:{t}": f for t, f in row_checks.items()},

@@ -45,6 +45,26 @@ def test_stored_fact_is_read_without_moving_its_rows(spark, data_dir, scratch, c
     assert "hashpartitioning(order_id" not in plan_of(spark.table(wh.table("fact_sales")), capsys)
 
 
+def test_fact_lines_are_moved_once(spark, data_dir, capsys):
+    src = read_sources(spark, f"{data_dir}/sf0.001", MODEL_SOURCES)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = M.build_fact_sales(src["shop_orders"], src["order_items"], src["order_payments"], src["order_reviews"])
+        stored = spark.createDataFrame([("a", 1)], "order_id string, order_item_id smallint")
+        plan = plan_of(L.mark_stored_lines(fact, stored), capsys)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Lines, orders, payments, reviews and stored lines, each by order.
+    assert plan.count("Exchange hashpartitioning") == plan.count("Exchange hashpartitioning(order_id") == 5
+
+
+def test_stored_lines_are_marked(spark):
+    fact = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1), ("a", 70000), (None, 1), ("a", None)], "order_id string, order_item_id int")
+    stored = spark.createDataFrame([("a", 1), ("a", 3), ("c", 1)], "order_id string, order_item_id smallint")
+    marked = {tuple(r)[:2] for r in L.mark_stored_lines(fact, stored).where("stored").collect()}
+    assert marked == {("a", 1)} and L.mark_stored_lines(fact, stored).count() == 6
+
+
 def test_row_digest_tells_moved_nulls_apart(spark):
     rows = spark.createDataFrame([("x", None), (None, "x"), ("x", None)], "a string, b string")
     one, other, again = (r[0] for r in rows.select(L.row_digest(["a", "b"])).collect())

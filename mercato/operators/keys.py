@@ -25,7 +25,7 @@ def dense_keys(ids: DataFrame, id_col: str, key_col: str, offset: int = 0) -> Da
     spark, path = ids.sparkSession, work_dir(ids.sparkSession, "numbered-ids")
     distinct = ids.select(F.col(id_col).alias("id")).where(F.col("id").isNotNull()).distinct()
     (distinct.repartitionByRange("id").sortWithinPartitions("id")
-     .select("id", F.monotonically_increasing_id().alias("place")).write.parquet(path))
+     .select("id", F.monotonically_increasing_id().alias("place")).write.option("compression", "zstd").parquet(path))
     placed = spark.read.schema(f"id {distinct.dtypes[0][1]}, place long").parquet(path).select(
         "id", F.shiftright("place", PLACE_BITS).alias("range"),
         F.col("place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).alias("place"))

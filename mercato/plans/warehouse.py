@@ -209,7 +209,7 @@ def stage_star(star: StarSchema, stage_dir: str, counts: dict[str, int] | None =
     spark = next(iter(star.wide.values())).sparkSession
     written = run_concurrently({
         name: (lambda name=name, df=df: write_observed(
-            df, lambda d: d.write.mode("overwrite").parquet(f"{stage_dir}/{name}")))
+            df, lambda d: d.write.mode("overwrite").option("compression", "zstd").parquet(f"{stage_dir}/{name}")))
         for name, df in star.wide.items()})
     if counts is not None:
         counts.update(written)
@@ -265,7 +265,7 @@ def validate_load(wh: Warehouse, star: StarSchema, load: str) -> tuple[dict[str,
         written_rows_to_insert(stored[t] if loads[t] and t not in star.absent else None, df,
                                STAR_TABLES[t].unique_keys, df.columns)
         .select(*STAR_TABLES[t].column_names),
-        lambda d, t=t: d.write.parquet(load_folder(wh, load, t)))) for t, df in star.tables.items()}
+        lambda d, t=t: d.write.option("compression", "zstd").parquet(load_folder(wh, load, t)))) for t, df in star.tables.items()}
     done = run_concurrently({**{f"check:{t}": f for t, f in row_checks.items()},
                              **{f"stage:{t}": f for t, f in staging.items()}})
     counts = {t: done[f"stage:{t}"] for t in STAR_TABLES}

@@ -58,6 +58,12 @@ def test_fact_lines_are_moved_once(spark, data_dir, capsys):
     assert plan.count("Exchange hashpartitioning") == plan.count("Exchange hashpartitioning(order_id") == 5
 
 
+def test_staged_and_loaded_ids_are_packed_tightly(spark, data_dir, scratch):
+    orders = read_sources(spark, f"{data_dir}/sf0.001", MODEL_SOURCES)["shop_orders"]
+    staged = W.stage_star(M.StarSchema({"dim_date": M.build_dim_date(orders)}, {}), scratch)
+    assert all(f.endswith(".zstd.parquet") for f in staged.wide["dim_date"].inputFiles())
+
+
 def test_stored_lines_are_marked(spark):
     fact = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1), ("a", 70000), (None, 1), ("a", None)], "order_id string, order_item_id int")
     stored = spark.createDataFrame([("a", 1), ("a", 3), ("c", 1)], "order_id string, order_item_id smallint")

@@ -197,7 +197,8 @@ def test_the_word_model_is_removed_after_use(spark):
     # Made-up texts.
     documents = spark.createDataFrame([(i, f"one two three {i}", "en") for i in range(20)], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([(i, 1) for i in range(20)], "doc_id long, quality int")
-    names = ("three-words", "two-words", "two-word-shares", "word-model")
+    names = ("three-words", "two-words", "two-word-shares", "word-model", "trusted-words", "run-counts", "words",
+             "trusted-shares", "text-words", "part-costs")
     before = [folders(spark, name) for name in names]
     assert rate_quality(documents, labels).where("perplexity > 0").count() == 20
     assert [folders(spark, name) for name in names] == before
@@ -206,15 +207,21 @@ def test_the_word_model_is_removed_after_use(spark):
 def test_counts_go_before_texts_are_scored(spark, monkeypatch):
     texts = spark.createDataFrame([(i, f"some plain words {i}") for i in range(20)], "doc long, text string")
     kept, score = [], quality.text_costs
-    before = folders(spark, "three-words")
+    names = ("three-words", "run-counts", "trusted-words")
+    before = {f for name in names for f in folders(spark, name)}
 
     def watched(*args):
-        kept.append(len(folders(spark, "three-words") - before))
+        kept.append(len({f for name in names for f in folders(spark, name)} - before))
         return score(*args)
 
     monkeypatch.setattr(quality, "text_costs", watched)
     assert word_costs(texts, texts).count() == 20
-    assert kept == [1, 0]
+    assert kept == [0, 0]
+
+
+def test_text_costs_of_several_parts_equal_a_plain_model(spark, monkeypatch):
+    monkeypatch.setattr(quality, "PART_BLOCKS", 1)
+    test_text_costs_equal_a_plain_model(spark)
 
 
 def test_insults_count_though_ordinary_texts_quote_them():
